@@ -1,6 +1,7 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input
 tables (``startups``, ``web_pages``, ``prior_reports``, ``pins``,
-``crawl_queue`` as Parquet) and returns the job's result DataFrame.
+``crawl_queue`` and the shared ``pages`` as Parquet) and returns the job's
+result DataFrame.
 
 Writing results is separate (see :mod:`hiremap.sources.sinks`), so a job can
 be inspected, tested or written to any sink.
@@ -10,15 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremap.operators.pages import page_index
+from hiremap.operators import pages as page_ops
+from hiremap.plans import crawl, history, roster, views, web
 from hiremap.plans.ranked import RankedRun
+from hiremap.profiles import RUN_TS_DEFAULT
 from hiremap.session import materialize
 from hiremap.sources import tables
 
 
 def load_index(spark: SparkSession, data_dir: str, detail: bool = False) -> DataFrame:
     """Parsed current pages, computed once and checkpointed for the job's hops."""
-    return materialize(page_index(tables.web_pages(spark, data_dir), detail=detail))
+    return materialize(page_ops.page_index(tables.web_pages(spark, data_dir), detail=detail))
+
+
+def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current page per url_key without bodies: enough for liveness lookups."""
+    return page_ops.page_snapshot_latest(tables.web_pages(spark, data_dir).drop("html"))
 
 
 def ranked_run(spark: SparkSession, data_dir: str, **options) -> RankedRun:
@@ -27,14 +35,228 @@ def ranked_run(spark: SparkSession, data_dir: str, **options) -> RankedRun:
     )
 
 
+# -- the ranked report and its sheets ------------------------------------------
+
 def ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster company ranked by how complete its discovered postings are."""
     return ranked_run(spark, data_dir).report()
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies processed, with and without postings, and total postings."""
     return ranked_run(spark, data_dir).summary()
 
 
 def methodology_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Method steps and summary counts, the sheet written beside the report."""
     return ranked_run(spark, data_dir).methodology()
+
+
+# -- hops of the ranked report -------------------------------------------------
+
+def home_page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each roster site's current home page and whether it is live."""
+    return roster.home_page_lookup(tables.startups(spark, data_dir), load_snapshot(spark, data_dir))
+
+
+def probe_careers_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First live conventional careers path of each site with a live home page."""
+    return roster.probe_careers_paths(tables.startups(spark, data_dir), load_snapshot(spark, data_dir))
+
+
+def discover_careers_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Careers page per company: home-page link, else a live conventional path."""
+    return views.discovered_careers(ranked_run(spark, data_dir))
+
+
+def discover_listing_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing page one hop from the careers page: ATS board or the page itself."""
+    return views.discovered_listing(ranked_run(spark, data_dir))
+
+
+def listing_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three postings per company from its listing page's anchors."""
+    return views.own_postings(ranked_run(spark, data_dir))
+
+
+def network_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings on each company's professional-network jobs page."""
+    return views.all_network_postings(ranked_run(spark, data_dir))
+
+
+def network_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Own postings, or network postings for companies with none of their own."""
+    return views.network_fallback(ranked_run(spark, data_dir))
+
+
+def dedupe_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First qualifying posting link per company and exact URL, with copies."""
+    return views.qualifying_links(ranked_run(spark, data_dir))
+
+
+def company_job_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.job_stats(ranked_run(spark, data_dir))
+
+
+def completeness_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.base_rank(ranked_run(spark, data_dir))
+
+
+def apply_pins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.pinned_ranks(ranked_run(spark, data_dir))
+
+
+def jobs_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.jobs_wide(ranked_run(spark, data_dir))
+
+
+def dead_careers_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Careers links counted as found although they lead nowhere usable."""
+    return views.dead_careers_links(ranked_run(spark, data_dir))
+
+
+# -- hiring analytics ----------------------------------------------------------
+
+def hiring_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.hiring_by_location(ranked_run(spark, data_dir))
+
+
+def hiring_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.hiring_by_sector(ranked_run(spark, data_dir))
+
+
+def ats_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.ats_platform_share(ranked_run(spark, data_dir))
+
+
+def discovery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.discovery_funnel(ranked_run(spark, data_dir))
+
+
+def title_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.title_frequency(ranked_run(spark, data_dir))
+
+
+def approx_distinct_titles_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.approx_distinct_titles_by_location(ranked_run(spark, data_dir))
+
+
+# -- roster --------------------------------------------------------------------
+
+def normalize_website(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.website_rules(tables.startups(spark, data_dir))
+
+
+def company_slug(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.company_slugs(tables.startups(spark, data_dir))
+
+
+def roster_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.roster_intake(tables.startups(spark, data_dir))
+
+
+def duplicate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.duplicate_companies(tables.startups(spark, data_dir))
+
+
+# -- stored pages --------------------------------------------------------------
+
+def page_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_ops.page_snapshot_latest(tables.web_pages(spark, data_dir))
+
+
+def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_ops.extract_links(tables.web_pages(spark, data_dir))
+
+
+def shared_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_ops.shared_page_links(tables.shared_pages(spark, data_dir))
+
+
+def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_ops.resolve_links(tables.web_pages(spark, data_dir))
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_ops.extract_page_text(tables.web_pages(spark, data_dir))
+
+
+def extract_heading(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_ops.extract_heading(tables.web_pages(spark, data_dir))
+
+
+def extract_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_ops.extract_blocks(tables.web_pages(spark, data_dir))
+
+
+def anchor_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.anchor_flags(tables.web_pages(spark, data_dir))
+
+
+def split_title_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.split_titles(tables.web_pages(spark, data_dir))
+
+
+def detail_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.detail_locations(tables.web_pages(spark, data_dir))
+
+
+def posted_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.posted_dates(tables.web_pages(spark, data_dir))
+
+
+def host_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.host_fetch_health(tables.web_pages(spark, data_dir).drop("html"))
+
+
+def page_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.page_status_changes(tables.web_pages(spark, data_dir).drop("html"))
+
+
+def stale_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.stale_pages(tables.web_pages(spark, data_dir).drop("html"), RUN_TS_DEFAULT)
+
+
+def host_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.host_link_graph(tables.web_pages(spark, data_dir))
+
+
+def approx_distinct_job_links_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.approx_distinct_job_links_by_host(tables.web_pages(spark, data_dir))
+
+
+# -- crawl queue ---------------------------------------------------------------
+
+def fetch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawl.fetch_resume(tables.crawl_queue(spark, data_dir), tables.web_pages(spark, data_dir).select("url"))
+
+
+def queue_backlog_by_hop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawl.queue_backlog_by_hop(fetch_resume(spark, data_dir))
+
+
+# -- earlier reports -----------------------------------------------------------
+
+def prior_report_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.prior_report_latest(tables.prior_reports(spark, data_dir))
+
+
+def report_history_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.report_history_trend(tables.prior_reports(spark, data_dir))
+
+
+def new_postings_since_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.new_postings_since_prior(ranked_run(spark, data_dir), tables.prior_reports(spark, data_dir))
+
+
+def removed_postings_since_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.removed_postings_since_prior(ranked_run(spark, data_dir), tables.prior_reports(spark, data_dir))
+
+
+def company_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.company_status_changes(ranked_run(spark, data_dir), tables.prior_reports(spark, data_dir))
+
+
+def ranked_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This run's report merged onto the latest earlier report of each company."""
+    return history.ranked_report_refresh(ranked_run(spark, data_dir), tables.prior_reports(spark, data_dir))

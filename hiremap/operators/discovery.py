@@ -83,7 +83,7 @@ def discover_careers(sites: DataFrame, index: DataFrame, disc: Discovery) -> Dat
     live conventional path, tried only without a link) and careers_url with
     its source ``link`` or ``probe``.
     """
-    home = with_page(sites, "site", index, "home", links_filter=careers_link_test(disc))
+    home = with_page(sites, "site", index, "home", links_filter=careers_link_test(disc), extra=("page_id", "status"))
     home = home.withColumn(
         "careers_link", F.when(F.col("home_live"), first_resolved(F.col("site"), F.col("home_links")))
     ).drop("home_links")
@@ -114,7 +114,8 @@ def discover_listing(df: DataFrame, index: DataFrame, disc: Discovery) -> DataFr
     def is_ats(link):
         return contains_any(F.lower(link["href"]), disc.ats_markers)
 
-    page = with_page(df, "careers_url", index, "careers", links_filter=lambda l: is_cta(l) | is_ats(l))
+    page = with_page(df, "careers_url", index, "careers", links_filter=lambda l: is_cta(l) | is_ats(l),
+                     extra=("status", "page_id"))
     ranked = F.array_sort(F.transform(
         "careers_links",
         lambda l: F.struct(

@@ -34,10 +34,8 @@ def page_snapshot_latest(web_pages: DataFrame) -> DataFrame:
     """
     keyed = web_pages.withColumn("url_key", url_key("url")).filter(F.col("url_key").isNotNull())
     latest = _latest_per_key(keyed)
-    return latest.select(
-        "url_key", "page_id", "url", "status", "html", "fetched_at",
-        live_flag("status").alias("live"),
-    )
+    cols = ["url_key", "page_id", "url", "status"] + (["html"] if "html" in web_pages.columns else [])
+    return latest.select(*cols, "fetched_at", live_flag("status").alias("live"))
 
 
 def detail_fields(parsed: DataFrame) -> DataFrame:
