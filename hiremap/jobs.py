@@ -10,18 +10,23 @@ be inspected, tested or written to any sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremap.operators import pages as page_ops
-from hiremap.plans import crawl, history, roster, views, web
+from hiremap.plans import crawl, detail, history, reach, roster, tiered, views, web
+from hiremap.plans.detail import DetailRun
+from hiremap.plans.long import LongRun
 from hiremap.plans.ranked import RankedRun
-from hiremap.profiles import RUN_TS_DEFAULT
+from hiremap.profiles import (
+    FINAL_NETWORK, LOOSE_NETWORK, PRESENCE_LISTING, RUN_TS_DEFAULT, TIERED_LISTING, WIDE_PREFIX_DISCOVERY,
+)
 from hiremap.session import materialize
 from hiremap.sources import tables
 
 
-def load_index(spark: SparkSession, data_dir: str, detail: bool = False) -> DataFrame:
+def load_index(spark: SparkSession, data_dir: str, detail: bool = False, blocks: bool = False) -> DataFrame:
     """Parsed current pages, computed once and checkpointed for the job's hops."""
-    return materialize(page_ops.page_index(tables.web_pages(spark, data_dir), detail=detail))
+    return materialize(page_ops.page_index(tables.web_pages(spark, data_dir), detail=detail, blocks=blocks))
 
 
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,3 +265,127 @@ def company_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """This run's report merged onto the latest earlier report of each company."""
     return history.ranked_report_refresh(ranked_run(spark, data_dir), tables.prior_reports(spark, data_dir))
+
+
+# -- detail-page reports -------------------------------------------------------
+
+def detail_run(spark: SparkSession, data_dir: str, variant: str, pins: bool = False) -> DetailRun:
+    return DetailRun(
+        tables.startups(spark, data_dir), load_index(spark, data_dir, detail=True), detail.VARIANTS[variant],
+        tables.pins(spark, data_dir) if pins else None,
+    )
+
+
+def detail_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings whose links lead to live detail pages; dead links let later ones fill the cap."""
+    return detail.detail_jobs(detail_run(spark, data_dir, "jobs"))
+
+
+def detail_jobs_cap_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings from the first three distinct links, dead ones dropped afterwards."""
+    return detail.detail_jobs(detail_run(spark, data_dir, "cap_first"), with_date=False)
+
+
+def detail_report_cap_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detail.detail_report(detail_run(spark, data_dir, "cap_first"))
+
+
+def detail_report_seven(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detail.detail_report(detail_run(spark, data_dir, "seven"), extra_slots=4, run_ts=RUN_TS_DEFAULT)
+
+
+def detail_report_blank_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detail.detail_report(detail_run(spark, data_dir, "blank_location"), run_ts=RUN_TS_DEFAULT)
+
+
+def detail_report_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detail.detail_report(detail_run(spark, data_dir, "dated"), with_date=True, rank=True)
+
+
+def detail_report_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detail.detail_report(detail_run(spark, data_dir, "staged"), with_date=True)
+
+
+def detail_report_pinned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detail.detail_report(detail_run(spark, data_dir, "pinned", pins=True), with_date=True, rank=True)
+
+
+def status_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome per company with the dated report's label and rank and the pinned report's tier."""
+    c = detail_run(spark, data_dir, "dated").companies
+    return c.select(
+        "row_id", "outcome", F.col("scraping_status").alias("dated_status"), F.col("rank").alias("dated_rank"),
+        detail.outcome_rank(F.col("outcome"), detail.PINNED_LABELS.ranks).alias("pinned_rank"),
+    )
+
+
+# -- tiered reports ------------------------------------------------------------
+
+def tiered_run(spark: SparkSession, data_dir: str, presence: bool, index: DataFrame | None = None) -> RankedRun:
+    return RankedRun(
+        tables.startups(spark, data_dir), index if index is not None else load_index(spark, data_dir), None,
+        discovery=WIDE_PREFIX_DISCOVERY, listing=PRESENCE_LISTING if presence else TIERED_LISTING,
+        network=FINAL_NETWORK if presence else LOOSE_NETWORK, fallback=not presence,
+    )
+
+
+def tiered_report_network_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tiered.tiered_report(tiered_run(spark, data_dir, False), tables.pins(spark, data_dir), presence=False)
+
+
+def tiered_report_network_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tiered.tiered_report(tiered_run(spark, data_dir, True), tables.pins(spark, data_dir), presence=True)
+
+
+def network_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies with no own postings whose professional-network jobs page is live."""
+    return tiered.network_presence(tiered_run(spark, data_dir, True))
+
+
+def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status labels of each report family side by side, one row per company."""
+    index = load_index(spark, data_dir, detail=True)
+    startups = tables.startups(spark, data_dir)
+    ranked = RankedRun(startups, index, None).companies.select("row_id", "job_status")
+    simple = DetailRun(startups, index, detail.VARIANTS["cap_first"]).companies.select(
+        "row_id", F.col("scraping_status").alias("simple_status"))
+    staged = DetailRun(startups, index, detail.VARIANTS["staged"]).companies.select(
+        "row_id", F.col("scraping_status").alias("staged_status"))
+    presence = tiered.tiered_companies(tiered_run(spark, data_dir, True, index), None, True).select(
+        "row_id", F.col("scraping_status").alias("presence_status"))
+    return ranked.join(simple, "row_id").join(staged, "row_id").join(presence, "row_id")
+
+
+# -- the long report -----------------------------------------------------------
+
+def long_run(spark: SparkSession, data_dir: str) -> LongRun:
+    return LongRun(tables.startups(spark, data_dir), load_index(spark, data_dir, blocks=True))
+
+
+def long_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per posting or job-board placeholder per company."""
+    return long_run(spark, data_dir).report()
+
+
+def ats_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return long_run(spark, data_dir).posting_rows(board=True).drop("company")
+
+
+def card_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return long_run(spark, data_dir).posting_rows(board=False).drop("company")
+
+
+def indeed_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return long_run(spark, data_dir).placeholders()
+
+
+# -- crawl planning ------------------------------------------------------------
+
+def missing_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests the ranked report makes that no stored page answers."""
+    return views.missing_page_requests(ranked_run(spark, data_dir), tables.web_pages(spark, data_dir).select("url"))
+
+
+def site_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Own-site pages reachable from each live home page, with link depth up to four."""
+    return reach.site_reachability(tables.startups(spark, data_dir), load_index(spark, data_dir))

@@ -49,7 +49,7 @@ def detail_fields(parsed: DataFrame) -> DataFrame:
     }).drop("text")
 
 
-def page_index(web_pages: DataFrame, detail: bool = False) -> DataFrame:
+def page_index(web_pages: DataFrame, detail: bool = False, blocks: bool = False) -> DataFrame:
     """Current pages with their parsed content, keyed by url_key.
 
     Every fetch is parsed where it is read (a map-only Arrow pass), and only
@@ -60,11 +60,13 @@ def page_index(web_pages: DataFrame, detail: bool = False) -> DataFrame:
     With ``detail`` the index also holds what posting detail pages give:
     the first h1, location words and the posted date, searched in the page
     text right after parsing so the text itself is not carried along.
+    With ``blocks`` it holds the first list-item and division texts.
     """
     keyed = web_pages.select(
         url_key("url").alias("url_key"), "page_id", "url", "status", "fetched_at", "html",
     ).filter(F.col("url_key").isNotNull())
-    parsed = parse_pages(keyed, ("links", "h1", "text") if detail else ("links",))
+    outputs = ("links",) + (("h1", "text") if detail else ()) + (("blocks",) if blocks else ())
+    parsed = parse_pages(keyed, outputs)
     if detail:
         parsed = detail_fields(parsed)
     latest = _latest_per_key(parsed)

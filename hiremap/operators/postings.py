@@ -114,14 +114,16 @@ def detail_candidates(df: DataFrame, index: DataFrame, rules: DetailRules) -> Da
         return title_ok(link["text_tight"], rules.min_len, ()) & href_ok(link["href"], rules.job_words, rules.denied_href)
 
     page = with_page(df, "listing_url", index, "listing", links_filter=keep)
-    pairs = _resolved_pairs(F.col("listing_url"), F.col("listing_links"))
-    urls = F.transform(pairs, lambda z: z["u"])
+    # resolved once into a column: a Python UDF may not sit inside a lambda
+    page = page.withColumn("_pairs", _resolved_pairs(F.col("listing_url"), F.col("listing_links")))
+    pairs = F.col("_pairs")
     if rules.cap_first:
         distinct = _first_distinct(pairs, rules.cap)
     else:
         # first occurrence of each URL: its position equals its first index
+        urls = F.transform(pairs, lambda z: z["u"])
         distinct = F.filter(pairs, lambda z, i: F.array_position(urls, z["u"]) == i + 1)
-    return page.withColumn("candidates", F.when(F.col("listing_live"), distinct)).drop("listing_links")
+    return page.withColumn("candidates", F.when(F.col("listing_live"), distinct)).drop("listing_links", "_pairs")
 
 
 def detail_postings(df: DataFrame, index: DataFrame, rules: DetailRules, group_col: str = "site") -> DataFrame:

@@ -63,6 +63,7 @@ class RankedRun:
         listing: ListingRules = FINAL_LISTING,
         network: NetworkRules | None = FINAL_NETWORK,
         post_date: F.Column | None = None,
+        fallback: bool = True,
     ):
         self.startups = startups
         self.index = index
@@ -73,6 +74,9 @@ class RankedRun:
         self.listing = listing
         self.network = network
         self.post_date = month_stamp(run_ts) if post_date is None else post_date
+        # without fallback the network page is still looked up (a presence
+        # test) but its postings are not used
+        self.fallback = fallback
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -101,11 +105,12 @@ class RankedRun:
     @cached_property
     def companies(self) -> DataFrame:
         """Roster rows with their site results, final postings, counts and rank."""
+        fallback = F.col("network_postings") if self.fallback else F.array().cast(_POSTINGS)
         s = self.network_sites.withColumn(
-            "jobs", F.when(F.size("postings") > 0, F.col("postings")).otherwise(F.col("network_postings"))
+            "jobs", F.when(F.size("postings") > 0, F.col("postings")).otherwise(fallback)
         ).withColumn(
             "jobs_source",
-            F.when(F.size("postings") > 0, F.lit("listing")).when(F.size("network_postings") > 0, F.lit("network")),
+            F.when(F.size("postings") > 0, F.lit("listing")).when(F.size("jobs") > 0, F.lit("network")),
         )
         c = self.roster.join(s, "site", "left").withColumn("jobs", F.coalesce("jobs", F.array().cast(_POSTINGS)))
         n_jobs, n_loc = posting_counts("jobs")

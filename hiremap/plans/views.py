@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremap.functions.text import first_contained, href_ok, normalize_title, title_ok
-from hiremap.functions.urls import resolve_urls
+from hiremap.functions.urls import resolve_urls, strip_trailing_slashes, url_key
 from hiremap.operators.discovery import with_page
 from hiremap.operators.postings import network_postings
 from hiremap.plans.ranked import NOT_MENTIONED, RankedRun, slot_columns
@@ -190,3 +190,37 @@ def approx_distinct_titles_by_location(run: RankedRun) -> DataFrame:
 
 def report_wide_columns(with_date: bool = True, slots: int = 3):
     return [c for i in range(1, slots + 1) for c in slot_columns(i, with_date)]
+
+
+HOP_ORDER = ("home", "probe", "careers", "listing", "network")
+
+
+def page_requests(run: RankedRun) -> DataFrame:
+    """Every page request the run makes, per company: (row_id, hop_no, hop, url)."""
+    c = run.companies
+    need_probe = F.coalesce(F.col("home_live"), F.lit(False)) & F.col("careers_link").isNull()
+    probes = [
+        F.struct(F.lit(1).alias("hop_no"), F.lit("probe").alias("hop"),
+                 F.when(need_probe, F.concat(strip_trailing_slashes("site"), F.lit(p))).alias("url"))
+        for p in run.discovery.probe_paths
+    ]
+    reqs = F.array(
+        F.struct(F.lit(0).alias("hop_no"), F.lit("home").alias("hop"), F.col("site").alias("url")),
+        *probes,
+        F.struct(F.lit(2).alias("hop_no"), F.lit("careers").alias("hop"), F.col("careers_url").alias("url")),
+        F.struct(F.lit(3).alias("hop_no"), F.lit("listing").alias("hop"), F.col("listing_url").alias("url")),
+        F.struct(F.lit(4).alias("hop_no"), F.lit("network").alias("hop"),
+                 F.when(F.col("site").isNotNull() & (F.size("postings") == 0), F.col("network_url")).alias("url")),
+    )
+    return c.select("row_id", F.inline(reqs)).filter(F.col("url").isNotNull())
+
+
+def missing_page_requests(run: RankedRun, web_pages: DataFrame) -> DataFrame:
+    """Requests of the run that no stored page answers, one row per url_key."""
+    stored = web_pages.select(url_key("url").alias("url_key")).filter(F.col("url_key").isNotNull())
+    r = page_requests(run).withColumn("url_key", url_key("url")).filter(F.col("url_key").isNotNull())
+    missing = r.join(stored, "url_key", "left_anti")
+    g = missing.groupBy("url_key").agg(
+        F.min(F.struct("hop_no", "hop")).alias("first"), F.count_distinct("row_id").alias("n_companies")
+    )
+    return g.select("url_key", F.col("first")["hop"].alias("hop"), "n_companies")
