@@ -16,7 +16,7 @@ def live_flag(status) -> F.Column:
     return s.isNotNull() & (s < 400)
 
 
-def _latest_per_key(df: DataFrame) -> DataFrame:
+def latest_per_key(df: DataFrame) -> DataFrame:
     """Keep the row with the greatest (fetched_at, page_id) per url_key.
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the
@@ -33,7 +33,7 @@ def page_snapshot_latest(web_pages: DataFrame) -> DataFrame:
     decided by ``fetched_at`` (ties by the larger ``page_id``), never by arrival.
     """
     keyed = web_pages.withColumn("url_key", url_key("url")).filter(F.col("url_key").isNotNull())
-    latest = _latest_per_key(keyed)
+    latest = latest_per_key(keyed)
     cols = ["url_key", "page_id", "url", "status"] + (["html"] if "html" in web_pages.columns else [])
     return latest.select(*cols, "fetched_at", live_flag("status").alias("live"))
 
@@ -69,7 +69,7 @@ def page_index(web_pages: DataFrame, detail: bool = False, blocks: bool = False)
     parsed = parse_pages(keyed, outputs)
     if detail:
         parsed = detail_fields(parsed)
-    latest = _latest_per_key(parsed)
+    latest = latest_per_key(parsed)
     return latest.withColumn("live", live_flag("status"))
 
 
