@@ -126,3 +126,31 @@ def resolve_urls(base: pd.Series, hrefs: pd.Series) -> pd.Series:
         else:
             out.append([_resolve_one(b, h) for h in hs])
     return pd.Series(out, dtype=object)
+
+
+# SQL text of the same URL rules, for DuckDB queries that state what a job
+# returns.  Regexes are RE2, whose syntax agrees with Java's for these.
+WS_SQL = "'" + WHITESPACE + "'"
+_SCHEME_SQL = r"'^([A-Za-z][A-Za-z0-9+.\-]*)://'"
+
+
+def url_key_sql(col: str) -> str:
+    """DuckDB expression of :func:`url_key` over the column or expression ``col``."""
+    v = f"regexp_replace(trim({col}, {WS_SQL}), '(?s)#.*$', '')"
+    scheme = f"lower(regexp_extract({v}, {_SCHEME_SQL}, 1))"
+    auth = f"lower(regexp_extract({v}, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?]*)', 1))"
+    tail = f"regexp_extract({v}, '(?s)^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?]*(.*)$', 1)"
+    path = f"(CASE WHEN {tail} = '' THEN '/' WHEN starts_with({tail}, '?') THEN '/' || {tail} ELSE {tail} END)"
+    return f"(CASE WHEN {scheme} IN ('http', 'https') THEN {scheme} || '://' || {auth} || {path} END)"
+
+
+def url_host_sql(col: str) -> str:
+    v = f"trim({col}, {WS_SQL})"
+    return f"(CASE WHEN contains({v}, '://') THEN lower(regexp_extract({v}, '(?s)://([^/?#:]*)', 1)) END)"
+
+
+def normalize_website_sql(col: str, rule: str) -> str:
+    t = f"trim({col}, {WS_SQL})"
+    tested = col if rule == "prefix_first" else t
+    return (f"(CASE WHEN {col} IS NULL OR {t} = '' THEN NULL WHEN starts_with({tested}, 'http') THEN {tested} "
+            f"ELSE 'https://' || {t} END)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hiremap.functions.html import parse_pages
 from hiremap.functions.text import find_location, posted_date
-from hiremap.functions.urls import resolve_url, url_key
+from hiremap.functions.urls import resolve_url, url_key, url_key_sql
 from hiremap.profiles import BASE_LOCATIONS
 
 
@@ -117,3 +117,10 @@ def extract_blocks(web_pages: DataFrame) -> DataFrame:
     return parsed.select("page_id", F.posexplode("blocks").alias("block_no", "text")).select(
         "page_id", (F.col("block_no") + 1).cast("int").alias("block_no"), "text"
     )
+
+# DuckDB SQL stating the current-page snapshot over the same table.
+PAGE_SNAPSHOT_LATEST_SQL = f"""
+WITH k AS (SELECT {url_key_sql('url')} AS url_key, * FROM web_pages)
+SELECT DISTINCT ON (url_key) url_key, page_id, url, status, html, fetched_at, coalesce(status < 400, false) AS live
+FROM k WHERE url_key IS NOT NULL ORDER BY url_key, fetched_at DESC, page_id DESC
+"""

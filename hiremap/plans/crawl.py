@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremap.functions.urls import url_key
+from hiremap.functions.urls import url_key, url_key_sql
 
 
 def fetch_resume(crawl_queue: DataFrame, web_pages: DataFrame) -> DataFrame:
@@ -42,3 +42,19 @@ def queue_backlog_by_hop(resume: DataFrame) -> DataFrame:
         F.sum("n_requests").cast("long").alias("n_requests"),
         F.min("queued_at").alias("oldest_queued_at"),
     )
+
+# DuckDB SQL stating the results of the crawl jobs over the same tables.
+FETCH_RESUME_SQL = f"""
+WITH q AS (SELECT {url_key_sql('url')} AS url_key, row_id, hop, queued_at FROM crawl_queue),
+done AS (SELECT DISTINCT {url_key_sql('url')} AS url_key FROM web_pages),
+todo AS (SELECT * FROM q WHERE url_key IS NOT NULL AND url_key NOT IN (SELECT url_key FROM done WHERE url_key IS NOT NULL))
+SELECT url_key, arg_min(hop, (queued_at, hop)) AS hop, min(queued_at) AS queued_at, count(*)::BIGINT AS n_requests,
+       coalesce(list_sort(list(DISTINCT row_id) FILTER (WHERE row_id IS NOT NULL)), []::BIGINT[]) AS row_ids
+FROM todo GROUP BY url_key
+"""
+
+QUEUE_BACKLOG_BY_HOP_SQL = f"""
+WITH r AS ({FETCH_RESUME_SQL})
+SELECT hop, count(*)::BIGINT AS n_urls, sum(n_requests)::BIGINT AS n_requests, min(queued_at) AS oldest_queued_at
+FROM r GROUP BY hop
+"""

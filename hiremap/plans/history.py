@@ -108,3 +108,28 @@ def ranked_report_refresh(run: RankedRun, prior: DataFrame) -> DataFrame:
             cols[c] = F.when(filled, F.col(c)).otherwise(F.col(f"_old_{c}"))
     out = j.withColumns(cols)
     return out.select(*new.columns)
+
+# DuckDB SQL stating the results of the report-history jobs over the same tables.
+PRIOR_REPORT_LATEST_SQL = """
+SELECT DISTINCT ON (row_id) row_id, run_ts, careers_page_url, job_listings_page_url,
+       job_post1_url, job_post1_title, job_post2_url, job_post2_title, job_post3_url, job_post3_title,
+       job1_location, job1_post_date, job2_location, job2_post_date, job3_location, job3_post_date,
+       job_status, scraping_status
+FROM prior_reports ORDER BY row_id, run_ts DESC
+"""
+
+REPORT_HISTORY_TREND_SQL = """
+WITH r AS (SELECT DISTINCT * FROM prior_reports),
+f AS (
+  SELECT run_ts, row_id, job_status,
+         (coalesce(job_post1_url, '') <> '')::INT AS f1, (coalesce(job_post2_url, '') <> '')::INT AS f2,
+         (coalesce(job_post3_url, '') <> '')::INT AS f3,
+         (coalesce(job_post1_url, '') <> '' AND coalesce(job1_location, '') NOT IN ('', 'Not Mentioned'))::INT AS l1,
+         (coalesce(job_post2_url, '') <> '' AND coalesce(job2_location, '') NOT IN ('', 'Not Mentioned'))::INT AS l2,
+         (coalesce(job_post3_url, '') <> '' AND coalesce(job3_location, '') NOT IN ('', 'Not Mentioned'))::INT AS l3
+  FROM r)
+SELECT run_ts, count(DISTINCT row_id)::BIGINT AS n_companies,
+       count(DISTINCT row_id) FILTER (WHERE job_status = 'Found')::BIGINT AS n_found,
+       coalesce(sum(f1 + f2 + f3), 0)::BIGINT AS n_postings, coalesce(sum(l1 + l2 + l3), 0)::BIGINT AS n_located
+FROM f GROUP BY run_ts
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremap.functions.urls import company_slug, network_jobs_url, normalize_website
+from hiremap.functions.urls import WS_SQL, company_slug, network_jobs_url, normalize_website, normalize_website_sql
 from hiremap.operators.discovery import probe_paths, with_page
 from hiremap.operators.ranking import name_key
 from hiremap.profiles import DEFAULT_NETWORK_BASE, PROBE_PATHS
@@ -91,3 +91,39 @@ def probe_careers_paths(startups: DataFrame, snapshot: DataFrame) -> DataFrame:
         out = out.join(per_site, col, "left")
     live_any = F.coalesce(F.col("live_final"), F.lit(False)) | F.coalesce(F.col("live_wide"), F.lit(False))
     return out.filter(live_any).select("row_id", "probe_final", "probe_wide")
+
+# DuckDB SQL stating the results of the roster jobs over the same tables.
+NORMALIZE_WEBSITE_SQL = f"""
+SELECT row_id, {normalize_website_sql('website_url', 'prefix_first')} AS prefix_first,
+       {normalize_website_sql('website_url', 'strip_first')} AS strip_first
+FROM startups
+"""
+
+COMPANY_SLUG_SQL = f"""
+WITH s AS (SELECT row_id, {normalize_website_sql('website_url', 'prefix_first')} AS site FROM startups),
+h AS (SELECT row_id, CASE WHEN contains(site, '://') THEN regexp_extract(site, '(?s)://([^/?#]*)', 1) ELSE '' END AS host
+      FROM s WHERE site IS NOT NULL)
+SELECT row_id, split_part(replace(host, 'www.', ''), '.', 1) AS slug,
+       'https://www.linkedin.example/company/' || split_part(replace(host, 'www.', ''), '.', 1) || '/jobs/' AS network_url
+FROM h
+"""
+
+ROSTER_INTAKE_SQL = f"""
+WITH s AS (SELECT row_id, startup, website_url, {normalize_website_sql('website_url', 'prefix_first')} AS site FROM startups)
+SELECT row_id, lower(trim(startup, {WS_SQL})) AS name_key, site, site IS NOT NULL AS valid,
+       CASE WHEN site IS NOT NULL THEN NULL WHEN website_url IS NULL THEN 'missing' ELSE 'blank' END AS problem
+FROM s
+"""
+
+DUPLICATE_COMPANIES_SQL = f"""
+WITH s AS (SELECT row_id, lower(trim(startup, {WS_SQL})) AS name_key,
+                  {normalize_website_sql('website_url', 'strip_first')} AS site FROM startups),
+h AS (SELECT row_id, name_key,
+             regexp_replace(lower(CASE WHEN contains(site, '://') THEN regexp_extract(site, '(?s)://([^/?#:]*)', 1) END),
+                            '^www\\.', '') AS site_host
+      FROM s)
+SELECT site_host, count(*)::BIGINT AS n_rows, list_sort(list(row_id)) AS row_ids,
+       list_sort(list(DISTINCT name_key) FILTER (WHERE name_key IS NOT NULL)) AS name_keys
+FROM h WHERE site_host IS NOT NULL AND site_host <> ''
+GROUP BY site_host HAVING count(*) >= 2
+"""

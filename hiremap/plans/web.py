@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hiremap.functions.html import parse_pages
 from hiremap.functions.text import contains_any, find_location, posted_date, split_title_location
-from hiremap.functions.urls import is_http, resolve_url, url_host, url_key
+from hiremap.functions.urls import is_http, resolve_url, url_host, url_host_sql, url_key, url_key_sql
 from hiremap.operators.pages import explode_links, extract_links, extract_page_text, page_index, page_snapshot_latest
 from hiremap.profiles import (
     ATS_MARKERS, BASE_LOCATIONS, CAREERS_WORDS, CTA_PHRASES, DENIED_HREF_WORDS, DENIED_TITLES,
@@ -129,3 +129,38 @@ def approx_distinct_job_links_by_host(web_pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_links"),
         F.hll_sketch_estimate(F.hll_sketch_agg("abs_url", HLL_LG_K)).cast("double").alias("n_distinct"),
     )
+
+# DuckDB SQL stating the results of the fetch-log jobs over the same tables.
+HOST_FETCH_HEALTH_SQL = f"""
+WITH w AS (SELECT {url_host_sql('url')} AS host, status, elapsed_ms, fetched_at, {url_key_sql('url')} AS url_key
+           FROM web_pages)
+SELECT host, count(*)::BIGINT AS n_fetches,
+       count_if(status < 400)::BIGINT AS n_ok,
+       count_if(status >= 400 AND status < 500)::BIGINT AS n_client_error,
+       count_if(status >= 500)::BIGINT AS n_server_error,
+       count_if(status IS NULL)::BIGINT AS n_failed,
+       count(DISTINCT url_key)::BIGINT AS n_urls,
+       avg(elapsed_ms)::DOUBLE AS avg_elapsed_ms,
+       max(fetched_at) AS last_fetched_at
+FROM w WHERE host IS NOT NULL GROUP BY host
+"""
+
+PAGE_STATUS_CHANGES_SQL = f"""
+WITH k AS (SELECT {url_key_sql('url')} AS url_key, status, fetched_at, page_id FROM web_pages)
+SELECT url_key, count(*)::BIGINT AS n_fetches,
+       arg_min(struct_pack(s := status), (fetched_at, page_id)).s AS first_status,
+       arg_max(struct_pack(s := status), (fetched_at, page_id)).s AS last_status,
+       (count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END))::BIGINT AS n_statuses,
+       (count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END)) > 1 AS changed
+FROM k WHERE url_key IS NOT NULL GROUP BY url_key HAVING count(*) >= 2
+"""
+
+STALE_PAGES_SQL = f"""
+WITH k AS (SELECT {url_key_sql('url')} AS url_key, page_id, status, fetched_at FROM web_pages),
+latest AS (SELECT url_key, arg_max(struct_pack(s := status), (fetched_at, page_id)).s AS status, max(fetched_at) AS fetched_at
+           FROM k WHERE url_key IS NOT NULL GROUP BY url_key)
+SELECT url_key, fetched_at,
+       floor((epoch_us(TIMESTAMPTZ '2025-12-15 00:00:00+00') - epoch_us(fetched_at)) / 86400000000)::INTEGER AS age_days,
+       coalesce(status < 400, false) AS live
+FROM latest WHERE fetched_at < TIMESTAMPTZ '2025-12-15 00:00:00+00' - INTERVAL 30 DAY
+"""
