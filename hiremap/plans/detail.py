@@ -80,11 +80,11 @@ VARIANTS = {
     ),
     "staged": DetailVariant(
         STAGED_DISCOVERY, _rules(cap=3, denied_href=()), "loc_base", "anchor_text", NOT_DEFINED, NOT_DEFINED,
-        False, "", "", STAGED_LABELS,
+        False, "", None, STAGED_LABELS,
     ),
     "pinned": DetailVariant(
         STAGED_DISCOVERY, _rules(cap=3, denied_href=()), "loc_sydney", "anchor_text", NOT_DEFINED, NOT_DEFINED,
-        False, "", "", PINNED_LABELS,
+        False, "", None, PINNED_LABELS,
     ),
 }
 
