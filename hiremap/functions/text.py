@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,12 +17,16 @@ def _col(c) -> Column:
 
 
 def contains_any(c, words) -> Column:
-    """True when ``c`` contains any of ``words`` (plain substrings); false for an empty list."""
+    """True when ``c`` contains any of ``words`` (plain substrings); false for an empty list.
+
+    Built as one regex of quoted literals rather than an OR of ``contains``
+    tests: the same match, but one expression instead of one per word.
+    """
     col = _col(c)
     words = tuple(words)
     if not words:
         return F.lit(False)
-    return reduce(lambda a, b: a | b, [col.contains(w) for w in words])
+    return col.rlike("(?s)" + "|".join("\\Q" + w + "\\E" for w in words))
 
 
 def first_contained(c, words) -> Column:

@@ -33,15 +33,17 @@ def with_page(df: DataFrame, url_col, index: DataFrame, prefix: str, links_filte
     """
     key = f"{prefix}_key"
     jk = f"_{prefix}_jk"
-    keyed = df.withColumn(key, url_key(url_col)).withColumn(
-        jk, F.coalesce(F.col(key), F.concat(F.lit("\u0001"), F.col(row_col).cast("string")))
-    )
-    page_cols = [F.col("url_key").alias(jk), F.col("live").alias(f"{prefix}_live")]
+    live = f"{prefix}_live"
+    k = url_key(url_col)
+    keyed = df.select("*", k.alias(key), F.coalesce(k, F.concat(F.lit("\u0001"), F.col(row_col).cast("string"))).alias(jk))
+    page_cols = [F.col("url_key").alias(jk), F.col("live").alias(f"_{live}")]
     if links_filter is not None:
         page_cols.append(F.filter("links", links_filter).alias(f"{prefix}_links"))
     page_cols += [F.col(c).alias(f"{prefix}_{c}") for c in extra]
-    out = keyed.join(index.select(*page_cols), jk, "left").drop(jk)
-    return out.withColumn(f"{prefix}_live", F.coalesce(F.col(f"{prefix}_live"), F.lit(False)))
+    pages = index.select(*page_cols)
+    joined = keyed.join(pages, jk, "left")
+    rest = [c for c in joined.columns if c not in (jk, f"_{live}")]
+    return joined.select(*rest, F.coalesce(F.col(f"_{live}"), F.lit(False)).alias(live))
 
 
 def first_resolved(base, links) -> F.Column:
@@ -84,19 +86,22 @@ def discover_careers(sites: DataFrame, index: DataFrame, disc: Discovery) -> Dat
     its source ``link`` or ``probe``.
     """
     home = with_page(sites, "site", index, "home", links_filter=careers_link_test(disc), extra=("page_id", "status"))
-    home = home.withColumn(
-        "careers_link", F.when(F.col("home_live"), first_resolved(F.col("site"), F.col("home_links")))
-    ).drop("home_links")
+    home = home.select(
+        *[c for c in home.columns if c != "home_links"],
+        F.when(F.col("home_live"), first_resolved(F.col("site"), F.col("home_links"))).alias("careers_link"),
+    )
     # Probes are looked up for every site in a branch of their own rather
     # than for the rows the home hop left without a link: the plan stays a
     # single pass over the home hop instead of computing it twice.
     probes = probe_paths(sites.select("site"), index, disc.probe_paths)
-    out = home.join(probes, "site", "left").withColumn(
-        "probe_url", F.when(F.col("home_live") & F.col("careers_link").isNull(), F.col("probe_url"))
-    )
-    return out.withColumn("careers_url", F.coalesce("careers_link", "probe_url")).withColumn(
-        "careers_source",
-        F.when(F.col("careers_link").isNotNull(), F.lit("link")).when(F.col("probe_url").isNotNull(), F.lit("probe")),
+    out = home.join(probes.withColumnRenamed("probe_url", "_probe"), "site", "left")
+    probe = F.when(F.col("home_live") & F.col("careers_link").isNull(), F.col("_probe"))
+    return out.select(
+        *[c for c in out.columns if c != "_probe"],
+        probe.alias("probe_url"),
+        F.coalesce(F.col("careers_link"), probe).alias("careers_url"),
+        F.when(F.col("careers_link").isNotNull(), F.lit("link")).when(probe.isNotNull(), F.lit("probe")).alias(
+            "careers_source"),
     )
 
 
@@ -128,13 +133,14 @@ def discover_listing(df: DataFrame, index: DataFrame, disc: Discovery) -> DataFr
     picked = F.get(
         F.filter(F.arrays_zip(ranked.alias("r"), resolved.alias("u")), lambda z: z["u"].isNotNull()), 0
     )
-    page = page.withColumn("_pick", F.when(F.col("careers_live"), picked)).drop("careers_links")
-    return page.withColumn(
-        "listing_url", F.coalesce(F.col("_pick")["u"], F.col("careers_url"))
-    ).withColumn(
-        "listing_tier",
+    page = page.select(*[c for c in page.columns if c != "careers_links"],
+                       F.when(F.col("careers_live"), picked).alias("_pick"))
+    pick = F.col("_pick")
+    return page.select(
+        *[c for c in page.columns if c != "_pick"],
+        F.coalesce(pick["u"], F.col("careers_url")).alias("listing_url"),
         F.when(F.col("careers_url").isNull(), F.lit(None))
-        .when(F.col("_pick").isNull(), F.lit("self"))
-        .when(F.col("_pick")["r"]["tier"] == 0, F.lit("cta"))
-        .otherwise(F.lit("ats")),
-    ).drop("_pick")
+        .when(pick.isNull(), F.lit("self"))
+        .when(pick["r"]["tier"] == 0, F.lit("cta"))
+        .otherwise(F.lit("ats")).alias("listing_tier"),
+    )

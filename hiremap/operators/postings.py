@@ -68,7 +68,8 @@ def listing_postings(df: DataFrame, index: DataFrame, rules: ListingRules, post_
         )
 
     postings = F.when(F.col("listing_live"), F.transform(chosen, to_posting))
-    return page.withColumn("postings", F.coalesce(postings, F.array().cast(_POSTINGS_TYPE))).drop("listing_links")
+    return page.select(*[c for c in page.columns if c != "listing_links"],
+                       F.coalesce(postings, F.array().cast(_POSTINGS_TYPE)).alias("postings"))
 
 
 _POSTINGS_TYPE = "array<struct<title:string,url:string,location:string,post_date:string>>"
@@ -100,7 +101,8 @@ def network_postings(df: DataFrame, index: DataFrame, rules: NetworkRules, netwo
         z["a"]["text_tight"].alias("title"), z["u"].alias("url"),
         F.lit(None).cast("string").alias("location"), F.lit(post_date).cast("string").alias("post_date"),
     )))
-    return page.withColumn("network_postings", F.coalesce(postings, F.array().cast(_POSTINGS_TYPE))).drop("network_links")
+    return page.select(*[c for c in page.columns if c != "network_links"],
+                       F.coalesce(postings, F.array().cast(_POSTINGS_TYPE)).alias("network_postings"))
 
 
 def detail_candidates(df: DataFrame, index: DataFrame, rules: DetailRules) -> DataFrame:

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from hiremap.functions.urls import trim_ws
 
-# Largest pin table that is shipped to every task instead of shuffled.
-PIN_BROADCAST_LIMIT = 100_000
-
 
 def name_key(c) -> F.Column:
     """The key pins match on: the company name trimmed of any white space, lower-cased."""
@@ -39,12 +36,6 @@ def completeness_rank(n_jobs, n_located, careers_found) -> F.Column:
     ).cast("int")
 
 
-def small_side(df: DataFrame, limit: int = PIN_BROADCAST_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def apply_pins(df: DataFrame, pins: DataFrame, rank_col: str, has_jobs, status_col: str | None = None) -> DataFrame:
     """Override ranks (and optionally status labels) of pinned companies.
 
@@ -57,12 +48,18 @@ def apply_pins(df: DataFrame, pins: DataFrame, rank_col: str, has_jobs, status_c
         F.col("name_key").alias("_pin_key"), F.col("rank").alias("_pin_rank"),
         F.col("forced_status").alias("_pin_status"), F.col("only_with_jobs").alias("_pin_only"),
     )
-    joined = df.join(small_side(p), df["name_key"] == p["_pin_key"], "left")
+    # The pin table is small but caller data: adaptive execution broadcasts it
+    # after measuring it, and falls back to a shuffle join if it is not small.
+    joined = df.join(p, df["name_key"] == p["_pin_key"], "left")
     jobs = F.col(has_jobs) if isinstance(has_jobs, str) else has_jobs
     applies = F.col("_pin_key").isNotNull() & ~(F.col("_pin_only") & ~jobs)
-    out = joined.withColumn("pinned", F.coalesce(applies, F.lit(False))).withColumn(
-        rank_col, F.when(F.col("pinned"), F.col("_pin_rank")).otherwise(F.col(rank_col)).cast("int")
-    ).withColumn("forced_status", F.when(F.col("pinned"), F.col("_pin_status")))
+    pinned = F.coalesce(applies, F.lit(False))
+    forced = F.when(pinned, F.col("_pin_status"))
+    cols = {
+        "pinned": pinned,
+        rank_col: F.when(pinned, F.col("_pin_rank")).otherwise(F.col(rank_col)).cast("int"),
+        "forced_status": forced,
+    }
     if status_col is not None:
-        out = out.withColumn(status_col, F.coalesce(F.col("forced_status"), F.col(status_col)))
-    return out.drop("_pin_key", "_pin_rank", "_pin_status", "_pin_only")
+        cols[status_col] = F.coalesce(forced, F.col(status_col))
+    return joined.withColumns(cols).drop("_pin_key", "_pin_rank", "_pin_status", "_pin_only")

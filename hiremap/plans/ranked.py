@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hiremap.functions.urls import normalize_website
 from hiremap.operators.discovery import discover_careers, discover_listing
 from hiremap.operators.postings import listing_postings, network_postings
-from hiremap.operators.ranking import apply_pins, completeness_rank, name_key, posting_counts
+from hiremap.operators.ranking import apply_pins, completeness_rank, name_key
 from hiremap.profiles import (
     DEFAULT_NETWORK_BASE, FINAL_DISCOVERY, FINAL_LISTING, FINAL_NETWORK, RUN_TS_DEFAULT,
     Discovery, ListingRules, NetworkRules,
@@ -106,24 +106,26 @@ class RankedRun:
     def companies(self) -> DataFrame:
         """Roster rows with their site results, final postings, counts and rank."""
         fallback = F.col("network_postings") if self.fallback else F.array().cast(_POSTINGS)
-        s = self.network_sites.withColumn(
-            "jobs", F.when(F.size("postings") > 0, F.col("postings")).otherwise(fallback)
-        ).withColumn(
-            "jobs_source",
-            F.when(F.size("postings") > 0, F.lit("listing")).when(F.size("jobs") > 0, F.lit("network")),
-        )
-        c = self.roster.join(s, "site", "left").withColumn("jobs", F.coalesce("jobs", F.array().cast(_POSTINGS)))
-        n_jobs, n_loc = posting_counts("jobs")
-        c = c.withColumn("n_jobs", n_jobs).withColumn("n_located", n_loc).withColumn(
-            "careers_found", F.col("careers_url").isNotNull()
-        )
-        c = c.withColumn("base_rank", completeness_rank("n_jobs", "n_located", "careers_found")).withColumn(
-            "rank", F.col("base_rank")
-        ).withColumn("job_status", F.when(F.col("n_jobs") > 0, F.lit("Found")).otherwise(F.lit("Not Found")))
+        own = F.size("postings") > 0
+        jobs = F.when(own, F.col("postings")).otherwise(fallback)
+        s = self.network_sites.withColumns({
+            "jobs": jobs,
+            "jobs_source": F.when(own, F.lit("listing")).when(F.size(jobs) > 0, F.lit("network")),
+        })
+        c = self.roster.join(s, "site", "left")
+        jobs = F.coalesce(F.col("jobs"), F.array().cast(_POSTINGS))
+        n_jobs = F.coalesce(F.size(jobs), F.lit(0)).cast("int")
+        n_loc = F.size(F.filter(jobs, lambda x: x["location"].isNotNull())).cast("int")
+        found = F.col("careers_url").isNotNull()
+        c = c.withColumns({
+            "jobs": jobs, "n_jobs": n_jobs, "n_located": n_loc, "careers_found": found,
+            "base_rank": completeness_rank(n_jobs, n_loc, found),
+            "job_status": F.when(n_jobs > 0, F.lit("Found")).otherwise(F.lit("Not Found")),
+        }).withColumn("rank", F.col("base_rank"))
         if self.pins is not None:
             c = apply_pins(c, self.pins, "rank", F.col("n_jobs") > 0)
         else:
-            c = c.withColumn("pinned", F.lit(False)).withColumn("forced_status", F.lit(None).cast("string"))
+            c = c.withColumns({"pinned": F.lit(False), "forced_status": F.lit(None).cast("string")})
         return c
 
     def wide(self, df: DataFrame | None = None) -> DataFrame:
