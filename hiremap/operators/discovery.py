@@ -46,6 +46,23 @@ def with_page(df: DataFrame, url_col, index: DataFrame, prefix: str, links_filte
     return joined.select(*rest, F.coalesce(F.col(f"_{live}"), F.lit(False)).alias(live))
 
 
+def per_request(df: DataFrame, url_col: str, compute, defaults: dict | None = None) -> DataFrame:
+    """Run a hop once per distinct request URL and join its columns back.
+
+    Many rows may request the same page (a shared board, a common slug):
+    ``compute`` sees each distinct non-null ``url_col`` once, so the page's
+    anchors are read and resolved once, and the join back spreads the hot
+    key (adaptive skew handling splits it).  ``defaults`` fill the new
+    columns of rows that requested nothing.
+    """
+    keys = df.select(url_col).filter(F.col(url_col).isNotNull()).distinct()
+    done = compute(keys)
+    out = df.join(done, url_col, "left")
+    if defaults:
+        out = out.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
+    return out
+
+
 def first_resolved(base, links) -> F.Column:
     """The first anchor of ``links`` whose href resolves against ``base``, resolved."""
     resolved = resolve_urls(base, F.transform(links, lambda l: l["href"]))
@@ -119,28 +136,30 @@ def discover_listing(df: DataFrame, index: DataFrame, disc: Discovery) -> DataFr
     def is_ats(link):
         return contains_any(F.lower(link["href"]), disc.ats_markers)
 
-    page = with_page(df, "careers_url", index, "careers", links_filter=lambda l: is_cta(l) | is_ats(l),
-                     extra=("status", "page_id"))
-    ranked = F.array_sort(F.transform(
-        "careers_links",
-        lambda l: F.struct(
-            F.when(is_cta(l), F.lit(0)).otherwise(F.lit(1)).alias("tier"),
-            l["pos"].alias("pos"),
-            l["href"].alias("href"),
-        ),
-    ))
-    resolved = resolve_urls(F.col("careers_url"), F.transform(ranked, lambda r: r["href"]))
-    picked = F.get(
-        F.filter(F.arrays_zip(ranked.alias("r"), resolved.alias("u")), lambda z: z["u"].isNotNull()), 0
-    )
-    page = page.select(*[c for c in page.columns if c != "careers_links"],
-                       F.when(F.col("careers_live"), picked).alias("_pick"))
-    pick = F.col("_pick")
-    return page.select(
-        *[c for c in page.columns if c != "_pick"],
-        F.coalesce(pick["u"], F.col("careers_url")).alias("listing_url"),
-        F.when(F.col("careers_url").isNull(), F.lit(None))
-        .when(pick.isNull(), F.lit("self"))
-        .when(pick["r"]["tier"] == 0, F.lit("cta"))
-        .otherwise(F.lit("ats")).alias("listing_tier"),
-    )
+    def compute(keys: DataFrame) -> DataFrame:
+        page = with_page(keys, "careers_url", index, "careers", links_filter=lambda l: is_cta(l) | is_ats(l),
+                         extra=("status", "page_id"), row_col="careers_url")
+        ranked = F.array_sort(F.transform(
+            "careers_links",
+            lambda l: F.struct(
+                F.when(is_cta(l), F.lit(0)).otherwise(F.lit(1)).alias("tier"),
+                l["pos"].alias("pos"),
+                l["href"].alias("href"),
+            ),
+        ))
+        resolved = resolve_urls(F.col("careers_url"), F.transform(ranked, lambda r: r["href"]))
+        picked = F.get(
+            F.filter(F.arrays_zip(ranked.alias("r"), resolved.alias("u")), lambda z: z["u"].isNotNull()), 0
+        )
+        page = page.select(*[c for c in page.columns if c != "careers_links"],
+                           F.when(F.col("careers_live"), picked).alias("_pick"))
+        pick = F.col("_pick")
+        return page.select(
+            *[c for c in page.columns if c != "_pick"],
+            F.coalesce(pick["u"], F.col("careers_url")).alias("listing_url"),
+            F.when(pick.isNull(), F.lit("self"))
+            .when(pick["r"]["tier"] == 0, F.lit("cta"))
+            .otherwise(F.lit("ats")).alias("listing_tier"),
+        )
+
+    return per_request(df, "careers_url", compute, {"careers_live": F.lit(False)})

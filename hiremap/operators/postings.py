@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hiremap.functions.text import href_ok, split_title_location, title_ok
 from hiremap.functions.urls import company_slug, network_jobs_url, resolve_urls, url_key
-from hiremap.operators.discovery import with_page
+from hiremap.operators.discovery import per_request, with_page
 from hiremap.profiles import NETWORK_VIEW_MARKER, DetailRules, ListingRules, NetworkRules
 
 POSTING_FIELDS = ("title", "url", "location", "post_date")
@@ -53,8 +53,12 @@ def listing_postings(df: DataFrame, index: DataFrame, rules: ListingRules, post_
             link["href"], rules.job_words, rules.denied_href
         )
 
-    page = with_page(df, "listing_url", index, "listing", links_filter=keep)
-    chosen = _first_distinct(_resolved_pairs(F.col("listing_url"), F.col("listing_links")), rules.cap)
+    def compute(keys: DataFrame) -> DataFrame:
+        page = with_page(keys, "listing_url", index, "listing", links_filter=keep, row_col="listing_url")
+        chosen = _first_distinct(_resolved_pairs(F.col("listing_url"), F.col("listing_links")), rules.cap)
+        postings = F.when(F.col("listing_live"), F.transform(chosen, to_posting))
+        return page.select(*[c for c in page.columns if c != "listing_links"],
+                           F.coalesce(postings, F.array().cast(_POSTINGS_TYPE)).alias("postings"))
 
     def to_posting(z):
         raw = z["a"][text]
@@ -67,9 +71,9 @@ def listing_postings(df: DataFrame, index: DataFrame, rules: ListingRules, post_
             F.lit(post_date).cast("string").alias("post_date"),
         )
 
-    postings = F.when(F.col("listing_live"), F.transform(chosen, to_posting))
-    return page.select(*[c for c in page.columns if c != "listing_links"],
-                       F.coalesce(postings, F.array().cast(_POSTINGS_TYPE)).alias("postings"))
+    return per_request(df, "listing_url", compute, {
+        "listing_live": F.lit(False), "postings": F.array().cast(_POSTINGS_TYPE),
+    })
 
 
 _POSTINGS_TYPE = "array<struct<title:string,url:string,location:string,post_date:string>>"
@@ -94,15 +98,20 @@ def network_postings(df: DataFrame, index: DataFrame, rules: NetworkRules, netwo
     def keep(link):
         return link["href"].contains(NETWORK_VIEW_MARKER) & title_ok(link["text_tight"], rules.min_len, rules.denied_titles)
 
-    page = with_page(with_url, "network_url", index, "network", links_filter=keep)
-    pairs = _resolved_pairs(F.lit(network_base), F.col("network_links"))
-    chosen = F.slice(pairs, 1, rules.cap)
-    postings = F.when(F.col("network_live"), F.transform(chosen, lambda z: F.struct(
-        z["a"]["text_tight"].alias("title"), z["u"].alias("url"),
-        F.lit(None).cast("string").alias("location"), F.lit(post_date).cast("string").alias("post_date"),
-    )))
-    return page.select(*[c for c in page.columns if c != "network_links"],
-                       F.coalesce(postings, F.array().cast(_POSTINGS_TYPE)).alias("network_postings"))
+    def compute(keys: DataFrame) -> DataFrame:
+        page = with_page(keys, "network_url", index, "network", links_filter=keep, row_col="network_url")
+        pairs = _resolved_pairs(F.lit(network_base), F.col("network_links"))
+        chosen = F.slice(pairs, 1, rules.cap)
+        postings = F.when(F.col("network_live"), F.transform(chosen, lambda z: F.struct(
+            z["a"]["text_tight"].alias("title"), z["u"].alias("url"),
+            F.lit(None).cast("string").alias("location"), F.lit(post_date).cast("string").alias("post_date"),
+        )))
+        return page.select(*[c for c in page.columns if c != "network_links"],
+                           F.coalesce(postings, F.array().cast(_POSTINGS_TYPE)).alias("network_postings"))
+
+    return per_request(with_url, "network_url", compute, {
+        "network_live": F.lit(False), "network_postings": F.array().cast(_POSTINGS_TYPE),
+    })
 
 
 def detail_candidates(df: DataFrame, index: DataFrame, rules: DetailRules) -> DataFrame:
@@ -115,17 +124,20 @@ def detail_candidates(df: DataFrame, index: DataFrame, rules: DetailRules) -> Da
     def keep(link):
         return title_ok(link["text_tight"], rules.min_len, ()) & href_ok(link["href"], rules.job_words, rules.denied_href)
 
-    page = with_page(df, "listing_url", index, "listing", links_filter=keep)
-    # resolved once into a column: a Python UDF may not sit inside a lambda
-    page = page.withColumn("_pairs", _resolved_pairs(F.col("listing_url"), F.col("listing_links")))
-    pairs = F.col("_pairs")
-    if rules.cap_first:
-        distinct = _first_distinct(pairs, rules.cap)
-    else:
-        # first occurrence of each URL: its position equals its first index
-        urls = F.transform(pairs, lambda z: z["u"])
-        distinct = F.filter(pairs, lambda z, i: F.array_position(urls, z["u"]) == i + 1)
-    return page.withColumn("candidates", F.when(F.col("listing_live"), distinct)).drop("listing_links", "_pairs")
+    def compute(keys: DataFrame) -> DataFrame:
+        page = with_page(keys, "listing_url", index, "listing", links_filter=keep, row_col="listing_url")
+        # resolved once into a column: a Python UDF may not sit inside a lambda
+        page = page.withColumn("_pairs", _resolved_pairs(F.col("listing_url"), F.col("listing_links")))
+        pairs = F.col("_pairs")
+        if rules.cap_first:
+            distinct = _first_distinct(pairs, rules.cap)
+        else:
+            # first occurrence of each URL: its position equals its first index
+            urls = F.transform(pairs, lambda z: z["u"])
+            distinct = F.filter(pairs, lambda z, i: F.array_position(urls, z["u"]) == i + 1)
+        return page.withColumn("candidates", F.when(F.col("listing_live"), distinct)).drop("listing_links", "_pairs")
+
+    return per_request(df, "listing_url", compute, {"listing_live": F.lit(False)})
 
 
 def detail_postings(df: DataFrame, index: DataFrame, rules: DetailRules, group_col: str = "site") -> DataFrame:

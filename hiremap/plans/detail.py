@@ -19,6 +19,7 @@ from hiremap.functions.urls import normalize_website
 from hiremap.operators.discovery import discover_careers, discover_listing
 from hiremap.operators.postings import detail_candidates, detail_postings
 from hiremap.operators.ranking import apply_pins, name_key
+from hiremap.session import materialize
 from hiremap.profiles import (
     STAGED_DISCOVERY, WIDE_DISCOVERY, DetailRules, Discovery,
 )
@@ -109,28 +110,33 @@ class DetailRun:
     @cached_property
     def sites(self) -> DataFrame:
         distinct = self.roster.filter(F.col("site").isNotNull()).select("site").distinct()
-        s = discover_careers(distinct, self.index, self.v.discovery)
-        s = discover_listing(s, self.index, self.v.discovery)
-        return detail_candidates(s, self.index, self.v.rules)
+        s = materialize(discover_careers(distinct, self.index, self.v.discovery))
+        return materialize(discover_listing(s, self.index, self.v.discovery))
 
     @cached_property
-    def site_postings(self) -> DataFrame:
-        """Per site, its detail postings in slot order (at most ``cap``)."""
-        rows = detail_postings(self.sites, self.index, self.v.rules)
+    def listing_postings(self) -> DataFrame:
+        """Per distinct listing page, its detail postings in slot order (at most ``cap``).
+
+        Postings depend only on the listing URL, so a listing shared by many
+        sites has its candidates and detail pages looked up once.
+        """
+        keys = self.sites.select("listing_url").filter(F.col("listing_url").isNotNull()).distinct()
+        cands = detail_candidates(keys, self.index, self.v.rules)
+        rows = detail_postings(cands, self.index, self.v.rules, group_col="listing_url")
         title = F.col("h1") if self.v.title_field == "h1" else F.col("anchor_text")
         if self.v.title_field == "h1":
             title = F.coalesce(title, F.lit(NOT_SPECIFIED))
         post = F.col("posted") if self.v.date_from_page else F.lit(None).cast("string")
-        return rows.groupBy("site").agg(
+        return materialize(rows.groupBy("listing_url").agg(
             F.array_sort(F.collect_list(F.struct(
                 F.col("slot"), F.col("url"), title.alias("title"), F.col(self.v.location_field).alias("location"),
                 post.alias("post_date"),
             ))).alias("detail")
-        )
+        ))
 
     @cached_property
     def companies(self) -> DataFrame:
-        s = self.sites.drop("candidates").join(self.site_postings, "site", "left")
+        s = self.sites.join(self.listing_postings, "listing_url", "left")
         c = self.roster.join(s, "site", "left").withColumn(
             "detail", F.coalesce("detail", F.array().cast(_DETAIL_POSTINGS))
         ).withColumn("n_jobs", F.size("detail"))

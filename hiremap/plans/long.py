@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hiremap.functions.text import contains_any
 from hiremap.functions.urls import resolve_urls
 from hiremap.operators.discovery import first_resolved, with_page
+from hiremap.session import materialize
 from hiremap.profiles import INDEED_SEARCH_PREFIX, LONG_ATS_MARKERS, LONG_CAREERS_WORDS
 
 CAREER_PAGE = "Career Page"
@@ -43,9 +44,9 @@ class LongRun:
             sites, "site", self.index, "home",
             links_filter=lambda l: contains_any(F.lower(l["href"]), LONG_CAREERS_WORDS), extra=("status",),
         )
-        home = home.withColumn(
+        home = materialize(home.withColumn(
             "careers_url", F.when(F.col("home_status") == 200, first_resolved(F.col("site"), F.col("home_links")))
-        ).drop("home_links")
+        ).drop("home_links"))
         page = with_page(
             home, "careers_url", self.index, "careers",
             links_filter=lambda l: (F.length(l["text_tight"]) > 5) & F.lower(l["href"]).contains("job"),

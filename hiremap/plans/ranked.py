@@ -18,6 +18,7 @@ from hiremap.functions.urls import normalize_website
 from hiremap.operators.discovery import discover_careers, discover_listing
 from hiremap.operators.postings import listing_postings, network_postings
 from hiremap.operators.ranking import apply_pins, completeness_rank, name_key
+from hiremap.session import materialize
 from hiremap.profiles import (
     DEFAULT_NETWORK_BASE, FINAL_DISCOVERY, FINAL_LISTING, FINAL_NETWORK, RUN_TS_DEFAULT,
     Discovery, ListingRules, NetworkRules,
@@ -88,9 +89,12 @@ class RankedRun:
     def sites(self) -> DataFrame:
         """Distinct sites with their careers page, listing page and postings."""
         distinct = self.roster.filter(F.col("site").isNotNull()).select("site").distinct()
-        s = discover_careers(distinct, self.index, self.discovery)
-        s = discover_listing(s, self.index, self.discovery)
-        return listing_postings(s, self.index, self.listing, self.post_date)
+        # Each hop's result is narrow (URLs and a few postings per site) and is
+        # checkpointed: the next hop reads it twice (its distinct requests and
+        # the join back), and the plan stays one hop deep instead of growing.
+        s = materialize(discover_careers(distinct, self.index, self.discovery))
+        s = materialize(discover_listing(s, self.index, self.discovery))
+        return materialize(listing_postings(s, self.index, self.listing, self.post_date))
 
     @cached_property
     def network_sites(self) -> DataFrame:
@@ -98,9 +102,9 @@ class RankedRun:
         s = self.sites
         if self.network is None:
             return s.withColumn("network_postings", F.array().cast(_POSTINGS))
-        return network_postings(
+        return materialize(network_postings(
             s, self.index, self.network, self.network_base, self.post_date, only_when=F.size("postings") == 0
-        )
+        ))
 
     @cached_property
     def companies(self) -> DataFrame:
