@@ -106,18 +106,22 @@ def _resolve_one(base, href):
         return None
 
 
-@pandas_udf(T.StringType())
-def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
+def _resolve_series(base: pd.Series, href: pd.Series) -> pd.Series:
     """Resolve ``href`` against ``base`` per RFC 3986; null when unparsable."""
     return pd.Series([_resolve_one(b, h) for b, h in zip(base, href)], dtype=object)
 
 
+# The resolvers are marked non-deterministic only to keep the optimizer from
+# copying them: a filter on their result would otherwise be pushed below the
+# projection with the call duplicated, resolving every link twice.
+resolve_url = pandas_udf(_resolve_series, T.StringType()).asNondeterministic()
+
+
 def is_http(c) -> Column:
     return F.lower(F.regexp_extract(_col(c), _SCHEME, 1)).isin("http", "https")
 
 
-@pandas_udf(T.ArrayType(T.StringType()))
-def resolve_urls(base: pd.Series, hrefs: pd.Series) -> pd.Series:
+def _resolve_arrays(base: pd.Series, hrefs: pd.Series) -> pd.Series:
     """Resolve every href of an array against one base; unparsable ones become null."""
     out = []
     for b, hs in zip(base, hrefs):
@@ -128,6 +132,9 @@ def resolve_urls(base: pd.Series, hrefs: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+resolve_urls = pandas_udf(_resolve_arrays, T.ArrayType(T.StringType())).asNondeterministic()
+
+
 # SQL text of the same URL rules, for DuckDB queries that state what a job
 # returns.  Regexes are RE2, whose syntax agrees with Java's for these.
 WS_SQL = "'" + WHITESPACE + "'"
