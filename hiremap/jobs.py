@@ -35,6 +35,7 @@ def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_run(spark: SparkSession, data_dir: str, **options) -> RankedRun:
+    """A ranked-report run over the folder's roster, pages and pins."""
     return RankedRun(
         tables.startups(spark, data_dir), load_index(spark, data_dir), tables.pins(spark, data_dir), **options
     )
@@ -100,18 +101,22 @@ def dedupe_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_job_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings per company, how many carry a location, and whether a careers page was found."""
     return views.job_stats(ranked_run(spark, data_dir))
 
 
 def completeness_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank 2 to 8 per company from its posting count, located postings and careers page."""
     return views.base_rank(ranked_run(spark, data_dir))
 
 
 def apply_pins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks and status labels after fixed pins by normalised company name."""
     return views.pinned_ranks(ranked_run(spark, data_dir))
 
 
 def jobs_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered posting columns per company with at least one posting."""
     return views.jobs_wide(ranked_run(spark, data_dir))
 
 
@@ -123,142 +128,175 @@ def dead_careers_links(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- hiring analytics ----------------------------------------------------------
 
 def hiring_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and hiring companies per location label."""
     return views.hiring_by_location(ranked_run(spark, data_dir))
 
 
 def hiring_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies, hiring companies, postings and careers pages per roster sector."""
     return views.hiring_by_sector(ranked_run(spark, data_dir))
 
 
 def ats_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose careers page leads to each ATS platform, and their postings."""
     return views.ats_platform_share(ranked_run(spark, data_dir))
 
 
 def discovery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many roster companies survive each discovery step."""
     return views.discovery_funnel(ranked_run(spark, data_dir))
 
 
 def title_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most common normalised titles of own-site postings."""
     return views.title_frequency(ranked_run(spark, data_dir))
 
 
 def approx_distinct_titles_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct titles per location label, from a mergeable sketch."""
     return views.approx_distinct_titles_by_location(ranked_run(spark, data_dir))
 
 
 # -- roster --------------------------------------------------------------------
 
 def normalize_website(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed website as a site URL under both website rules."""
     return roster.website_rules(tables.startups(spark, data_dir))
 
 
 def company_slug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's first host label and its professional-network jobs page."""
     return roster.company_slugs(tables.startups(spark, data_dir))
 
 
 def roster_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated roster rows: name key, site, and why a row cannot be processed."""
     return roster.roster_intake(tables.startups(spark, data_dir))
 
 
 def duplicate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site identities that two or more roster rows share."""
     return roster.duplicate_companies(tables.startups(spark, data_dir))
 
 
 # -- stored pages --------------------------------------------------------------
 
 def page_snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current page per normalised URL, with the live flag every lookup uses."""
     return page_ops.page_snapshot_latest(tables.web_pages(spark, data_dir))
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every anchor with an href of every stored page, in document order."""
     return page_ops.extract_links(tables.web_pages(spark, data_dir))
 
 
 def shared_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anchors of the shared raw page table with their resolved URLs."""
     return page_ops.shared_page_links(tables.shared_pages(spark, data_dir))
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extracted href made absolute against its page's requested URL."""
     return page_ops.resolve_links(tables.web_pages(spark, data_dir))
 
 
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole visible text of each stored page."""
     return page_ops.extract_page_text(tables.web_pages(spark, data_dir))
 
 
 def extract_heading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first h1 of each stored page."""
     return page_ops.extract_heading(tables.web_pages(spark, data_dir))
 
 
 def extract_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tight text of the first ten li or div elements of each page."""
     return page_ops.extract_blocks(tables.web_pages(spark, data_dir))
 
 
 def anchor_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every anchor classified by the keyword tests the hops use."""
     return web.anchor_flags(tables.web_pages(spark, data_dir))
 
 
 def split_title_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each anchor's text split into job title and location."""
     return web.split_titles(tables.web_pages(spark, data_dir))
 
 
 def detail_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location words found in each page's text, under three word lists."""
     return web.detail_locations(tables.web_pages(spark, data_dir))
 
 
 def posted_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posting-date phrase or year found in each page's text."""
     return web.posted_dates(tables.web_pages(spark, data_dir))
 
 
 def host_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch outcomes and latency per host, for throttling and spotting failing sites."""
     return web.host_fetch_health(tables.web_pages(spark, data_dir).drop("html"))
 
 
 def page_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URLs fetched more than once with their first and last outcome."""
     return web.page_status_changes(tables.web_pages(spark, data_dir).drop("html"))
 
 
 def stale_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current pages older than the freshness limit at report time."""
     return web.stale_pages(tables.web_pages(spark, data_dir).drop("html"), RUN_TS_DEFAULT)
 
 
 def host_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hosts the live stored pages link to, and how often."""
     return web.host_link_graph(tables.web_pages(spark, data_dir))
 
 
 def approx_distinct_job_links_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job-looking links per target host: exact count, approximate distinct URLs."""
     return web.approx_distinct_job_links_by_host(tables.web_pages(spark, data_dir))
 
 
 # -- crawl queue ---------------------------------------------------------------
 
 def fetch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queued requests still without a stored fetch, one per url_key, to restart a crawl."""
     return crawl.fetch_resume(tables.crawl_queue(spark, data_dir), tables.web_pages(spark, data_dir).select("url"))
 
 
 def queue_backlog_by_hop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outstanding fetch backlog per hop."""
     return crawl.queue_backlog_by_hop(fetch_resume(spark, data_dir))
 
 
 # -- earlier reports -----------------------------------------------------------
 
 def prior_report_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest earlier report row per roster row."""
     return history.prior_report_latest(tables.prior_reports(spark, data_dir))
 
 
 def report_history_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage per earlier report run."""
     return history.report_history_trend(tables.prior_reports(spark, data_dir))
 
 
 def new_postings_since_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings this run found that the latest earlier report did not list."""
     return history.new_postings_since_prior(ranked_run(spark, data_dir), tables.prior_reports(spark, data_dir))
 
 
 def removed_postings_since_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings the latest earlier report listed that this run no longer finds."""
     return history.removed_postings_since_prior(ranked_run(spark, data_dir), tables.prior_reports(spark, data_dir))
 
 
 def company_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's job status against its latest earlier report."""
     return history.company_status_changes(ranked_run(spark, data_dir), tables.prior_reports(spark, data_dir))
 
 
@@ -270,6 +308,7 @@ def ranked_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- detail-page reports -------------------------------------------------------
 
 def detail_run(spark: SparkSession, data_dir: str, variant: str, pins: bool = False) -> DetailRun:
+    """A run of one detail-page report variant (see ``plans.detail.VARIANTS``)."""
     return DetailRun(
         tables.startups(spark, data_dir), load_index(spark, data_dir, detail=True), detail.VARIANTS[variant],
         tables.pins(spark, data_dir) if pins else None,
@@ -287,26 +326,32 @@ def detail_jobs_cap_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_report_cap_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide report from the first three distinct detail links; dead ones dropped after."""
     return detail.detail_report(detail_run(spark, data_dir, "cap_first"))
 
 
 def detail_report_seven(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide report with up to seven detail postings, stamped with the run for snapshots."""
     return detail.detail_report(detail_run(spark, data_dir, "seven"), extra_slots=4, run_ts=RUN_TS_DEFAULT)
 
 
 def detail_report_blank_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide detail report leaving a missing location empty, stamped with the run."""
     return detail.detail_report(detail_run(spark, data_dir, "blank_location"), run_ts=RUN_TS_DEFAULT)
 
 
 def detail_report_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide detail report with posted dates and a status rank, ordered by status."""
     return detail.detail_report(detail_run(spark, data_dir, "dated"), with_date=True, rank=True)
 
 
 def detail_report_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide detail report without an href deny list, meant to replace its roster."""
     return detail.detail_report(detail_run(spark, data_dir, "staged"), with_date=True)
 
 
 def detail_report_pinned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide detail report with pins and a tiered rank, restricted to report columns."""
     return detail.detail_report(detail_run(spark, data_dir, "pinned", pins=True), with_date=True, rank=True)
 
 
@@ -322,6 +367,7 @@ def status_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- tiered reports ------------------------------------------------------------
 
 def tiered_run(spark: SparkSession, data_dir: str, presence: bool, index: DataFrame | None = None) -> RankedRun:
+    """A listing run with the tiered reports' rules, without pins (they apply later)."""
     return RankedRun(
         tables.startups(spark, data_dir), index if index is not None else load_index(spark, data_dir), None,
         discovery=WIDE_PREFIX_DISCOVERY, listing=PRESENCE_LISTING if presence else TIERED_LISTING,
@@ -330,10 +376,12 @@ def tiered_run(spark: SparkSession, data_dir: str, presence: bool, index: DataFr
 
 
 def tiered_report_network_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide report with network postings as fallback and a tiered rank."""
     return tiered.tiered_report(tiered_run(spark, data_dir, False), tables.pins(spark, data_dir), presence=False)
 
 
 def tiered_report_network_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide report marking companies whose network jobs page is live."""
     return tiered.tiered_report(tiered_run(spark, data_dir, True), tables.pins(spark, data_dir), presence=True)
 
 
@@ -359,6 +407,7 @@ def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the long report -----------------------------------------------------------
 
 def long_run(spark: SparkSession, data_dir: str) -> LongRun:
+    """A long-report run; its page index also holds list-item and division blocks."""
     return LongRun(tables.startups(spark, data_dir), load_index(spark, data_dir, blocks=True))
 
 
@@ -368,14 +417,17 @@ def long_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ats_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-report rows read from careers URLs that are ATS boards."""
     return long_run(spark, data_dir).posting_rows(board=True).drop("company")
 
 
 def card_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-report rows read from the long text blocks of other careers pages."""
     return long_run(spark, data_dir).posting_rows(board=False).drop("company")
 
 
 def indeed_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job-board search placeholder of companies the long report finds nothing for."""
     return long_run(spark, data_dir).placeholders()
 
 

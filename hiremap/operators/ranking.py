@@ -13,14 +13,6 @@ def name_key(c) -> F.Column:
     return F.lower(trim_ws(c))
 
 
-def posting_counts(postings_col: str = "postings"):
-    """(n_jobs, n_located) of a postings array; 0 for a null array."""
-    p = F.col(postings_col)
-    n_jobs = F.coalesce(F.size(p), F.lit(0)).cast("int")
-    n_loc = F.coalesce(F.size(F.filter(p, lambda x: x["location"].isNotNull())), F.lit(0)).cast("int")
-    return n_jobs, n_loc
-
-
 def completeness_rank(n_jobs, n_located, careers_found) -> F.Column:
     """Rank 2..8: fully located 3/2/1 postings rank 2/3/4; other 3 postings 5;
     other 1-2 postings 6; a careers page without postings 7; nothing 8."""

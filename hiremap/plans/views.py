@@ -14,11 +14,8 @@ from hiremap.functions.urls import resolve_urls, strip_trailing_slashes, url_key
 from hiremap.operators.discovery import with_page
 from hiremap.operators.postings import network_postings
 from hiremap.plans.ranked import NOT_MENTIONED, RankedRun, slot_columns
-from hiremap.profiles import ATS_MARKERS
+from hiremap.profiles import APPROX_LG_K, ATS_MARKERS
 
-# Sketch size of the approximate distinct counts: 2^14 buckets, about 0.8%
-# standard error; small sets are held exactly before the sketch switches mode.
-HLL_LG_K = 14
 
 
 def _with_site(run: RankedRun) -> DataFrame:
@@ -183,7 +180,7 @@ def approx_distinct_titles_by_location(run: RankedRun) -> DataFrame:
         "title_norm", normalize_title("title")
     )
     return p.groupBy("location").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("title_norm", HLL_LG_K)).cast("double").alias("n_titles"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("title_norm", APPROX_LG_K)).cast("double").alias("n_titles"),
         F.count(F.lit(1)).alias("n_postings"),
     )
 

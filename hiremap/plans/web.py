@@ -10,11 +10,10 @@ from hiremap.functions.text import contains_any, find_location, posted_date, spl
 from hiremap.functions.urls import is_http, resolve_url, url_host, url_host_sql, url_key, url_key_sql
 from hiremap.operators.pages import explode_links, extract_links, extract_page_text, page_index, page_snapshot_latest
 from hiremap.profiles import (
-    ATS_MARKERS, BASE_LOCATIONS, CAREERS_WORDS, CTA_PHRASES, DENIED_HREF_WORDS, DENIED_TITLES,
+    APPROX_LG_K, ATS_MARKERS, BASE_LOCATIONS, CAREERS_WORDS, CTA_PHRASES, DENIED_HREF_WORDS, DENIED_TITLES,
     JOB_HREF_WORDS, RANKED_LOCATIONS,
 )
 
-HLL_LG_K = 14
 
 
 def anchor_flags(web_pages: DataFrame) -> DataFrame:
@@ -127,7 +126,7 @@ def approx_distinct_job_links_by_host(web_pages: DataFrame) -> DataFrame:
     a = _resolved_anchors(pages, lambda l: contains_any(F.lower(l["href"]), JOB_HREF_WORDS + ("req",)))
     return a.groupBy(url_host("abs_url").alias("host")).agg(
         F.count(F.lit(1)).alias("n_links"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("abs_url", HLL_LG_K)).cast("double").alias("n_distinct"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("abs_url", APPROX_LG_K)).cast("double").alias("n_distinct"),
     )
 
 # DuckDB SQL stating the results of the fetch-log jobs over the same tables.

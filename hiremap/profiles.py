@@ -61,6 +61,10 @@ NETWORK_VIEW_MARKER = "/jobs/view/"
 # Where company pages of the professional network live.
 DEFAULT_NETWORK_BASE = "https://www.linkedin.example"
 
+# Sketch size of approximate distinct counts: 2^14 buckets (about 0.8%
+# standard error); small sets are held exactly before the sketch fills.
+APPROX_LG_K = 14
+
 # Job-board search used by the long report when a company shows no postings.
 INDEED_SEARCH_PREFIX = "https://www.indeed.com/jobs?q="
 
