@@ -152,6 +152,11 @@ def title_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.title_frequency(ranked_run(spark, data_dir))
 
 
+def posting_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts the report's postings live on, with companies, postings and whether they are ATS boards."""
+    return views.posting_hosts(ranked_run(spark, data_dir))
+
+
 def approx_distinct_titles_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct titles per location label, from a mergeable sketch."""
     return views.approx_distinct_titles_by_location(ranked_run(spark, data_dir))

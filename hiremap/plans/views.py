@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremap.functions.text import first_contained, href_ok, normalize_title, title_ok
-from hiremap.functions.urls import resolve_urls, strip_trailing_slashes, url_key
+from hiremap.functions.text import contains_any, first_contained, href_ok, normalize_title, title_ok
+from hiremap.functions.urls import resolve_urls, strip_trailing_slashes, url_host, url_key
 from hiremap.operators.discovery import with_page
 from hiremap.operators.postings import network_postings
 from hiremap.plans.ranked import NOT_MENTIONED, RankedRun, slot_columns
@@ -221,3 +221,16 @@ def missing_page_requests(run: RankedRun, web_pages: DataFrame) -> DataFrame:
         F.min(F.struct("hop_no", "hop")).alias("first"), F.count_distinct("row_id").alias("n_companies")
     )
     return g.select("url_key", F.col("first")["hop"].alias("hop"), "n_companies")
+
+
+def posting_hosts(run: RankedRun) -> DataFrame:
+    """Where postings live: per host of the posting URL, companies, postings and the share on ATS boards.
+
+    Tells which boards and sites carry most of the hiring the report finds,
+    which is where refetching effort pays off.
+    """
+    p = run.postings_long().withColumn("host", url_host("url")).filter(F.col("host").isNotNull())
+    return p.groupBy("host", "source").agg(
+        F.count_distinct("row_id").alias("n_companies"),
+        F.count(F.lit(1)).alias("n_postings"),
+    ).withColumn("is_ats", contains_any(F.col("host"), ATS_MARKERS))

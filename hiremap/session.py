@@ -32,8 +32,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test run, a fresh folder is
-    created and registered; on a cluster the setting is always present.
+    When the session names none and runs in local mode (tests), a fresh
+    folder is created and registered; on a cluster a missing setting is an
+    error, since a machine-local folder would not survive executor loss.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if named:
         sc.setCheckpointDir(named)
         return named
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="hiremap-checkpoint-")
     sc.setCheckpointDir(local)
     return local

@@ -90,3 +90,12 @@ def test_fetch_resume_is_idempotent(spark, sf001, tmp_path):
     assert left == {r.url_key for r in first.collect()} - {r.url for r in fetched.collect()}
     assert second.count() == second.select("url_key").distinct().count()
     assert os.path.isdir(sf001)
+
+
+def test_posting_hosts_add_up(spark, sf001):
+    from hiremap.plans import views as v
+    run = jobs.ranked_run(spark, sf001)
+    hosts = v.posting_hosts(run)
+    total = hosts.agg(F.sum("n_postings")).first()[0]
+    assert total == run.postings_long().filter(F.col("url").contains("://")).count()
+    assert hosts.filter("is_ats").count() >= 1
