@@ -1,6 +1,6 @@
 """The ranked report against a brute-force, one-company-at-a-time version.
 
-The reference version below walks the roster in a plain Python loop, reading
+The brute-force version below walks the roster in a plain Python loop, reading
 stored pages from a dict, which is how the report is defined; the Spark job
 must give the same cells for every company of a real table set.
 """
