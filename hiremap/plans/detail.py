@@ -19,6 +19,7 @@ from hiremap.functions.urls import normalize_website
 from hiremap.operators.discovery import discover_careers, discover_listing
 from hiremap.operators.postings import detail_candidates, detail_postings
 from hiremap.operators.ranking import apply_pins, name_key
+from hiremap.plans.ranked import run_instant
 from hiremap.session import materialize
 from hiremap.profiles import (
     STAGED_DISCOVERY, WIDE_DISCOVERY, DetailRules, Discovery,
@@ -223,7 +224,7 @@ def detail_report(run: DetailRun, slots: int = 3, with_date: bool = False, extra
         out.append("rank")
     df = c.select(*out)
     if run_ts is not None:
-        df = df.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
+        df = df.withColumn("run_ts", run_instant(run_ts))
     return df.orderBy("rank", "row_id") if rank else df
 
 

@@ -38,9 +38,18 @@ METHOD_STEPS = (
 )
 
 
+def run_instant(run_ts: str) -> F.Column:
+    """The run time as an instant: the text is UTC whatever the session's time zone."""
+    text = run_ts.strip()
+    if not (text.endswith("Z") or "+" in text[10:] or text.count("-") > 2):
+        text += "Z"
+    return F.lit(text).cast("timestamp")
+
+
 def month_stamp(run_ts: str) -> F.Column:
-    """Month and year of the run, such as ``December 2025``."""
-    return F.date_format(F.lit(run_ts).cast("timestamp"), "MMMM yyyy")
+    """Month and year of the run in UTC, such as ``December 2025``."""
+    # shift to UTC wall time, since date_format renders in the session's zone
+    return F.date_format(F.to_utc_timestamp(run_instant(run_ts), F.current_timezone()), "MMMM yyyy")
 
 
 def slot_columns(i: int, with_date: bool = True):

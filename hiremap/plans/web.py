@@ -9,6 +9,7 @@ from hiremap.functions.html import parse_pages
 from hiremap.functions.text import contains_any, find_location, posted_date, split_title_location
 from hiremap.functions.urls import is_http, resolve_url, url_host, url_host_sql, url_key, url_key_sql
 from hiremap.operators.pages import explode_links, extract_links, extract_page_text, page_index, page_snapshot_latest
+from hiremap.plans.ranked import run_instant
 from hiremap.profiles import (
     APPROX_LG_K, ATS_MARKERS, BASE_LOCATIONS, CAREERS_WORDS, CTA_PHRASES, DENIED_HREF_WORDS, DENIED_TITLES,
     JOB_HREF_WORDS, RANKED_LOCATIONS,
@@ -92,7 +93,7 @@ def page_status_changes(web_pages: DataFrame) -> DataFrame:
 def stale_pages(web_pages: DataFrame, run_ts: str, max_age_days: int = 30) -> DataFrame:
     """Current pages last fetched more than ``max_age_days`` before the run."""
     snap = page_snapshot_latest(web_pages.drop("html"))
-    ts = F.lit(run_ts).cast("timestamp")
+    ts = run_instant(run_ts)
     old = snap.filter(F.col("fetched_at") < ts - F.make_interval(days=F.lit(max_age_days)))
     age = F.floor((F.unix_micros(ts) - F.unix_micros(F.col("fetched_at"))) / F.lit(86_400_000_000))
     return old.select("url_key", "fetched_at", age.cast("int").alias("age_days"), "live")

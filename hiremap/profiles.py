@@ -149,4 +149,5 @@ class Pin:
     only_with_jobs: bool = False
 
 
+# Time of the report run, in UTC.
 RUN_TS_DEFAULT = "2025-12-15 00:00:00"
