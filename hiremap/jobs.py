@@ -24,9 +24,35 @@ from hiremap.session import materialize
 from hiremap.sources import tables
 
 
+_INDEXES: dict = {}
+
+
+def _table_version(spark: SparkSession, path: str):
+    """(length, latest modification) of a table path, through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    if not status.isDirectory():
+        return status.getLen(), status.getModificationTime()
+    parts = [(f.getLen(), f.getModificationTime()) for f in fs.listStatus(p)]
+    return sum(n for n, _ in parts), max((t for _, t in parts), default=status.getModificationTime())
+
+
 def load_index(spark: SparkSession, data_dir: str, detail: bool = False, blocks: bool = False) -> DataFrame:
-    """Parsed current pages, computed once and checkpointed for the job's hops."""
-    return materialize(page_ops.page_index(tables.web_pages(spark, data_dir), detail=detail, blocks=blocks))
+    """Parsed current pages, computed once and checkpointed for the job's hops.
+
+    Within one Spark application the checkpointed index is reused by later
+    jobs over the same page table, as long as the table's files are
+    unchanged (same total length and latest modification time).
+    """
+    path = tables.table_path(data_dir, "web_pages")
+    key = (spark.sparkContext.applicationId, path, _table_version(spark, path), detail, blocks)
+    if key not in _INDEXES:
+        _INDEXES[key] = materialize(
+            page_ops.page_index(tables.web_pages(spark, data_dir), detail=detail, blocks=blocks)
+        )
+    return _INDEXES[key]
 
 
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
