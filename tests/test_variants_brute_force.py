@@ -82,12 +82,17 @@ def first(regex, text):
     return m.group(0) if m else None
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scale(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def store(data_root):
-    return Store(os.path.join(data_root, "sf0.01"))
+def store(data_root, scale):
+    return Store(os.path.join(data_root, scale))
 
 
-def test_detail_jobs(spark, data_root, store):
+def test_detail_jobs(spark, data_root, scale, store):
     both = loc_re(BASE_LOCATIONS + ("Sydney", "Melbourne"))
     base = loc_re(BASE_LOCATIONS)
     after, before = set(), set()
@@ -116,12 +121,12 @@ def test_detail_jobs(spark, data_root, store):
                 p = store.page(k)
                 title = p["h1"] if p["h1"] is not None else "Not specified"
                 before.add((c["row_id"], slot, title, u, first(base, p["text"])))
-    d = os.path.join(data_root, "sf0.01")
+    d = os.path.join(data_root, scale)
     assert set(tuple(r) for r in jobs.detail_jobs(spark, d).collect()) == after
     assert set(tuple(r) for r in jobs.detail_jobs_cap_first(spark, d).collect()) == before
 
 
-def test_long_report(spark, data_root, store):
+def test_long_report(spark, data_root, scale, store):
     expected = set()
     for c in store.startups:
         w = c["website_url"]
@@ -156,11 +161,11 @@ def test_long_report(spark, data_root, store):
         else:
             link = INDEED_SEARCH_PREFIX + (c["startup"] if c["startup"] is not None else "")
             expected.add((c["row_id"], 1, c["startup"], "Jobs on Indeed", "Check link", link, "Indeed"))
-    got = [tuple(r) for r in jobs.long_report(spark, os.path.join(data_root, "sf0.01")).collect()]
+    got = [tuple(r) for r in jobs.long_report(spark, os.path.join(data_root, scale)).collect()]
     assert len(got) == len(expected) and set(got) == expected
 
 
-def test_presence_statuses(spark, data_root, store):
+def test_presence_statuses(spark, data_root, scale, store):
     expected = {}
     for c in store.startups:
         site = prefix_first(c["website_url"])
@@ -191,5 +196,5 @@ def test_presence_statuses(spark, data_root, store):
                 if store.live(url_key(f"https://www.linkedin.example/company/{slug}/jobs/")):
                     status = "Jobs on LinkedIn"
         expected[c["row_id"]] = status
-    got = {r.row_id: r.presence_status for r in jobs.classify_status(spark, os.path.join(data_root, "sf0.01")).collect()}
+    got = {r.row_id: r.presence_status for r in jobs.classify_status(spark, os.path.join(data_root, scale)).collect()}
     assert got == expected
