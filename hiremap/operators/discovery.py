@@ -46,6 +46,19 @@ def with_page(df: DataFrame, url_col, index: DataFrame, prefix: str, links_filte
     return joined.select(*rest, F.coalesce(F.col(f"_{live}"), F.lit(False)).alias(live))
 
 
+def join_on_site(roster: DataFrame, sites: DataFrame, site_col: str = "site", row_col: str = "row_id") -> DataFrame:
+    """Left-join per-site results onto roster rows.
+
+    Rows without a site join on a unique key that matches nothing, so a
+    roster where many rows lack a website does not send them all to one
+    partition.
+    """
+    jk = "_site_jk"
+    left = roster.withColumn(jk, F.coalesce(F.col(site_col), F.concat(F.lit("\u0001"), F.col(row_col).cast("string"))))
+    right = sites.withColumnRenamed(site_col, jk)
+    return left.join(right, jk, "left").drop(jk)
+
+
 def per_request(df: DataFrame, url_col: str, compute, defaults: dict | None = None) -> DataFrame:
     """Run a hop once per distinct request URL and join its columns back.
 

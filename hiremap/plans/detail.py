@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremap.functions.urls import normalize_website
-from hiremap.operators.discovery import discover_careers, discover_listing
+from hiremap.operators.discovery import discover_careers, discover_listing, join_on_site
 from hiremap.operators.postings import detail_candidates, detail_postings
 from hiremap.operators.ranking import apply_pins, name_key
 from hiremap.plans.ranked import run_instant
@@ -138,7 +138,7 @@ class DetailRun:
     @cached_property
     def companies(self) -> DataFrame:
         s = self.sites.join(self.listing_postings, "listing_url", "left")
-        c = self.roster.join(s, "site", "left").withColumn(
+        c = join_on_site(self.roster, s).withColumn(
             "detail", F.coalesce("detail", F.array().cast(_DETAIL_POSTINGS))
         ).withColumn("n_jobs", F.size("detail"))
         outcome = (

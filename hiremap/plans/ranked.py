@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremap.functions.urls import normalize_website
-from hiremap.operators.discovery import discover_careers, discover_listing
+from hiremap.operators.discovery import discover_careers, discover_listing, join_on_site
 from hiremap.operators.postings import listing_postings, network_postings
 from hiremap.operators.ranking import apply_pins, completeness_rank, name_key
 from hiremap.session import materialize
@@ -125,7 +125,7 @@ class RankedRun:
             "jobs": jobs,
             "jobs_source": F.when(own, F.lit("listing")).when(F.size(jobs) > 0, F.lit("network")),
         })
-        c = self.roster.join(s, "site", "left")
+        c = join_on_site(self.roster, s)
         jobs = F.coalesce(F.col("jobs"), F.array().cast(_POSTINGS))
         n_jobs = F.coalesce(F.size(jobs), F.lit(0)).cast("int")
         n_loc = F.size(F.filter(jobs, lambda x: x["location"].isNotNull())).cast("int")
