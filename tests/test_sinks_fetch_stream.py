@@ -93,3 +93,24 @@ def test_page_stream_restart_does_not_double_count(spark, sf0001):
     from hiremap.operators.pages import page_snapshot_latest
     expected = sorted(tuple(r) for r in page_snapshot_latest(pages).collect())
     assert sorted(tuple(r) for r in again.collect()) == expected
+
+
+def test_fetch_wave_pauses_between_requests_to_one_host(spark):
+    def transport(url):
+        # made-up instant responses; only the fetch times matter here
+        return 200, "<p>ok</p>", 1
+
+    urls = [(f"https://same.example/p{i}",) for i in range(3)] + [("https://other.example/",)]
+    requests = spark.createDataFrame(urls, "url string")
+    stored = spark.createDataFrame([], "url string")
+    rows = fetch_wave(requests, stored, transport, per_host_delay_s=0.3, partitions=1).collect()
+    assert len(rows) == 4
+    same = sorted(r.fetched_at for r in rows if "same.example" in r.url)
+    gaps = [(b - a).total_seconds() for a, b in zip(same, same[1:])]
+    assert len(gaps) == 2 and min(gaps) >= 0.29
+
+
+def test_cli_lists_jobs():
+    from hiremap.__main__ import job_names
+    names = job_names()
+    assert "ranked_report" in names and "fetch_resume" in names and "load_index" not in names
