@@ -49,6 +49,25 @@ def detail_fields(parsed: DataFrame) -> DataFrame:
     }).drop("text")
 
 
+def parse_fetches(web_pages: DataFrame, detail: bool = False, blocks: bool = False) -> DataFrame:
+    """Every fetch with a key, parsed where it is read: the first half of the page index.
+
+    Kept separate so a stream can parse each batch of new fetches once and
+    append the result, instead of parsing everything again.
+    """
+    keyed = web_pages.select(
+        url_key("url").alias("url_key"), "page_id", "url", "status", "fetched_at", "html",
+    ).filter(F.col("url_key").isNotNull())
+    outputs = ("links",) + (("h1", "text") if detail else ()) + (("blocks",) if blocks else ())
+    parsed = parse_pages(keyed, outputs)
+    return detail_fields(parsed) if detail else parsed
+
+
+def current_parsed(parsed: DataFrame) -> DataFrame:
+    """The latest parsed fetch per url_key, with its live flag: the second half."""
+    return latest_per_key(parsed).withColumn("live", live_flag("status"))
+
+
 def page_index(web_pages: DataFrame, detail: bool = False, blocks: bool = False) -> DataFrame:
     """Current pages with their parsed content, keyed by url_key.
 
@@ -62,15 +81,7 @@ def page_index(web_pages: DataFrame, detail: bool = False, blocks: bool = False)
     text right after parsing so the text itself is not carried along.
     With ``blocks`` it holds the first list-item and division texts.
     """
-    keyed = web_pages.select(
-        url_key("url").alias("url_key"), "page_id", "url", "status", "fetched_at", "html",
-    ).filter(F.col("url_key").isNotNull())
-    outputs = ("links",) + (("h1", "text") if detail else ()) + (("blocks",) if blocks else ())
-    parsed = parse_pages(keyed, outputs)
-    if detail:
-        parsed = detail_fields(parsed)
-    latest = latest_per_key(parsed)
-    return latest.withColumn("live", live_flag("status"))
+    return current_parsed(parse_fetches(web_pages, detail=detail, blocks=blocks))
 
 
 def explode_links(df: DataFrame, links_col: str = "links") -> DataFrame:

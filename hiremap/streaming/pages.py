@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremap.functions.urls import url_key
-from hiremap.operators.pages import latest_per_key, live_flag
+from hiremap.operators.pages import current_parsed, latest_per_key, live_flag, parse_fetches
+from hiremap.session import materialize
 
 CHANGES = "changes"
+PARSED = "parsed"
 REPORT = "report"
 
 
@@ -66,19 +68,24 @@ def run_page_stream(fetches: DataFrame, table_dir: str, checkpoint: str, on_batc
     return query
 
 
-def report_refresher(table_dir: str, build_report):
-    """An ``on_batch`` hook that rebuilds a report from the change log.
+def report_refresher(table_dir: str, build_report, detail: bool = False, blocks: bool = False):
+    """An ``on_batch`` hook that keeps a report built on the page index current.
 
-    ``build_report(fetches)`` gets every fetch row written so far (one per
-    url_key and batch) and returns the report.  Each batch writes its own
-    ``version=N`` folder, overwriting only that folder, so a replayed batch
-    is idempotent and readers take the newest complete version.
+    Each batch parses only its own new fetches and appends them to a parsed
+    change log (``parsed/batch_id=N``, overwritten on replay); the index is
+    the latest parsed row per url_key over that log, so nothing is parsed
+    twice.  ``build_report(index)`` returns the report, written as
+    ``version=N``; readers take the newest complete version.
     """
     report_dir = os.path.join(table_dir, REPORT)
 
     def refresh(spark: SparkSession, batch_id: int):
-        fetches = spark.read.parquet(os.path.join(table_dir, CHANGES)).drop("batch_id")
-        build_report(fetches).write.mode("overwrite").parquet(os.path.join(report_dir, f"version={batch_id}"))
+        batch = spark.read.parquet(os.path.join(table_dir, CHANGES, f"batch_id={batch_id}"))
+        parse_fetches(batch, detail=detail, blocks=blocks).write.mode("overwrite").parquet(
+            os.path.join(table_dir, PARSED, f"batch_id={batch_id}"))
+        parsed = spark.read.parquet(os.path.join(table_dir, PARSED)).drop("batch_id")
+        index = materialize(current_parsed(parsed))
+        build_report(index).write.mode("overwrite").parquet(os.path.join(report_dir, f"version={batch_id}"))
 
     return refresh
 
