@@ -14,6 +14,8 @@ import inspect
 import os
 import sys
 
+from pyspark.sql import DataFrame
+
 from hiremap import jobs
 from hiremap.session import build_session
 
@@ -21,8 +23,9 @@ from hiremap.session import build_session
 def job_names():
     out = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == jobs.__name__ and params == ["spark", "data_dir"]:
+        sig = inspect.signature(fn)
+        returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+        if fn.__module__ == jobs.__name__ and list(sig.parameters) == ["spark", "data_dir"] and returns_frame:
             out.append(name)
     return sorted(out)
 

@@ -113,4 +113,5 @@ def test_fetch_wave_pauses_between_requests_to_one_host(spark):
 def test_cli_lists_jobs():
     from hiremap.__main__ import job_names
     names = job_names()
-    assert "ranked_report" in names and "fetch_resume" in names and "load_index" not in names
+    assert "ranked_report" in names and "fetch_resume" in names
+    assert "load_index" not in names and "long_run" not in names
