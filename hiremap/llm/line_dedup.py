@@ -96,7 +96,6 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return found if found is not None else _later_copies(state.withColumn("end_rank", F.col("rank")).where("n > 0"))
 
 
-@F.pandas_udf("struct<text string, removed int>")
 def _without(texts: pd.Series, passages: pd.Series) -> pd.DataFrame:
     out = []
     for text, spans in zip(texts, passages):
@@ -132,6 +131,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     cuts = cuts.withColumnsRenamed({"doc_id": doc_id, "text_id": text_id})
     text = F.col(text_col).cast("string")
     joined = docs.join(cuts, docs[id_col].eqNullSafe(cuts[doc_id]) & (F.xxhash64(text) == cuts[text_id]), "left")
-    joined = joined.withColumn(edit, _without(F.when(F.col(spans).isNotNull(), text), F.col(spans)))
+    without = F.pandas_udf(_without, "struct<text string, removed int>")
+    joined = joined.withColumn(edit, without(F.when(F.col(spans).isNotNull(), text), F.col(spans)))
     columns = [F.coalesce(F.col(edit)["text"], text).alias(c) if c == text_col else F.col(c) for c in docs.columns]
     return joined.select(*columns, *([F.col(edit)["removed"].cast("long").alias(count_col)] if count_col else []))
