@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -15,34 +15,44 @@ from pyspark.sql import functions as F
 from hiremap.llm.frames import settle
 
 WORD_MEMORY = 800_000
-PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,])")
+CONTEXT_CASE = frozenset("\u03a3\u0130")  # letters whose lower case is not one letter everywhere
+# byte-level vocabularies write bytes without a visible Latin-1 character as the characters from U+0100 on
+HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_SIGNS = {byte: 256 + k for k, byte in enumerate(HIDDEN_BYTES)}
 
 
 class WordIds(dict):
     """Words and their token ids as little-endian 32-bit bytes, encoded when first asked for.
 
-    The tokenizer never joins characters across white space, so a text's ids
-    are those of its words.  The memory is emptied when it is full.
+    The tokenizer never joins characters across white space nor letters with
+    punctuation, and it ignores case, so a text's ids are those of its words
+    and most words are known without their capitals and commas.  The memory is
+    emptied when it is full.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.encode = Tokenizer.from_file(tokenizer_file).encode
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORD_MEMORY:
             self.clear()
-        if plain := PLAIN_WORD.fullmatch(word):
-            ids = self[plain[1].lower()] + self[plain[2]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        if word[-1] in ".," and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isalpha() and not CONTEXT_CASE.intersection(word) and is_normalized("NFC", word):
+            ids = self[word.lower()] if word.lower() != word else self.plain_ids(word)
         else:
-            ids = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
+    def plain_ids(self, word: str) -> bytes:
+        """Ids of a word of lower-case letters, which the vocabulary takes as it is."""
+        tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS))
+        return np.array([t.id for t in tokens], "<u4").tobytes()
+
 
 _WORD_IDS: dict[str, WordIds] = {}
 
