@@ -11,7 +11,8 @@ from hiremap.llm import exact_dedup, fingerprints, language, line_dedup, mixing,
 from hiremap.llm.frames import id_bucket, read_documents
 
 LABEL_FOLDS, LANGUAGE_FOLDS = 5, 3
-SAMPLE_PER_LABEL = 4000  # labelled texts that a classifier learns from, per label
+SAMPLE_PER_LABEL = 4000  # labelled texts that the toxicity model learns from, per label
+SAMPLE_PER_GRADE = 2000
 SAMPLE_PER_LANGUAGE = 400
 
 
@@ -31,7 +32,7 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = id_bucket("rated_id", LABEL_FOLDS) != 0
     grade = F.col("quality") + F.col("quality") * (1 - F.col("toxic"))
     rated = labels.where("quality in (0, 1) and toxic in (0, 1)").select("doc_id", grade.alias("grade"))
-    sample = toxicity.labelled_sample(docs, rated, "grade", usable, SAMPLE_PER_LABEL, values=(0, 1, 2))
+    sample = toxicity.labelled_sample(docs, rated, "grade", usable, SAMPLE_PER_GRADE, values=(0, 1, 2))
     model = quality.fit(sample["text"].tolist(), sample["label"].to_numpy(), n_grades=3)
     return quality.grade_texts(docs, model).withColumn("held_out", id_bucket("doc_id", LABEL_FOLDS) == 0)
 

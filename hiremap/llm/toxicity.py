@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hiremap.llm.frames import free_name
 
 EDGES = "\"'.,;:!?()[]{}<>*_-#%&$|/\\~`«»“”‘’„…"
-TERM_MEMORY = 1_000_000
+TERM_MEMORY = 300_000
 
 
 STEM, STEPS = 5, 3
