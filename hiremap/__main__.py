@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result.
 
     python -m hiremap JOB TABLES_DIR OUT_DIR [--format parquet|csv] [--master local[*]]
+                      [--run-ts "2025-12-15 00:00:00"] [--network-base URL]
 
 JOB is any function of :mod:`hiremap.jobs` taking (spark, tables_dir), such
 as ``ranked_report`` or ``fetch_resume``.  The result is written to
@@ -25,7 +26,7 @@ def job_names():
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         sig = inspect.signature(fn)
         returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
-        if fn.__module__ == jobs.__name__ and list(sig.parameters) == ["spark", "data_dir"] and returns_frame:
+        if fn.__module__ == jobs.__name__ and list(sig.parameters)[:2] == ["spark", "data_dir"] and set(sig.parameters) <= {"spark", "data_dir", "options"} and returns_frame:
             out.append(name)
     return sorted(out)
 
@@ -37,12 +38,17 @@ def main(argv=None) -> int:
     parser.add_argument("out_dir")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="Spark master; default: the environment's")
+    parser.add_argument("--run-ts", help="time of the run (UTC), for jobs built on the ranked report")
+    parser.add_argument("--network-base", help="address of the professional network, for the same jobs")
     args = parser.parse_args(argv)
-    spark = build_session(args.master or os.environ.get("SPARK_MASTER", "local[*]"))
-    df = getattr(jobs, args.job)(spark, args.tables_dir)
-    sheets = {args.job: df}
+    job = getattr(jobs, args.job)
+    options = {k: v for k, v in (("run_ts", args.run_ts), ("network_base", args.network_base)) if v}
+    if options and "options" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes neither --run-ts nor --network-base")
+    spark = build_session(args.master or os.environ.get("SPARK_MASTER"), shuffle_partitions=None)
+    sheets = {args.job: job(spark, args.tables_dir, **options)}
     if args.job == "ranked_report":
-        sheets["methodology_sheet"] = jobs.methodology_sheet(spark, args.tables_dir)
+        sheets["methodology_sheet"] = jobs.methodology_sheet(spark, args.tables_dir, **options)
     from hiremap.sources.sinks import write_sheets
     for name, path in write_sheets(sheets, args.out_dir, args.format).items():
         print(f"{name}: {path}")

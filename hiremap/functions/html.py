@@ -14,6 +14,7 @@ of the same list or at its parent's end; void elements never open.
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -69,7 +70,10 @@ class PageReader(HTMLParser):
         self.want_h1 = want_h1
         self.want_blocks = want_blocks
         self.stack = []            # open element names
+        self.open = Counter()      # how many of each are open
         self.owners = []           # parallel: collector of that element or None
+        self.active = []           # the owners that are not None
+        self.pending = []          # pieces of the text node being read
         self.skip = 0              # depth inside skipped elements
         self.links = []
         self.texts = []
@@ -81,16 +85,29 @@ class PageReader(HTMLParser):
     # -- tree maintenance -------------------------------------------------
     def _pop_to(self, index):
         while len(self.stack) > index:
-            self.stack.pop()
+            self.open[self.stack.pop()] -= 1
             owner = self.owners.pop()
-            if owner is not None and owner[0] == "h1":
-                self.h1 = "".join(owner[1].pieces)
+            if owner is not None:
+                self.active.pop()
+                if owner[0] == "h1":
+                    self.h1 = "".join(owner[1].pieces)
+
+    def _close_last(self, tag):
+        if self.open[tag]:
+            i = len(self.stack) - 1
+            while self.stack[i] != tag:
+                i -= 1
+            self._pop_to(i)
 
     def _open(self, tag, owner):
         self.stack.append(tag)
+        self.open[tag] += 1
         self.owners.append(owner)
+        if owner is not None:
+            self.active.append(owner)
 
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         if self.skip:
             if tag == "template":
                 self.skip += 1
@@ -104,9 +121,9 @@ class PageReader(HTMLParser):
             return
         if tag in VOID:
             return
-        if tag == "a" and "a" in self.stack:
-            self._pop_to(len(self.stack) - 1 - self.stack[::-1].index("a"))
-        elif tag == "li":
+        if tag == "a":
+            self._close_last("a")
+        elif tag == "li" and self.open["li"]:
             for i in range(len(self.stack) - 1, -1, -1):
                 name = self.stack[i]
                 if name in LIST_SCOPE:
@@ -142,6 +159,7 @@ class PageReader(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        self._end_text()
         if self.skip:
             if self.skip == -1:
                 if tag in ("script", "style"):
@@ -149,23 +167,38 @@ class PageReader(HTMLParser):
             elif tag == "template":
                 self.skip -= 1
             return
-        if tag in self.stack:
-            self._pop_to(len(self.stack) - 1 - self.stack[::-1].index(tag))
+        self._close_last(tag)
+
+    def parse_marked_section(self, i, report=1):
+        """``<![anything`` is a comment up to the next ``>``."""
+        self._end_text()
+        return self.rawdata.find(">", i) + 1 or -1
+
+    def handle_comment(self, data):
+        self._end_text()
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
 
     def handle_data(self, data):
-        if self.skip:
-            return
-        piece = data.strip()
+        # the parser hands a text over in pieces, for one at every bare "<"
+        if not self.skip:
+            self.pending.append(data)
+
+    def _end_text(self):
+        piece = "".join(self.pending).strip()
+        self.pending.clear()
         if not piece:
             return
         if self.want_text:
             self.texts.append(piece)
-        for owner in self.owners:
-            if owner is not None:
-                owner[1].pieces.append(piece)
+        for owner in self.active:
+            owner[1].pieces.append(piece)
 
     def finish(self):
+        if self.rawdata.startswith(("<!--", "<![")):  # never closed: hidden to the end
+            self.rawdata = ""
         self.close()
+        self._end_text()
         self._pop_to(0)
 
 
@@ -189,22 +222,12 @@ def read_page(html, want_links=True, want_text=False, want_h1=False, want_blocks
     return out
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has cores.
-
-    Parsing is CPU-bound Python, so a small input held in one Parquet row
-    group would otherwise parse in a single task.  A large input already
-    scans as many splits and is left alone, so page bodies are not shuffled.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def parse_pages(df: DataFrame, outputs=("links",), html_col: str = "html") -> DataFrame:
+def parse_pages(df: DataFrame, outputs=("links",), html_col: str = "html", partitions: int | None = None) -> DataFrame:
     """Replace the html column of ``df`` by the requested parse outputs.
 
+    Pages are parsed where they are read.  A table of a few large files can be
+    dealt over ``partitions`` tasks first, which shuffles the page bodies.
+
     Runs as ``mapInArrow``: each task parses its own Arrow batches, other
     columns pass through unchanged, and rows with null html get null outputs.
     """
@@ -229,4 +252,4 @@ def parse_pages(df: DataFrame, outputs=("links",), html_col: str = "html") -> Da
                 arrays.append(pa.array([None if r is None else r[o] for r in results], type=ARROW_TYPES[o]))
             yield pa.RecordBatch.from_arrays(arrays, names=keep_names + list(outputs))
 
-    return spread(df).mapInArrow(run, schema)
+    return (df.repartition(partitions) if partitions else df).mapInArrow(run, schema)

@@ -24,35 +24,9 @@ from hiremap.session import materialize
 from hiremap.sources import tables
 
 
-_INDEXES: dict = {}
-
-
-def _table_version(spark: SparkSession, path: str):
-    """(length, latest modification) of a table path, through the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(p)
-    if not status.isDirectory():
-        return status.getLen(), status.getModificationTime()
-    parts = [(f.getLen(), f.getModificationTime()) for f in fs.listStatus(p)]
-    return sum(n for n, _ in parts), max((t for _, t in parts), default=status.getModificationTime())
-
-
 def load_index(spark: SparkSession, data_dir: str, detail: bool = False, blocks: bool = False) -> DataFrame:
-    """Parsed current pages, computed once and checkpointed for the job's hops.
-
-    Within one Spark application the checkpointed index is reused by later
-    jobs over the same page table, as long as the table's files are
-    unchanged (same total length and latest modification time).
-    """
-    path = tables.table_path(data_dir, "web_pages")
-    key = (spark.sparkContext.applicationId, path, _table_version(spark, path), detail, blocks)
-    if key not in _INDEXES:
-        _INDEXES[key] = materialize(
-            page_ops.page_index(tables.web_pages(spark, data_dir), detail=detail, blocks=blocks)
-        )
-    return _INDEXES[key]
+    """Current pages as stored now, parsed once and checkpointed for the hops of one job."""
+    return materialize(page_ops.page_index(tables.web_pages(spark, data_dir), detail=detail, blocks=blocks))
 
 
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +35,11 @@ def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_run(spark: SparkSession, data_dir: str, **options) -> RankedRun:
-    """A ranked-report run over the folder's roster, pages and pins."""
+    """A ranked-report run over the folder's roster, pages and pins.
+
+    The jobs built on it take the same ``options``: ``run_ts``, the time of the
+    run, and ``network_base``, the address of the professional network.
+    """
     return RankedRun(
         tables.startups(spark, data_dir), load_index(spark, data_dir), tables.pins(spark, data_dir), **options
     )
@@ -69,19 +47,19 @@ def ranked_run(spark: SparkSession, data_dir: str, **options) -> RankedRun:
 
 # -- the ranked report and its sheets ------------------------------------------
 
-def ranked_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every roster company ranked by how complete its discovered postings are."""
-    return ranked_run(spark, data_dir).report()
+    return ranked_run(spark, data_dir, **options).report()
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Companies processed, with and without postings, and total postings."""
-    return ranked_run(spark, data_dir).summary()
+    return ranked_run(spark, data_dir, **options).summary()
 
 
-def methodology_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def methodology_sheet(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Method steps and summary counts, the sheet written beside the report."""
-    return ranked_run(spark, data_dir).methodology()
+    return ranked_run(spark, data_dir, **options).methodology()
 
 
 # -- hops of the ranked report -------------------------------------------------
@@ -96,96 +74,96 @@ def probe_careers_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.probe_careers_paths(tables.startups(spark, data_dir), load_snapshot(spark, data_dir))
 
 
-def discover_careers_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_careers_page(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Careers page per company: home-page link, else a live conventional path."""
-    return views.discovered_careers(ranked_run(spark, data_dir))
+    return views.discovered_careers(ranked_run(spark, data_dir, **options))
 
 
-def discover_listing_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_listing_page(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Listing page one hop from the careers page: ATS board or the page itself."""
-    return views.discovered_listing(ranked_run(spark, data_dir))
+    return views.discovered_listing(ranked_run(spark, data_dir, **options))
 
 
-def listing_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_jobs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Up to three postings per company from its listing page's anchors."""
-    return views.own_postings(ranked_run(spark, data_dir))
+    return views.own_postings(ranked_run(spark, data_dir, **options))
 
 
-def network_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_jobs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Postings on each company's professional-network jobs page."""
-    return views.all_network_postings(ranked_run(spark, data_dir))
+    return views.all_network_postings(ranked_run(spark, data_dir, **options))
 
 
-def network_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_fallback(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Own postings, or network postings for companies with none of their own."""
-    return views.network_fallback(ranked_run(spark, data_dir))
+    return views.network_fallback(ranked_run(spark, data_dir, **options))
 
 
-def dedupe_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_links(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """First qualifying posting link per company and exact URL, with copies."""
-    return views.qualifying_links(ranked_run(spark, data_dir))
+    return views.qualifying_links(ranked_run(spark, data_dir, **options))
 
 
-def company_job_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_job_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Postings per company, how many carry a location, and whether a careers page was found."""
-    return views.job_stats(ranked_run(spark, data_dir))
+    return views.job_stats(ranked_run(spark, data_dir, **options))
 
 
-def completeness_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def completeness_rank(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Rank 2 to 8 per company from its posting count, located postings and careers page."""
-    return views.base_rank(ranked_run(spark, data_dir))
+    return views.base_rank(ranked_run(spark, data_dir, **options))
 
 
-def apply_pins(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_pins(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Ranks and status labels after fixed pins by normalised company name."""
-    return views.pinned_ranks(ranked_run(spark, data_dir))
+    return views.pinned_ranks(ranked_run(spark, data_dir, **options))
 
 
-def jobs_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def jobs_wide(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Numbered posting columns per company with at least one posting."""
-    return views.jobs_wide(ranked_run(spark, data_dir))
+    return views.jobs_wide(ranked_run(spark, data_dir, **options))
 
 
-def dead_careers_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_careers_links(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Careers links counted as found although they lead nowhere usable."""
-    return views.dead_careers_links(ranked_run(spark, data_dir))
+    return views.dead_careers_links(ranked_run(spark, data_dir, **options))
 
 
 # -- hiring analytics ----------------------------------------------------------
 
-def hiring_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def hiring_by_location(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Postings and hiring companies per location label."""
-    return views.hiring_by_location(ranked_run(spark, data_dir))
+    return views.hiring_by_location(ranked_run(spark, data_dir, **options))
 
 
-def hiring_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+def hiring_by_sector(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Companies, hiring companies, postings and careers pages per roster sector."""
-    return views.hiring_by_sector(ranked_run(spark, data_dir))
+    return views.hiring_by_sector(ranked_run(spark, data_dir, **options))
 
 
-def ats_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def ats_platform_share(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Companies whose careers page leads to each ATS platform, and their postings."""
-    return views.ats_platform_share(ranked_run(spark, data_dir))
+    return views.ats_platform_share(ranked_run(spark, data_dir, **options))
 
 
-def discovery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def discovery_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How many roster companies survive each discovery step."""
-    return views.discovery_funnel(ranked_run(spark, data_dir))
+    return views.discovery_funnel(ranked_run(spark, data_dir, **options))
 
 
-def title_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_frequency(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The hundred most common normalised titles of own-site postings."""
-    return views.title_frequency(ranked_run(spark, data_dir))
+    return views.title_frequency(ranked_run(spark, data_dir, **options))
 
 
-def posting_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_hosts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Hosts the report's postings live on, with companies, postings and whether they are ATS boards."""
-    return views.posting_hosts(ranked_run(spark, data_dir))
+    return views.posting_hosts(ranked_run(spark, data_dir, **options))
 
 
-def approx_distinct_titles_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_titles_by_location(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Approximate distinct titles per location label, from a mergeable sketch."""
-    return views.approx_distinct_titles_by_location(ranked_run(spark, data_dir))
+    return views.approx_distinct_titles_by_location(ranked_run(spark, data_dir, **options))
 
 
 # -- roster --------------------------------------------------------------------
@@ -316,24 +294,24 @@ def report_history_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.report_history_trend(tables.prior_reports(spark, data_dir))
 
 
-def new_postings_since_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_postings_since_prior(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Postings this run found that the latest earlier report did not list."""
-    return history.new_postings_since_prior(ranked_run(spark, data_dir), tables.prior_reports(spark, data_dir))
+    return history.new_postings_since_prior(ranked_run(spark, data_dir, **options), tables.prior_reports(spark, data_dir))
 
 
-def removed_postings_since_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+def removed_postings_since_prior(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Postings the latest earlier report listed that this run no longer finds."""
-    return history.removed_postings_since_prior(ranked_run(spark, data_dir), tables.prior_reports(spark, data_dir))
+    return history.removed_postings_since_prior(ranked_run(spark, data_dir, **options), tables.prior_reports(spark, data_dir))
 
 
-def company_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_status_changes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each company's job status against its latest earlier report."""
-    return history.company_status_changes(ranked_run(spark, data_dir), tables.prior_reports(spark, data_dir))
+    return history.company_status_changes(ranked_run(spark, data_dir, **options), tables.prior_reports(spark, data_dir))
 
 
-def ranked_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_report_refresh(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """This run's report merged onto the latest earlier report of each company."""
-    return history.ranked_report_refresh(ranked_run(spark, data_dir), tables.prior_reports(spark, data_dir))
+    return history.ranked_report_refresh(ranked_run(spark, data_dir, **options), tables.prior_reports(spark, data_dir))
 
 
 # -- detail-page reports -------------------------------------------------------
@@ -464,9 +442,9 @@ def indeed_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- crawl planning ------------------------------------------------------------
 
-def missing_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_page_requests(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Requests the ranked report makes that no stored page answers."""
-    return views.missing_page_requests(ranked_run(spark, data_dir), tables.web_pages(spark, data_dir).select("url"))
+    return views.missing_page_requests(ranked_run(spark, data_dir, **options), tables.web_pages(spark, data_dir).select("url"))
 
 
 def site_reachability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ def with_page(df: DataFrame, url_col, index: DataFrame, prefix: str, links_filte
     if links_filter is not None:
         page_cols.append(F.filter("links", links_filter).alias(f"{prefix}_links"))
     page_cols += [F.col(c).alias(f"{prefix}_{c}") for c in extra]
-    pages = index.select(*page_cols)
+    # only asked-for pages go on, so a small set of requests is sent to the index and not the index to them
+    asked = keyed.select(F.col(key).alias("url_key")).where("url_key is not null").distinct()
+    pages = index.join(asked, "url_key", "left_semi").select(*page_cols)
     joined = keyed.join(pages, jk, "left")
     rest = [c for c in joined.columns if c not in (jk, f"_{live}")]
     return joined.select(*rest, F.coalesce(F.col(f"_{live}"), F.lit(False)).alias(live))
@@ -59,6 +61,13 @@ def join_on_site(roster: DataFrame, sites: DataFrame, site_col: str = "site", ro
     return left.join(right, jk, "left").drop(jk)
 
 
+def left_join_spread(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Left join on one string column; rows without a key are spread by their content."""
+    jk = "_spread_jk"
+    keyed = left.withColumn(jk, F.coalesce(F.col(on), F.concat(F.lit("\u0001"), F.xxhash64(*left.columns).cast("string"))))
+    return keyed.join(right.withColumnRenamed(on, jk), jk, "left").drop(jk)
+
+
 def per_request(df: DataFrame, url_col: str, compute, defaults: dict | None = None) -> DataFrame:
     """Run a hop once per distinct request URL and join its columns back.
 
@@ -70,7 +79,7 @@ def per_request(df: DataFrame, url_col: str, compute, defaults: dict | None = No
     """
     keys = df.select(url_col).filter(F.col(url_col).isNotNull()).distinct()
     done = compute(keys)
-    out = df.join(done, url_col, "left")
+    out = left_join_spread(df, done, url_col)
     if defaults:
         out = out.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
     return out

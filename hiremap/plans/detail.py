@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremap.functions.urls import normalize_website
-from hiremap.operators.discovery import discover_careers, discover_listing, join_on_site
+from hiremap.operators.discovery import discover_careers, discover_listing, join_on_site, left_join_spread
 from hiremap.operators.postings import detail_candidates, detail_postings
 from hiremap.operators.ranking import apply_pins, name_key
 from hiremap.plans.ranked import run_instant
@@ -78,15 +78,15 @@ VARIANTS = {
         WIDE_DISCOVERY, _rules(cap=3), "loc_both", "anchor_text", "", None, False, "", "", SIMPLE_LABELS,
     ),
     "dated": DetailVariant(
-        WIDE_DISCOVERY, _rules(cap=3), "loc_both", "anchor_text", "", "", True, None, None, DATED_LABELS,
+        WIDE_DISCOVERY, _rules(cap=3), "loc_both", "anchor_text", "", "", True, None, "", DATED_LABELS,
     ),
     "staged": DetailVariant(
         STAGED_DISCOVERY, _rules(cap=3, denied_href=()), "loc_base", "anchor_text", NOT_DEFINED, NOT_DEFINED,
-        False, "", None, STAGED_LABELS,
+        False, "", "", STAGED_LABELS,
     ),
     "pinned": DetailVariant(
         STAGED_DISCOVERY, _rules(cap=3, denied_href=()), "loc_sydney", "anchor_text", NOT_DEFINED, NOT_DEFINED,
-        False, "", None, PINNED_LABELS,
+        False, "", "", PINNED_LABELS,
     ),
 }
 
@@ -137,7 +137,7 @@ class DetailRun:
 
     @cached_property
     def companies(self) -> DataFrame:
-        s = self.sites.join(self.listing_postings, "listing_url", "left")
+        s = left_join_spread(self.sites, self.listing_postings, "listing_url")
         c = join_on_site(self.roster, s).withColumn(
             "detail", F.coalesce("detail", F.array().cast(_DETAIL_POSTINGS))
         ).withColumn("n_jobs", F.size("detail"))

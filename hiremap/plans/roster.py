@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremap.functions.urls import WS_SQL, company_slug, network_jobs_url, normalize_website, normalize_website_sql
-from hiremap.operators.discovery import probe_paths, with_page
+from hiremap.operators.discovery import left_join_spread, probe_paths, with_page
 from hiremap.operators.ranking import name_key
 from hiremap.profiles import DEFAULT_NETWORK_BASE, PROBE_PATHS
 
@@ -88,7 +88,7 @@ def probe_careers_paths(startups: DataFrame, snapshot: DataFrame) -> DataFrame:
             F.col("site").alias(col), F.col("home_live").alias(f"live_{tag}"),
             F.when(F.col("home_live"), F.col("probe_url")).alias(f"probe_{tag}"),
         )
-        out = out.join(per_site, col, "left")
+        out = left_join_spread(out, per_site, col)
     live_any = F.coalesce(F.col("live_final"), F.lit(False)) | F.coalesce(F.col("live_wide"), F.lit(False))
     return out.filter(live_any).select("row_id", "probe_final", "probe_wide")
 

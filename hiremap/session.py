@@ -16,11 +16,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "hiremap", extra=None):
-    """A session with the settings the jobs expect (UTC, AQE, Arrow, no UI)."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8, app: str = "hiremap", extra=None):
+    """A session with the settings the jobs expect (UTC, AQE, Arrow, no UI).
+
+    None leaves the master or the number of shuffle partitions to the
+    environment, such as ``spark-submit``.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
@@ -54,9 +61,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
-    The data is persisted first so the checkpoint write does not recompute
-    it, and the checkpoint keeps the plan's output partitioning, so joins on
-    the same key that follow do not shuffle the materialised side again.
+    The data is persisted first so the checkpoint write does not recompute it.
     """
     checkpoint_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -44,31 +44,39 @@ def http_transport(timeout: float = 15.0):
     return get
 
 
-def pending_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """Distinct requested URLs (one per url_key) with no stored fetch."""
+def pending_requests(requests: DataFrame, stored: DataFrame, stale_before: datetime | None = None) -> DataFrame:
+    """Distinct requested URLs (one per url_key) with no stored fetch, or none since ``stale_before``."""
     r = requests.select(trim_ws("url").alias("url")).withColumn("url_key", url_key("url")).filter(
         F.col("url_key").isNotNull()
     )
+    if stale_before is not None:
+        stored = stored.where(F.col("fetched_at") >= F.lit(stale_before))
     done = stored.select(url_key("url").alias("url_key")).filter(F.col("url_key").isNotNull())
     todo = r.join(done, "url_key", "left_anti")
     return todo.groupBy("url_key").agg(F.min("url").alias("url"))
 
 
+def small_batches(pdf: pd.DataFrame, rows: int = 20):
+    """A batch in slices, so that slow responses are handed on soon after they arrive."""
+    return (pdf.iloc[k : k + rows] for k in range(0, len(pdf), rows))
+
+
 def fetch_wave(requests: DataFrame, stored: DataFrame, transport, per_host_delay_s: float = 1.5,
-               partitions: int | None = None, first_page_id: int = 0) -> DataFrame:
+               partitions: int | None = None, first_page_id: int = 0, stale_before: datetime | None = None) -> DataFrame:
     """Fetch one wave of pending requests; returns rows in the page-store schema.
 
-    ``first_page_id`` offsets the ids given to the new rows, which are
-    numbered deterministically by url_key so a retried task reproduces them.
+    Pages last fetched before ``stale_before`` are fetched again.  Ids are made
+    from the URL and the time of the fetch, from ``first_page_id`` on, so a
+    refetch gets its own.
     """
-    todo = pending_requests(requests, stored).withColumn("host", url_host("url"))
+    todo = pending_requests(requests, stored, stale_before).withColumn("host", url_host("url"))
     n = partitions or todo.sparkSession.sparkContext.defaultParallelism
     todo = todo.repartition(n, "host").sortWithinPartitions("host", "url_key")
     delay = float(per_host_delay_s)
 
     def run(batches):
         last_at = {}
-        for pdf in batches:
+        for pdf in (some for whole in batches for some in small_batches(whole)):
             out = []
             for url, host in zip(pdf["url"], pdf["host"]):
                 wait = last_at.get(host, 0.0) + delay - time.monotonic()
@@ -76,14 +84,14 @@ def fetch_wave(requests: DataFrame, stored: DataFrame, transport, per_host_delay
                     time.sleep(wait)
                 status, html, elapsed = transport(url)
                 last_at[host] = time.monotonic()
-                out.append((url, status, html, datetime.now(timezone.utc).replace(tzinfo=None), elapsed))
+                out.append((url, status, html, datetime.now(timezone.utc), elapsed))
             yield pd.DataFrame(out, columns=["url", "status", "html", "fetched_at", "elapsed_ms"]).astype(
                 {"status": "Int32", "elapsed_ms": "Int32"}
             )
 
     schema = "url string, status int, html string, fetched_at timestamp, elapsed_ms int"
     fetched = todo.select("url", "host").mapInPandas(run, schema)
-    ids = F.xxhash64(url_key("url"))
+    ids = F.xxhash64(url_key("url"), "fetched_at")
     return fetched.select(
         (F.lit(first_page_id) + F.abs(ids)).alias("page_id"), "url", "status", "html", "fetched_at", "elapsed_ms"
     ).select(*[f.name for f in WEB_PAGES.fields])

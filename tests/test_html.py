@@ -77,3 +77,22 @@ def test_parse_keeps_other_columns(spark):
     assert out[0].links[0].href == "x" and out[1].links is None
     assert "html" not in parse_pages(df, ("links",)).columns
     assert parse_pages(df, ("links",)).select(F.size("links")).count() == 2
+
+
+def test_unknown_markup_and_open_comments_are_hidden():
+    for page, text in [("a<![foo]>b", "a b"), ("seen<!-- x <b>y</b>", "seen"), ("a<!foo>b", "a b"), ("a<?php x?>b", "a b")]:
+        got = read_page(page, want_text=True)["text"]
+        assert got == text
+
+
+def test_a_bare_less_than_sign_does_not_split_a_text():
+    got = read_page('<a href="/x">Salary < 50k jobs</a>', want_text=True)
+    assert got["links"][0]["text_tight"] == got["text"] == "Salary < 50k jobs"
+
+
+def test_many_unclosed_elements_take_linear_time():
+    import time
+
+    began = time.process_time()
+    assert len(read_page("<p>x" * 40_000, want_text=True)["text"]) == 79_999
+    assert time.process_time() - began < 2
