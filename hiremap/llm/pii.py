@@ -64,7 +64,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 def windows(text: str) -> list[int]:
     """Starts of windows over every place near a digit or an @, half a window apart."""
-    starts, covered = [], -1
+    starts, covered = [], -REACH - 1
     for m in TRIGGER.finditer(text):
         if m.start() + REACH <= covered or covered >= len(text):
             continue
