@@ -232,8 +232,8 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger, id_col: str = "doc_i
     return source.mapInArrow(run, f"doc_id {dict(source.dtypes)['doc_id']}, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string")
 
 
-def learning_texts(docs: DataFrame, rows: int = 1000, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
-    """The texts of at most ``rows`` documents, chosen by a hash of their id, to set examples in."""
+def learning_texts(docs: DataFrame, rows: int = 1000, chars: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
+    """Real text to set learning examples in: at most ``chars`` characters of at most ``rows`` documents, chosen by a hash of their id."""
     chosen = docs.select(F.col(id_col).alias("chosen_id")).where("chosen_id is not null").distinct().orderBy(F.xxhash64("chosen_id"), "chosen_id").limit(rows)
-    texts = docs.join(F.broadcast(chosen), docs[id_col] == F.col("chosen_id")).select("chosen_id", F.substring(F.col(text_col).cast("string"), 1, 20_000).alias("text"))
+    texts = docs.join(F.broadcast(chosen), docs[id_col] == F.col("chosen_id")).select("chosen_id", F.substring(F.col(text_col).cast("string"), 1, chars).alias("text"))
     return [row["text"] for row in texts.orderBy("chosen_id", "text").collect() if row["text"]]
