@@ -63,6 +63,18 @@ def posted_date(c) -> Column:
     return F.regexp_substr(_col(c), F.lit(POSTED_DATE_PATTERN))
 
 
+def days_since_posted(c) -> Column:
+    """N of the leftmost ``Posted N days ago`` (any case, up to four digits); null when none."""
+    gap = WHITESPACE_CLASS + "+"
+    phrase = f"(?i)posted{gap}([0-9]{{1,4}}){gap}days?{gap}ago"
+    return F.nullif(F.regexp_extract(_col(c), phrase, 1), F.lit("")).cast("int")
+
+
+def one_space(c) -> Column:
+    """Each run of white space as a single space."""
+    return F.regexp_replace(_col(c), WHITESPACE_CLASS + "+", " ")
+
+
 def title_ok(text, min_len: int, denied) -> Column:
     t = _col(text)
     return (F.length(t) >= min_len) & ~contains_any(F.lower(t), denied)
@@ -75,4 +87,4 @@ def href_ok(href, allowed, denied) -> Column:
 
 def normalize_title(c) -> Column:
     """Lower-cased title with white space runs collapsed to one space and ends trimmed."""
-    return trim_ws(F.regexp_replace(F.lower(_col(c)), WHITESPACE_CLASS + "+", " "))
+    return trim_ws(one_space(F.lower(_col(c))))

@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input
 tables (``startups``, ``web_pages``, ``prior_reports``, ``pins``,
-``crawl_queue`` and the shared ``pages`` as Parquet) and returns the job's
+``crawl_queue``, ``live_web`` and the shared ``pages`` as Parquet) and returns the job's
 result DataFrame.
 
 Writing results is separate (see :mod:`hiremap.sources.sinks`), so a job can
@@ -9,19 +9,21 @@ be inspected, tested or written to any sink.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremap.operators import pages as page_ops
-from hiremap.plans import crawl, detail, history, reach, roster, tiered, views, web
+from hiremap.plans import crawl, detail, history, outputs, reach, roster, tiered, views, web
 from hiremap.plans.detail import DetailRun
 from hiremap.plans.long import LongRun
-from hiremap.plans.ranked import RankedRun
+from hiremap.plans.ranked import RankedRun, run_instant
 from hiremap.profiles import (
     FINAL_NETWORK, LOOSE_NETWORK, PRESENCE_LISTING, RUN_TS_DEFAULT, TIERED_LISTING, WIDE_PREFIX_DISCOVERY,
 )
-from hiremap.session import materialize
-from hiremap.sources import tables
+from hiremap.session import checkpoint_dir, materialize
+from hiremap.sources import fetch, tables
 
 
 def load_index(spark: SparkSession, data_dir: str, detail: bool = False, blocks: bool = False) -> DataFrame:
@@ -129,6 +131,17 @@ def dead_careers_links(spark: SparkSession, data_dir: str, **options) -> DataFra
     return views.dead_careers_links(ranked_run(spark, data_dir, **options))
 
 
+def missed_careers_phrases(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Link texts that lead to postings on home pages where no careers keyword matched."""
+    return views.missed_careers_phrases(ranked_run(spark, data_dir, **options))
+
+
+def open_positions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Every open position on the companies' own listings, once, with the day it was posted."""
+    index = load_index(spark, data_dir, detail=True)
+    return views.open_positions(RankedRun(tables.startups(spark, data_dir), index, None, **options))
+
+
 # -- hiring analytics ----------------------------------------------------------
 
 def hiring_by_location(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -277,6 +290,29 @@ def fetch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.fetch_resume(tables.crawl_queue(spark, data_dir), tables.web_pages(spark, data_dir).select("url"))
 
 
+def page_fetch(spark: SparkSession, data_dir: str, fetched_at: str = RUN_TS_DEFAULT) -> DataFrame:
+    """One wave of the crawl queue: rows to append to the page store, answered from ``live_web``."""
+    return fetch.recorded_answers(
+        tables.crawl_queue(spark, data_dir), tables.web_pages(spark, data_dir).select("url"),
+        tables.live_web(spark, data_dir), run_instant(fetched_at),
+    )
+
+
+def crawl_to_report(spark: SparkSession, data_dir: str, store: str | None = None, **options) -> DataFrame:
+    """The ranked report after fetching every page it lacked from ``live_web``.
+
+    Fetched pages are kept under ``store``, where a later crawl goes on from
+    them; by default that is a new folder beside the session's checkpoints.
+    """
+    web = tables.live_web(spark, data_dir)
+    fetched_at = run_instant(options.get("run_ts", RUN_TS_DEFAULT))
+    return crawl.crawl_to_report(
+        tables.startups(spark, data_dir), tables.web_pages(spark, data_dir), tables.pins(spark, data_dir),
+        lambda requests: fetch.recorded_answers(requests, None, web, fetched_at),
+        store or f"{checkpoint_dir(spark)}/pages-{uuid.uuid4().hex}", **options,
+    ).report()
+
+
 def queue_backlog_by_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outstanding fetch backlog per hop."""
     return crawl.queue_backlog_by_hop(fetch_resume(spark, data_dir))
@@ -309,6 +345,28 @@ def company_status_changes(spark: SparkSession, data_dir: str, **options) -> Dat
     return history.company_status_changes(ranked_run(spark, data_dir, **options), tables.prior_reports(spark, data_dir))
 
 
+def report_diff_by_slot(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Posting slots that a refresh would change in each company's latest earlier report."""
+    return history.report_diff_by_slot(ranked_run(spark, data_dir, **options), tables.prior_reports(spark, data_dir))
+
+
+def posting_lifetimes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """How long each posting stayed listed over all report runs, this one included."""
+    return history.posting_lifetimes(ranked_run(spark, data_dir, **options), tables.prior_reports(spark, data_dir))
+
+
+BACKFILL_TIMES = ("2025-11-15 00:00:00", "2025-12-01 00:00:00", "2025-12-15 00:00:00")
+
+
+def ranked_report_backfill(spark: SparkSession, data_dir: str, run_times=BACKFILL_TIMES, path: str | None = None,
+                           **options) -> DataFrame:
+    """The ranked report as it stood at several past times, written as snapshots under ``path`` and read back."""
+    path = path or f"{checkpoint_dir(spark)}/backfill-{uuid.uuid4().hex}"
+    outputs.write_backfill(tables.startups(spark, data_dir), tables.web_pages(spark, data_dir),
+                           tables.pins(spark, data_dir), run_times, path, **options)
+    return spark.read.parquet(path).drop("run_second")
+
+
 def ranked_report_refresh(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """This run's report merged onto the latest earlier report of each company."""
     return history.ranked_report_refresh(ranked_run(spark, data_dir, **options), tables.prior_reports(spark, data_dir))

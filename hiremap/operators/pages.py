@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremap.functions.html import parse_pages
-from hiremap.functions.text import find_location, posted_date
+from hiremap.functions.text import days_since_posted, find_location, posted_date
 from hiremap.functions.urls import resolve_url, url_key, url_key_sql
 from hiremap.profiles import BASE_LOCATIONS
 
@@ -46,6 +46,7 @@ def detail_fields(parsed: DataFrame) -> DataFrame:
         "loc_sydney": find_location(text, BASE_LOCATIONS + ("Sydney",)),
         "loc_both": find_location(text, BASE_LOCATIONS + ("Sydney", "Melbourne")),
         "posted": posted_date(text),
+        "posted_days_ago": days_since_posted(text),
     }).drop("text")
 
 

@@ -1,11 +1,19 @@
-"""Crawl bookkeeping: what is still to fetch, and how big the backlog is."""
+"""Crawling: what is still to fetch, how big the backlog is, and fetching until a report lacks nothing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremap.functions.urls import url_key, url_key_sql
+from hiremap.operators.pages import page_index
+from hiremap.plans.ranked import RankedRun
+from hiremap.plans.views import page_requests
+from hiremap.session import materialize
+from hiremap.sources.sinks import path_exists
+from hiremap.sources.tables import WEB_PAGES
 
 
 def fetch_resume(crawl_queue: DataFrame, web_pages: DataFrame) -> DataFrame:
@@ -35,6 +43,43 @@ def fetch_resume(crawl_queue: DataFrame, web_pages: DataFrame) -> DataFrame:
     )
 
 
+def next_requests(run: RankedRun) -> DataFrame:
+    """(row_id, url) of the first hop of each company that no stored page answers.
+
+    Later hops wait: what they ask for depends on the pages of this one.
+    """
+    asked = page_requests(run).withColumn("url_key", url_key("url")).filter(F.col("url_key").isNotNull())
+    missing = asked.join(run.index.select("url_key"), "url_key", "left_anti")
+    first = F.min("hop_no").over(Window.partitionBy("row_id"))
+    return missing.withColumn("first", first).filter("hop_no = first").select("row_id", "url")
+
+
+def crawl_to_report(startups: DataFrame, web_pages: DataFrame, pins: DataFrame, fetch, store: str, **options) -> RankedRun:
+    """Fetch in waves every page the ranked report lacks, then return its run over all companies.
+
+    ``fetch`` turns a table of requested URLs into rows of the page store, each
+    URL once and failures included.  Every wave is written to its own folder
+    under ``store`` before it is used, so a crawl that stopped goes on from
+    there.  A wave looks only at companies that the one before fetched for;
+    there are at most as many waves as hops.
+    """
+    spark = startups.sparkSession
+    names = [f.name for f in WEB_PAGES.fields]
+    if path_exists(spark, store):
+        web_pages = web_pages.unionByName(spark.read.schema(WEB_PAGES).parquet(store).select(*names))
+    index = materialize(page_index(web_pages))
+    waiting = startups
+    while True:
+        missing = materialize(next_requests(RankedRun(waiting, index, None, **options)))
+        if missing.isEmpty():
+            return RankedRun(startups, index, pins, **options)
+        wave = f"{store}/wave={uuid.uuid4().hex}"
+        fetch(missing.select("url")).write.parquet(wave)
+        # none of these URLs was stored, so their pages need no comparison with earlier fetches
+        index = index.unionByName(materialize(page_index(spark.read.schema(WEB_PAGES).parquet(wave))))
+        waiting = startups.join(missing.select("row_id").distinct(), "row_id", "left_semi")
+
+
 def queue_backlog_by_hop(resume: DataFrame) -> DataFrame:
     """Outstanding URLs, requests and the oldest request per hop."""
     return resume.groupBy("hop").agg(

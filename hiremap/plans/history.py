@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremap.plans.ranked import NOT_MENTIONED, REPORT_SLOTS, RankedRun, slot_columns
+from hiremap.plans.ranked import NOT_MENTIONED, REPORT_SLOTS, RankedRun, run_instant, slot_columns
 
 PRIOR_COLUMNS = [
     "row_id", "run_ts", "careers_page_url", "job_listings_page_url",
@@ -80,6 +80,69 @@ def report_history_trend(prior: DataFrame) -> DataFrame:
     )
 
 
+def _slots(report: DataFrame, *keys: str) -> DataFrame:
+    """Report rows unpivoted to (keys, slot, url, title, location); all null where a slot has no URL."""
+    filled = [F.nullif(F.col(f"job_post{i}_url"), F.lit("")).isNotNull() for i in range(1, REPORT_SLOTS + 1)]
+    return report.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("slot"), *[
+            F.when(filled[i - 1], F.col(c)).alias(name)
+            for name, c in zip(("url", "title", "location"), slot_columns(i))
+        ]) for i in range(1, REPORT_SLOTS + 1)
+    ])))
+
+
+def report_diff_by_slot(run: RankedRun, prior: DataFrame) -> DataFrame:
+    """Posting slots that differ between this run and each company's latest earlier report.
+
+    ``change`` is added, gone, replaced (another URL) or edited (the same URL
+    with another title or location).  A missing title equals an empty one, and
+    a missing location an empty or unlabelled one; post dates are not compared.
+    """
+    old = _slots(prior_report_latest(prior), "row_id").filter("url is not null")
+    new = _slots(run.report_unsorted(), "row_id").filter("url is not null")
+    for name in ("url", "title", "location"):
+        old = old.withColumnRenamed(name, f"old_{name}")
+        new = new.withColumnRenamed(name, f"new_{name}")
+
+    def edited(name, blank):
+        old_text, new_text = (F.coalesce(F.col(f"{side}_{name}"), F.lit("")) for side in ("old", "new"))
+        return F.when(old_text == blank, F.lit("")).otherwise(old_text) != F.when(new_text == blank, F.lit("")).otherwise(new_text)
+
+    change = (
+        F.when(F.col("old_url").isNull(), F.lit("added"))
+        .when(F.col("new_url").isNull(), F.lit("gone"))
+        .when(F.col("old_url") != F.col("new_url"), F.lit("replaced"))
+        .when(edited("title", "") | edited("location", NOT_MENTIONED), F.lit("edited"))
+    )
+    return old.join(new, ["row_id", "slot"], "full").withColumn("change", change).filter("change is not null").select(
+        "row_id", "slot", "change", "old_url", "new_url", "old_title", "new_title", "old_location", "new_location"
+    )
+
+
+def posting_lifetimes(run: RankedRun, prior: DataFrame) -> DataFrame:
+    """When each posting was first and last listed, in how many runs, and whether it is open or came back.
+
+    Earlier runs are those before this run's time.  A posting came back when a
+    run between its first and last listing reported the company without it.
+    """
+    now = run_instant(run.run_ts)
+    earlier = prior.filter(F.col("run_ts") < now).dropDuplicates(["row_id", "run_ts"])
+    current = run.report_unsorted().withColumn("run_ts", now)
+    cells = ["row_id", "run_ts", *[c for i in range(1, REPORT_SLOTS + 1) for c in slot_columns(i, with_date=False)]]
+    rows = earlier.select(*cells).unionByName(current.select(*cells)).withColumn(
+        "run_no", F.row_number().over(Window.partitionBy("row_id").orderBy("run_ts"))
+    )
+    listed = _slots(rows, "row_id", "run_ts", "run_no").filter("url is not null")
+    return listed.groupBy("row_id", "url").agg(
+        F.min_by("title", F.struct(-F.col("run_no"), "slot")).alias("title"),
+        F.min("run_ts").alias("first_seen"), F.max("run_ts").alias("last_seen"),
+        F.count_distinct("run_no").alias("n_runs"), F.min("run_no").alias("first_no"), F.max("run_no").alias("last_no"),
+    ).select(
+        "row_id", "url", "title", "first_seen", "last_seen", "n_runs", (F.col("last_seen") == now).alias("is_open"),
+        (F.col("last_no") - F.col("first_no") + 1 > F.col("n_runs")).alias("came_back"),
+    )
+
+
 REFRESH_PAGE_COLUMNS = ("careers_page_url", "job_listings_page_url")
 
 

@@ -14,13 +14,17 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiremap.operators.pages import current_parsed, parse_fetches
 from hiremap.plans.detail import DetailRun
-from hiremap.plans.ranked import RankedRun
+from hiremap.plans.ranked import RankedRun, run_instant
 from hiremap.plans.roster import quarantine, roster_intake
+from hiremap.session import materialize
+from hiremap.sources.roster import resolve_columns
 from hiremap.sources.sinks import staged_replace, write_sheets, write_snapshot
 
 SIMPLE_METHOD_LINES = (
@@ -57,6 +61,21 @@ def write_run_snapshot(report: DataFrame, path: str) -> None:
     write_snapshot(report, path, "run_ts")
 
 
+def write_backfill(startups: DataFrame, web_pages: DataFrame, pins: DataFrame, run_times, path: str, **options) -> None:
+    """The ranked report as it stood at each of ``run_times``, one snapshot per time under ``path``.
+
+    Each run knows only the pages fetched before it; every page is parsed once
+    for all of them.  Snapshots are told apart by their instant, so a repeated
+    time replaces its own whatever the session's time zone.
+    """
+    parsed = materialize(parse_fetches(web_pages))
+    for run_ts in run_times:
+        at = run_instant(run_ts)
+        index = materialize(current_parsed(parsed.filter(F.col("fetched_at") < at)))
+        report = RankedRun(startups, index, pins, run_ts=run_ts, **options).report_unsorted()
+        write_snapshot(report.select(at.alias("run_ts"), "*", F.unix_seconds(at).alias("run_second")), path, "run_second")
+
+
 def refresh_roster(report: DataFrame, roster: DataFrame, roster_path: str, fmt: str = "parquet") -> str:
     """Replace the roster at ``roster_path`` with its enriched rows.
 
@@ -85,3 +104,12 @@ def write_intake(startups: DataFrame, out_dir: str) -> dict:
     intake.write.mode("overwrite").parquet(paths["roster"])
     quarantine(intake, startups).write.mode("overwrite").parquet(paths["quarantine"])
     return paths
+
+
+def sheets_report(sheets: dict[int, DataFrame], order_col: str, index: DataFrame, pins: DataFrame) -> RankedRun:
+    """A ranked run over roster sheets with headers of their own; ``sheet`` says which one a row is from.
+
+    Columns that the report does not use stay in the run's roster.
+    """
+    found = [resolve_columns(df, order_col, by_position=True).withColumn("sheet", F.lit(n)) for n, df in sheets.items()]
+    return RankedRun(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found), index, pins)

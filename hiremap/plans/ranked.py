@@ -94,15 +94,20 @@ class RankedRun:
             "name_key", name_key("startup")
         )
 
+    # Each hop's result is narrow (URLs and a few postings per site) and is
+    # checkpointed: the next hop reads it twice (its distinct requests and
+    # the join back), and the plan stays one hop deep instead of growing.
+
+    @cached_property
+    def careers_sites(self) -> DataFrame:
+        """Distinct sites with their home page and careers page."""
+        distinct = self.roster.filter(F.col("site").isNotNull()).select("site").distinct()
+        return materialize(discover_careers(distinct, self.index, self.discovery))
+
     @cached_property
     def sites(self) -> DataFrame:
         """Distinct sites with their careers page, listing page and postings."""
-        distinct = self.roster.filter(F.col("site").isNotNull()).select("site").distinct()
-        # Each hop's result is narrow (URLs and a few postings per site) and is
-        # checkpointed: the next hop reads it twice (its distinct requests and
-        # the join back), and the plan stays one hop deep instead of growing.
-        s = materialize(discover_careers(distinct, self.index, self.discovery))
-        s = materialize(discover_listing(s, self.index, self.discovery))
+        s = materialize(discover_listing(self.careers_sites, self.index, self.discovery))
         return materialize(listing_postings(s, self.index, self.listing, self.post_date))
 
     @cached_property
@@ -153,11 +158,12 @@ class RankedRun:
             cols[f"job{i}_post_date"] = job["post_date"]
         return c.withColumns(cols)
 
-    def report_unsorted(self) -> DataFrame:
+    def report_unsorted(self, *roster_columns: str) -> DataFrame:
+        """The report's rows in any order, after the given columns of the roster."""
         w = self.wide()
         slot_cols = [c for i in range(1, REPORT_SLOTS + 1) for c in slot_columns(i)]
         return w.select(
-            "row_id", "startup", "website_url",
+            *[F.col(c).alias(c) for c in roster_columns], "row_id", "startup", "website_url",
             F.col("careers_url").alias("careers_page_url"),
             F.when(F.col("careers_url").isNotNull(), F.col("listing_url")).alias("job_listings_page_url"),
             *slot_cols, "job_status", F.col("rank").cast("int").alias("rank"),

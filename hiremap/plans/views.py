@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremap.functions.text import contains_any, first_contained, href_ok, normalize_title, title_ok
+from hiremap.functions.text import (
+    contains_any, first_contained, href_ok, normalize_title, one_space, split_title_location, title_ok,
+)
 from hiremap.functions.urls import resolve_urls, strip_trailing_slashes, url_host, url_key
 from hiremap.operators.discovery import with_page
 from hiremap.operators.postings import network_postings
 from hiremap.plans.ranked import NOT_MENTIONED, RankedRun, slot_columns
-from hiremap.profiles import APPROX_LG_K, ATS_MARKERS
-
+from hiremap.profiles import APPROX_LG_K, ATS_MARKERS, ListingRules
 
 
 def _with_site(run: RankedRun) -> DataFrame:
@@ -60,24 +61,31 @@ def network_presence(run: RankedRun) -> DataFrame:
     return c.select("row_id", "network_url")
 
 
-def qualifying_links(run: RankedRun) -> DataFrame:
-    """Per company and exact resolved URL: earliest qualifying anchor and copies."""
-    rules = run.listing
-    text = rules.text_form
-
-    def keep(link):
-        return title_ok(link[text], rules.min_len, rules.denied_titles) & href_ok(
+def posting_link_test(rules: ListingRules):
+    """Whether an anchor's text and href look like a posting's."""
+    def test(link):
+        return title_ok(link[rules.text_form], rules.min_len, rules.denied_titles) & href_ok(
             link["href"], rules.job_words, rules.denied_href
         )
+    return test
+
 
+def site_posting_links(run: RankedRun) -> DataFrame:
+    """Per site and exact resolved URL: the earliest qualifying anchor's position and text, and its copies."""
     s = run.sites.select("site", "listing_url")
-    page = with_page(s, "listing_url", run.index, "q", links_filter=keep).filter("q_live")
+    page = with_page(s, "listing_url", run.index, "q", links_filter=posting_link_test(run.listing)).filter("q_live")
     resolved = resolve_urls(F.col("listing_url"), F.transform("q_links", lambda l: l["href"]))
     pairs = page.select("site", F.explode(F.arrays_zip(F.col("q_links").alias("a"), resolved.alias("u"))).alias("z"))
-    per_url = pairs.filter(F.col("z")["u"].isNotNull()).groupBy("site", F.col("z")["u"].alias("url")).agg(
-        F.min(F.col("z")["a"]["pos"]).alias("pos"), F.count(F.lit(1)).alias("n_copies")
+    anchor = F.col("z")["a"]
+    return pairs.filter(F.col("z")["u"].isNotNull()).groupBy("site", F.col("z")["u"].alias("url")).agg(
+        F.min(anchor["pos"]).alias("pos"), F.min_by(anchor[run.listing.text_form], anchor["pos"]).alias("text"),
+        F.count(F.lit(1)).alias("n_copies"),
     )
-    return run.roster.select("row_id", "site").join(per_url, "site").select(
+
+
+def qualifying_links(run: RankedRun) -> DataFrame:
+    """Per company and exact resolved URL: earliest qualifying anchor and copies."""
+    return run.roster.select("row_id", "site").join(site_posting_links(run), "site").select(
         "row_id", "url", F.col("pos").cast("int"), F.col("n_copies").cast("long")
     )
 
@@ -234,3 +242,51 @@ def posting_hosts(run: RankedRun) -> DataFrame:
         F.count_distinct("row_id").alias("n_companies"),
         F.count(F.lit(1)).alias("n_postings"),
     ).withColumn("is_ats", contains_any(F.col("host"), ATS_MARKERS))
+
+
+def open_positions(run: RankedRun) -> DataFrame:
+    """Every position on the companies' own listings that is not known to be closed, once per url_key.
+
+    The run's index must hold posting details.  A position whose stored page is
+    dead is closed; one never fetched counts as open.  ``posted_on`` is the UTC
+    day of the page's fetch less the days its text says it has been up.
+    """
+    links = run.roster.select("row_id", "site").join(site_posting_links(run), "site").withColumn(
+        "url_key", url_key("url")
+    ).filter(F.col("url_key").isNotNull())
+    positions = links.groupBy("url_key").agg(
+        F.min_by(F.struct("url", "text"), F.struct("row_id", "pos")).alias("first"),
+        F.count_distinct("row_id").alias("n_companies"),
+    )
+    pages = run.index.select("url_key", "live", F.date_sub(
+        F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int")), F.col("posted_days_ago")
+    ).alias("posted_on"))
+    title, location = split_title_location(F.col("first")["text"], run.listing.locations)
+    return positions.join(pages, "url_key", "left").filter(F.coalesce("live", F.lit(True))).select(
+        "url_key", F.col("first")["url"].alias("url"), title.alias("title"), location.alias("location"),
+        "posted_on", "n_companies",
+    )
+
+
+def missed_careers_phrases(run: RankedRun) -> DataFrame:
+    """Texts of home-page links that lead to pages with postings, where no careers keyword matched.
+
+    Counts companies per phrase, and those of them left without any careers
+    page: candidates for the keyword list.
+    """
+    missed = run.careers_sites.filter(F.col("home_live") & F.col("careers_link").isNull())
+    rows = run.roster.filter(F.col("site").isNotNull()).groupBy("site").agg(F.count(F.lit(1)).alias("n_rows"))
+    home = with_page(missed.select("site", F.col("careers_url").isNull().alias("unfound")), "site", run.index, "home",
+                     links_filter=lambda link: F.lit(True))
+    home = home.withColumn("urls", resolve_urls(F.col("site"), F.transform("home_links", lambda link: link["href"])))
+    links = home.select("site", "unfound", "home_key", F.inline(F.arrays_zip(
+        F.transform("home_links", lambda link: one_space(F.lower(link["text_spaced"]))).alias("phrase"),
+        F.col("urls").alias("url"),
+    ))).withColumn("url_key", url_key("url"))
+    links = links.filter((F.col("phrase") != "") & (F.col("url_key") != F.col("home_key")))
+    with_postings = run.index.filter(F.col("live") & F.exists("links", posting_link_test(run.listing))).select("url_key")
+    leading = links.join(with_postings, "url_key", "left_semi").select("site", "unfound", "phrase").distinct()
+    return leading.join(rows, "site").groupBy("phrase").agg(
+        F.sum("n_rows").alias("n_companies"),
+        F.sum(F.when(F.col("unfound"), F.col("n_rows")).otherwise(F.lit(0))).alias("n_unfound"),
+    )

@@ -18,7 +18,7 @@ import urllib.request
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremap.functions.urls import url_host, url_key, trim_ws
@@ -44,16 +44,17 @@ def http_transport(timeout: float = 15.0):
     return get
 
 
-def pending_requests(requests: DataFrame, stored: DataFrame, stale_before: datetime | None = None) -> DataFrame:
+def pending_requests(requests: DataFrame, stored: DataFrame | None, stale_before: datetime | None = None) -> DataFrame:
     """Distinct requested URLs (one per url_key) with no stored fetch, or none since ``stale_before``."""
     r = requests.select(trim_ws("url").alias("url")).withColumn("url_key", url_key("url")).filter(
         F.col("url_key").isNotNull()
     )
-    if stale_before is not None:
-        stored = stored.where(F.col("fetched_at") >= F.lit(stale_before))
-    done = stored.select(url_key("url").alias("url_key")).filter(F.col("url_key").isNotNull())
-    todo = r.join(done, "url_key", "left_anti")
-    return todo.groupBy("url_key").agg(F.min("url").alias("url"))
+    if stored is not None:
+        if stale_before is not None:
+            stored = stored.where(F.col("fetched_at") >= F.lit(stale_before))
+        done = stored.select(url_key("url").alias("url_key")).filter(F.col("url_key").isNotNull())
+        r = r.join(done, "url_key", "left_anti")
+    return r.groupBy("url_key").agg(F.min("url").alias("url"))
 
 
 def small_batches(pdf: pd.DataFrame, rows: int = 20):
@@ -61,7 +62,26 @@ def small_batches(pdf: pd.DataFrame, rows: int = 20):
     return (pdf.iloc[k : k + rows] for k in range(0, len(pdf), rows))
 
 
-def fetch_wave(requests: DataFrame, stored: DataFrame, transport, per_host_delay_s: float = 1.5,
+def as_stored(fetched: DataFrame, first_page_id: int = 0) -> DataFrame:
+    """Fetched pages in the page-store schema, with ids made from the URL and the time of the fetch."""
+    ids = F.xxhash64(url_key("url"), "fetched_at")
+    return fetched.withColumn("page_id", F.lit(first_page_id) + F.abs(ids)).select(*[f.name for f in WEB_PAGES.fields])
+
+
+def recorded_answers(requests: DataFrame, stored: DataFrame | None, web: DataFrame, fetched_at: Column) -> DataFrame:
+    """One wave of pending requests answered from a record of the web instead of the network.
+
+    ``web`` holds (answer_id, url, status, html, elapsed_ms); the first answer
+    to a URL counts.  A URL it lacks is a failed request: a row without a
+    status.  No host is contacted, so there is no pause between requests.
+    """
+    todo = pending_requests(requests, stored)
+    asked = web.withColumn("url_key", url_key("url")).drop("url").join(todo.select("url_key"), "url_key", "left_semi")
+    first = asked.withColumn("_rn", F.row_number().over(Window.partitionBy("url_key").orderBy("answer_id"))).filter("_rn = 1")
+    return as_stored(todo.join(first, "url_key", "left").withColumn("fetched_at", fetched_at))
+
+
+def fetch_wave(requests: DataFrame, stored: DataFrame | None, transport, per_host_delay_s: float = 1.5,
                partitions: int | None = None, first_page_id: int = 0, stale_before: datetime | None = None) -> DataFrame:
     """Fetch one wave of pending requests; returns rows in the page-store schema.
 
@@ -91,7 +111,4 @@ def fetch_wave(requests: DataFrame, stored: DataFrame, transport, per_host_delay
 
     schema = "url string, status int, html string, fetched_at timestamp, elapsed_ms int"
     fetched = todo.select("url", "host").mapInPandas(run, schema)
-    ids = F.xxhash64(url_key("url"), "fetched_at")
-    return fetched.select(
-        (F.lit(first_page_id) + F.abs(ids)).alias("page_id"), "url", "status", "html", "fetched_at", "elapsed_ms"
-    ).select(*[f.name for f in WEB_PAGES.fields])
+    return as_stored(fetched, first_page_id)

@@ -19,12 +19,22 @@ STATUS_HEADER_PART = "Scraping Status"
 
 
 def read_roster(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a roster sheet; CSV is read with a header and every column as text."""
+    """Read a roster sheet; CSV is read with a header and every column as text.
+
+    Cells keep their blanks, quotes, commas and line breaks; an empty one is null.
+    """
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        sheet = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
+        return sheet.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in sheet.columns])
     return spark.read.format(fmt).load(path)
 
 
+def write_sheet(df: DataFrame, path: str) -> None:
+    """Write text columns as a CSV sheet with a header that :func:`read_roster` reads back unchanged."""
+    df.write.options(header=True, quoteAll=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False,
+                     ignoreTrailingWhiteSpace=False).csv(path)
+
+
 def _find(columns, headers):
     exact = {c: c for c in columns}
     for h in headers:
@@ -33,13 +43,15 @@ def _find(columns, headers):
     return None
 
 
-def resolve_columns(df: DataFrame, order_col: str, website_by_position: bool = False) -> DataFrame:
+def resolve_columns(df: DataFrame, order_col: str, website_by_position: bool = False, by_position: bool = False) -> DataFrame:
     """Map a roster sheet to (row_id, startup, website_url, scraping_status, *others).
 
     ``order_col`` names the unique column giving input order.  The name is
     the first of ``Startup``, ``Company Name``, ``Company`` present; the
     website is ``Website URL`` or ``Website``, or the second column (not
-    counting ``order_col``) when ``website_by_position``.  The status column
+    counting ``order_col``) when ``website_by_position``.  With ``by_position``
+    the first and second column of the sheet stand in for a name and a website
+    whose headers are not found.  The status column
     is the first whose header contains ``Scraping Status``; without one a
     null status column is added rather than overwriting another column.
     """
@@ -51,6 +63,9 @@ def resolve_columns(df: DataFrame, order_col: str, website_by_position: bool = F
         website = cols[1]
     else:
         website = _find(cols, WEBSITE_HEADERS)
+    if by_position:
+        name = name or df.columns[0]
+        website = website or df.columns[1]
     if website is None:
         raise ValueError(f"no website column among {cols}")
     status = next((c for c in cols if STATUS_HEADER_PART in c), None)

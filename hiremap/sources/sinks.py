@@ -53,6 +53,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def staged_replace(df: DataFrame, target: str, fmt: str = "parquet") -> str:
     """Replace the dataset at ``target`` with ``df``, which may read from it.
 

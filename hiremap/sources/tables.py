@@ -64,6 +64,14 @@ CRAWL_QUEUE = T.StructType([
     T.StructField("queued_at", T.TimestampType(), False),
 ])
 
+LIVE_WEB = T.StructType([
+    T.StructField("answer_id", T.LongType(), False),
+    T.StructField("url", T.StringType(), False),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("html", T.StringType()),
+    T.StructField("elapsed_ms", T.IntegerType()),
+])
+
 SHARED_PAGES = T.StructType([
     T.StructField("page_id", T.LongType(), False),
     T.StructField("url", T.StringType()),
@@ -81,6 +89,7 @@ SCHEMAS = {
     "prior_reports": PRIOR_REPORTS,
     "pins": PINS,
     "crawl_queue": CRAWL_QUEUE,
+    "live_web": LIVE_WEB,
     "pages": SHARED_PAGES,
     "customer": CUSTOMER,
 }
@@ -129,6 +138,10 @@ def crawl_queue(spark, data_dir):
     return read_table(spark, data_dir, "crawl_queue")
 
 
+def live_web(spark, data_dir):
+    return read_table(spark, data_dir, "live_web")
+
+
 def shared_pages(spark, data_dir):
     return read_table(spark, data_dir, "pages")
 
