@@ -132,10 +132,15 @@ def detail_candidates(df: DataFrame, index: DataFrame, rules: DetailRules) -> Da
         if rules.cap_first:
             distinct = _first_distinct(pairs, rules.cap)
         else:
-            # first occurrence of each URL: its position equals its first index
-            urls = F.transform(pairs, lambda z: z["u"])
-            distinct = F.filter(pairs, lambda z, i: F.array_position(urls, z["u"]) == i + 1)
-        return page.withColumn("candidates", F.when(F.col("listing_live"), distinct)).drop("listing_links", "_pairs")
+            # sorted by URL, then place, the first of each URL follows another one
+            page = page.withColumn("_by_url", F.array_sort(F.transform(
+                pairs, lambda z, i: F.struct(z["u"].alias("u"), i.alias("i"), z["a"].alias("a"))
+            )))
+            by_url = F.col("_by_url")
+            firsts = F.filter(by_url, lambda z, i: (i == 0) | (F.get(by_url, i - 1)["u"] != z["u"]))
+            in_order = F.array_sort(F.transform(firsts, lambda z: F.struct(z["i"].alias("i"), z["a"].alias("a"), z["u"].alias("u"))))
+            distinct = F.transform(in_order, lambda z: F.struct(z["a"].alias("a"), z["u"].alias("u")))
+        return page.withColumn("candidates", F.when(F.col("listing_live"), distinct)).drop("listing_links", "_pairs", "_by_url")
 
     return per_request(df, "listing_url", compute, {"listing_live": F.lit(False)})
 

@@ -111,7 +111,9 @@ def _resolved_anchors(pages: DataFrame, link_filter=None) -> DataFrame:
 def host_link_graph(web_pages: DataFrame) -> DataFrame:
     """Cross-host links of the live current pages: (src_host, dst_host) counts."""
     current = page_index(web_pages).filter("live").drop("live")
-    a = explode_links(current).withColumn("abs_url", resolve_url(F.col("url"), F.col("href")))
+    # relative links stay on their host; only those that name a scheme or a host are resolved
+    named = F.regexp_replace("href", r"[\t\r\n]", "").rlike(r"^[\x00-\x20]*([A-Za-z][A-Za-z0-9+.\-]*:|//)")
+    a = explode_links(current).filter(named).withColumn("abs_url", resolve_url(F.col("url"), F.col("href")))
     a = a.filter(F.col("abs_url").isNotNull() & is_http("abs_url"))
     e = a.select(url_host("url").alias("src_host"), url_host("abs_url").alias("dst_host"), "url_key").filter(
         F.col("src_host") != F.col("dst_host")
