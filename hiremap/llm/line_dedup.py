@@ -3,10 +3,12 @@
 The corpus is read as one sequence of line ids per document.  Prefix doubling
 ranks the suffixes of these sequences by their first 1, 2, 4, ... lines; equal
 ranks are the intervals of the suffix array whose members share that many
-lines.  The passage that starts at a line is the fewest lines that reach
-``min_words`` words.  It is covered by two ranks of the largest fitting power of
-two, so doubling ends there and not at the longest repeat.  Every maximal
-repeated run is the union of the passages that start in it.
+lines.  Two kinds of passage are compared: the fewest lines from a line on that
+reach ``min_words`` words, and the fewest lines up to a line that do.  A passage
+is covered by two ranks of the largest fitting power of two, so doubling ends
+there and not at the longest repeat.  Every maximal repeated run is the union of
+the passages in it: each of its lines lies in a passage of the first kind or
+ends one of the second.
 """
 
 from __future__ import annotations
@@ -38,10 +40,12 @@ def _ranked(keys: DataFrame, *by: str) -> DataFrame:
 
 
 def _repeated_lines(lines: DataFrame, min_words: int) -> DataFrame:
-    """Lines that occur at two places or more, ranked, each with the passage that starts there.
+    """Lines that occur at two places or more, ranked, each with the passages that start there.
 
-    ``n`` is the number of lines in the passage and ``last`` its last line;
-    ``n`` is null where the repeated lines end before ``min_words`` words.
+    These have ``n`` to ``most`` lines.  The first is the shortest with
+    ``min_words`` words; the others are the shortest that end at their last
+    line.  Both are null where the repeated lines end before ``min_words`` words.
+    ``last`` is the last line that ``rank`` covers.
     """
     place = F.struct("doc_id", "text_id", "line")
     again = lines.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("latest")).where("first <> latest").select("h1", "h2")
@@ -51,13 +55,12 @@ def _repeated_lines(lines: DataFrame, min_words: int) -> DataFrame:
     found = lines.withColumn("seq", F.dense_rank().over(document.orderBy("line"))).join(ranks, ["h1", "h2"]).dropDuplicates(PLACE)
     found = found.withColumn("run", F.col("seq") - F.row_number().over(document.orderBy("seq")))
     run = Window.partitionBy("doc_id", "text_id", "run")
-    found = found.withColumn("before", F.sum("words").over(run.orderBy("seq")) - F.col("words"))
+    found = found.withColumn("through", F.sum("words").over(run.orderBy("seq"))).withColumn("before", F.col("through") - F.col("words"))
     ahead = run.orderBy("before").rangeBetween(0, min_words - 1)
-    enough = F.sum("words").over(ahead) >= min_words
-    return settle(found.select(
-        *PLACE, "run", "line", "rank",
-        F.when(enough, F.count("*").over(ahead)).alias("n"), F.max("line").over(ahead).alias("last"),
-    ))
+    needed = run.orderBy("through").rangeBetween(0, min_words - 1)  # up to the last line that cannot do without this one
+    found = found.withColumn("n", F.when(F.sum("words").over(ahead) >= min_words, F.count("*").over(ahead)))
+    most = F.when(F.col("n").isNotNull(), F.greatest("n", F.count("*").over(needed)))
+    return settle(found.select(*PLACE, "run", "line", "rank", "n", most.alias("most"), F.col("line").alias("last")))
 
 
 def _later_copies(named: DataFrame) -> DataFrame:
@@ -76,21 +79,23 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     least ``min_words`` words, except where it occurs first.
     """
     state = _repeated_lines(_lines(docs, id_col, text_col), min_words)
-    longest = state.agg(F.max("n")).first()[0] or 0
+    longest = state.agg(F.max("most")).first()[0] or 0
     found, size = None, 1
     while size <= longest:
-        starts = state.where((F.col("n") >= size) & (F.col("n") < 2 * size))
+        lengths = F.sequence(F.greatest("n", F.lit(size)), F.least("most", F.lit(2 * size - 1)))
+        starts = state.where((F.col("most") >= size) & (F.col("n") < 2 * size)).withColumn("n", F.explode(lengths))
         if size == 1:
             named = starts.withColumn("end_rank", F.col("rank"))
         else:
-            ends = state.select("doc_id", "text_id", F.col("seq").alias("end_seq"), F.col("rank").alias("end_rank"))
+            starts = starts.drop("last")
+            ends = state.select("doc_id", "text_id", F.col("seq").alias("end_seq"), F.col("rank").alias("end_rank"), "last")
             same = starts["doc_id"].eqNullSafe(ends["doc_id"]) & (starts["text_id"] == ends["text_id"])
-            named = starts.join(ends, same & (starts["seq"] + starts["n"] - size == ends["end_seq"])).select(*(starts[c] for c in starts.columns), "end_rank")
+            named = starts.join(ends, same & (starts["seq"] + starts["n"] - size == ends["end_seq"])).select(*(starts[c] for c in starts.columns), "end_rank", "last")
         copies = _later_copies(named)
         found = copies if found is None else found.unionByName(copies)
         if 2 * size <= longest:
             ahead = Window.partitionBy("doc_id", "text_id", "run").orderBy("seq")
-            pairs = state.withColumn("next", F.coalesce(F.lead("rank", size).over(ahead), F.lit(-1)))
+            pairs = state.withColumn("next", F.coalesce(F.lead("rank", size).over(ahead), F.lit(-1))).withColumn("last", F.lead("last", size).over(ahead))
             state = settle(pairs.join(_ranked(pairs, "rank", "next"), ["rank", "next"]).drop("rank", "next").withColumnRenamed("new_rank", "rank"))
         size *= 2
     return found if found is not None else _later_copies(state.withColumn("end_rank", F.col("rank")).where("n > 0"))

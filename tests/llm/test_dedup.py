@@ -114,7 +114,7 @@ def test_exact_duplicates_on_odd_rows(table, odd_rows):
 
 
 def slow_passages(rows, min_words):
-    """Cut every passage that an earlier place has, one document after the other."""
+    """Cut every run of lines with enough words that an earlier place has, one document after the other."""
     seen, out = set(), {}
     for i, text in sorted(rows):
         lines = text.split("\n")
@@ -128,7 +128,6 @@ def slow_passages(rows, min_words):
                     key = tuple(x for _, x in kept[a : b + 1])
                     cut |= set(range(kept[a][0], kept[b][0] + 1)) if key in seen else set()
                     seen.add(key)
-                    break
         out[i] = "\n".join(x for k, x in enumerate(lines) if k not in cut)
     return out
 
@@ -147,6 +146,12 @@ def test_repeated_passages_match_brute_force(table):
     assert got == slow_passages(rows, 12)
 
 
+def test_short_lines_at_the_end_of_a_repeated_run_go_with_it(table):
+    run = "\n".join(" ".join(f"{name}{k}" for k in range(n)) for name, n in (("a", 30), ("b", 30), ("c", 10), ("d", 5)))
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_passages(table([(1, run + "\nfirst"), (2, "own\n" + run + "\nsecond")])).collect()}
+    assert got == {1: run + "\nfirst", 2: "own\nsecond"}
+
+
 def test_repeated_passages_on_odd_rows(table, odd_rows):
     passage = " ".join(f"p{k}" for k in range(60))
     docs = table([*odd_rows, (8, "own start\n" + passage), (9, passage + "\nown end"), (9, passage + "\nown end")])
