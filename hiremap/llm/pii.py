@@ -2,7 +2,7 @@
 
 A character takes part in an e-mail address, IP address, card or phone number
 only near a digit or an @.  The tagger therefore reads overlapping windows over
-all such places; the rest of a text cannot hold a span.
+all such places, and on from there while a span goes on.
 """
 
 from __future__ import annotations
@@ -66,14 +66,24 @@ def windows(text: str) -> list[int]:
     """Starts of windows over every place near a digit or an @, half a window apart."""
     starts, covered = [], -REACH - 1
     for m in TRIGGER.finditer(text):
-        if m.start() + REACH <= covered or covered >= len(text):
-            continue
-        at = max(0, m.start() - REACH) if m.start() - REACH > covered else covered - WINDOW // 2
-        starts.append(at)
-        covered = at + WINDOW
+        while covered < min(m.start() + REACH, len(text)):
+            at = max(0, m.start() - REACH) if m.start() - REACH > covered else covered - WINDOW // 2
+            starts.append(at)
+            covered = at + WINDOW
     return starts
 
 
+def further_windows(length: int, read: dict[int, np.ndarray]) -> list[int]:
+    """Starts of windows half a window on from those in ``read`` where a tagged span runs into text that no window covers."""
+    starts, more = sorted(read), set()
+    for before, at, after in zip([-WINDOW - 1, *starts], starts, [*starts[1:], length + WINDOW]):
+        if read[at][0] and at > 0 and before + WINDOW < at:
+            more.add(max(0, at - WINDOW // 2))
+        if read[at][-1] and at + WINDOW < min(after, length):
+            more.add(at + WINDOW // 2)
+    return sorted(more)
+
+
 def _cut(text: str, at: int) -> np.ndarray:
     """The symbols of a window, with blanks beyond the text's end."""
     part = symbols(text[at : at + WINDOW])
@@ -142,7 +152,7 @@ def fit(examples: list[tuple[str, list[Span]]], epochs: int = 6, seed: int = 0)
     return CharTagger(1 + 2 * len(KINDS), seed=seed).fit(chars, labels, epochs=epochs, seed=seed)
 
 
-def _tagged_spans(text: str, starts: list[int], labels: np.ndarray) -> list[Span]:
+def _tagged_spans(text: str, starts: list[int], labels: list[np.ndarray]) -> list[Span]:
     """Spans over all windows of a text; where two overlap, each character counts where it is further from the edge."""
     joined: dict[int, int] = {}
     depth: dict[int, int] = {}
@@ -190,15 +200,19 @@ def whole(text: str, span: Span) -> bool:
 
 def all_spans(texts: list[str], tagger: CharTagger, batch: int = 512) -> list[tuple[list[Span], list[Span]]]:
     """(pattern spans, all spans) of each text; tagged spans are added where no pattern span lies."""
+    read: list[dict[int, np.ndarray]] = [{} for _ in texts]  # labels by the start of their window
     places = [(n, at) for n, text in enumerate(texts) for at in windows(text)]
-    labels = [tagger.label(np.stack([_cut(texts[n], at) for n, at in places[k : k + batch]])) for k in range(0, len(places), batch)]
-    rows = np.concatenate(labels) if labels else np.empty((0, WINDOW), np.int8)
-    of = np.array([n for n, _ in places])
+    while places:
+        for k in range(0, len(places), batch):
+            part = places[k : k + batch]
+            for (n, at), row in zip(part, tagger.label(np.stack([_cut(texts[n], at) for n, at in part]))):
+                read[n][at] = row
+        places = [(n, at) for n in sorted({n for n, _ in places}) for at in further_windows(len(texts[n]), read[n])]
     out = []
     for n, text in enumerate(texts):
         base = pattern_spans(text)
-        low, high = np.searchsorted(of, [n, n + 1])
-        added = _tagged_spans(text, [at for _, at in places[low:high]], rows[low:high]) if high > low else []
+        starts = sorted(read[n])
+        added = _tagged_spans(text, starts, [read[n][at] for at in starts])
         taken = np.zeros(len(text) if added else 0, bool)
         for _, start, end in base if added else ():
             taken[start:end] = True

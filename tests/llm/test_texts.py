@@ -129,6 +129,27 @@ def test_tagger_slopes_match_differences():
         assert abs(slope - slopes[name][at]) < 1e-3
 
 
+def test_windows_reach_to_both_sides_of_every_digit_and_at():
+    rng = random.Random(2)
+    for text in ["-" * 40 + "1" + "-" * 94 + "@" + "-" * 60, *("".join(rng.choices("-1@", (60, 1, 1), k=700)) for _ in range(200))]:
+        covered = {k for at in pii.windows(text) for k in range(at, at + pii.WINDOW)}
+        for k, char in enumerate(text):
+            assert char == "-" or covered.issuperset(range(max(0, k - pii.REACH), min(len(text), k + pii.REACH)))
+
+
+def test_a_tagged_span_is_followed_beyond_its_window():
+    """Made-up addresses, longer than a window on either side of their @."""
+
+    class AllButTildes:
+        def label(self, chars):
+            return np.where((chars == ord("~")) | (chars == 32) & (np.roll(chars, 1, 1) == 32), 0, 2)
+
+    for name, host in (("n" * 20, "h" * 150 + ".example"), ("n" * 150, "host.example"), ("n" * 150, "h" * 150 + ".example")):
+        said = f"{name} @ {host}"
+        base, every = pii.all_spans(["~" * 130 + said + "~" * 130], AllButTildes())[0]
+        assert base == [] and every == [("email", 130, 130 + len(said))]
+
+
 def test_personal_data_keeps_pattern_spans_and_adds_missed_ones(table, odd_rows):
     rng = random.Random(8)
     model = pii.fit(pii.labelled_spans([prose(rng) for _ in range(50)], examples=1200))
