@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hiremap.llm.frames import broadcast_if_small, free_name, settle
 
 WORD = r"[^\x20\x09-\x0D]+"
+FEW_WORDS = 10_000
 
 
 def word_count(text_col: str) -> Column:
@@ -102,36 +103,65 @@ def _with_rates(rows: DataFrame, plan: DataFrame, max_copies: int, seed: int) ->
     return rows.withColumn("turn", F.when(part > 1e-6, u / part))
 
 
-def _extra_copies(rated: DataFrame, plan: DataFrame, bands: int = 1 << 16) -> DataFrame:
-    """(of, until, picks): per source the last turn that is taken, and the ids that fill the words left after it.
+def _last_steps(waiting: DataFrame) -> DataFrame:
+    """(of, after, until, room): the steps that use up ``room``, found document by document.
 
-    Words are summed per band of turns first; only the band in which the
-    target is reached is looked at document by document.
+    Of each size only as many documents matter as fit into the room, and the
+    one after them, so their number depends on the room and not on the source.
     """
-    sure = rated.groupBy("source").agg(F.sum(F.col("whole") * F.col("mix_size")).alias("sure"))
-    room = settle(plan.join(sure.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select("of", (F.round("target") - F.col("sure")).alias("room")))
-    waiting = rated.where("turn is not null").select("source", "mix_id", "mix_size", "turn", F.floor(F.col("turn") / (F.col("turn") + 1) * bands).alias("band"))
-    in_order = Window.partitionBy("source").orderBy("band")
-    sums = waiting.groupBy("source", "band").agg(F.sum("mix_size").alias("words")).withColumn("reached", F.sum("words").over(in_order))
-    edges = sums.join(broadcast_if_small(room), F.col("source").eqNullSafe(F.col("of"))).where("reached > room")
-    edges = settle(edges.groupBy("of").agg(F.min("band").alias("edge"), F.min_by(F.col("room") - F.col("reached") + F.col("words"), "band").alias("room")))
-    near = settle(waiting.join(broadcast_if_small(edges), F.col("source").eqNullSafe(F.col("of")) & (F.col("band") >= F.col("edge"))))
-    inside = near.where("band = edge").withColumn("reached", F.sum("mix_size").over(Window.partitionBy("source").orderBy("turn")))
-    taken = inside.where("reached <= room").groupBy("source").agg(F.max("turn").alias("until"), F.max("reached").alias("reached")).withColumnRenamed("source", "taker")
-    ends = settle(edges.join(taken, F.col("of").eqNullSafe(F.col("taker")), "left").select(
-        "of", F.coalesce("until", F.col("edge") / bands / (1 - F.col("edge") / bands) * (1 - 1e-12)).alias("until"),
-        (F.col("room") - F.coalesce("reached", F.lit(0))).alias("room"),
-    ))
-    free = near.drop("of", "room").join(broadcast_if_small(ends), F.col("source").eqNullSafe(F.col("of"))).where("turn > until and mix_size > 0 and mix_size <= room and mix_id is not null")
-    sizes = free.groupBy("of", "room", "mix_size").agg(F.min("mix_id").alias("id")).groupBy("of", "room").agg(F.sort_array(F.collect_list(F.struct("mix_size", "id")), asc=False).alias("sizes"))
-    nobody = F.slice(F.transform("sizes", lambda x: x["id"]), 1, 0)
-    filled = F.aggregate(
-        "sizes", F.struct(F.col("room").alias("room"), nobody.alias("ids")),
-        lambda acc, x: F.when(x["mix_size"] <= acc["room"], F.struct((acc["room"] - x["mix_size"]).alias("room"), F.concat(acc["ids"], F.array(x["id"])).alias("ids"))).otherwise(acc),
+    nth = F.row_number().over(Window.partitionBy("of", "mix_size").orderBy("turn"))
+    first = waiting.where("turn > after and mix_size <= room").withColumn("nth", nth).where("(nth - 1) * mix_size <= room")
+    turns = first.groupBy("of", "after", "room", "turn").agg(F.min("mix_size").alias("least"), F.sum("mix_size").alias("words"))
+    queues = turns.groupBy("of", "after", "room").agg(F.array_sort(F.collect_list(F.struct("turn", "least", "words"))).alias("queue"))
+    step = lambda after, until, room: F.struct(after.alias("after"), until.alias("until"), room.alias("room"))
+    state = lambda after, room, left, steps: F.struct(after.alias("after"), room.alias("room"), left.alias("left"), steps.alias("steps"))
+    forever = F.lit(float("inf"))
+    none_yet = F.slice(F.array(step(F.col("after"), forever, F.col("room"))), 1, 0)
+    steps = F.aggregate(
+        "queue", state(F.col("after"), F.col("room"), F.col("room"), none_yet),
+        lambda now, x: F.when(x["words"] <= now["left"], state(now["after"], now["room"], now["left"] - x["words"], now["steps"]))
+        .when(x["least"] > now["room"], now)
+        .otherwise(state(x["turn"], now["left"], now["left"], F.concat(now["steps"], F.array(step(now["after"], x["turn"], now["room"]))))),
+        lambda now: F.concat(now["steps"], F.array(step(now["after"], forever, now["room"]))),
     )
-    picks = sizes.select(F.col("of").alias("picker"), filled["ids"].alias("picks"))
-    enough = room.select("of").join(ends.select(F.col("of").alias("ended"), "until"), F.col("of").eqNullSafe(F.col("ended")), "left")
-    return settle(enough.join(picks, F.col("of").eqNullSafe(F.col("picker")), "left").select("of", F.coalesce("until", F.lit(float("inf"))).alias("until"), "picks"))
+    return queues.select("of", F.explode(steps).alias("step")).select("of", "step.*")
+
+
+def _extra_copies(rated: DataFrame, plan: DataFrame, bands: int = 1 << 16) -> DataFrame:
+    """(of, steps): per source the stretches of turns, each with the ``room`` in words that bounds the documents taken in it.
+
+    Documents are taken in turn order as long as they fit into the words left;
+    one that does not fit is passed over.  Each step ends at such a document,
+    and the next goes on after it with the documents that still fit, until none
+    is passed over.  Words are summed per band of turns first; only the band in
+    which a step ends is looked at document by document.  Once ``FEW_WORDS`` or
+    fewer are left, all further steps are found at once.
+    """
+    sure = rated.groupBy("source").agg(F.sum(F.col("whole") * F.col("mix_size")).alias("sure"))
+    room = F.round("target") - F.col("sure")
+    state = settle(plan.join(sure.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select("of", F.lit(0.0).alias("after"), room.alias("room")))
+    band = F.floor(F.col("turn") / (F.col("turn") + 1) * bands)
+    waiting = settle(rated.where("turn is not null and mix_size > 0").select("source", "mix_size", "turn", band.alias("band")))
+    same, steps = F.col("source").eqNullSafe(F.col("of")), None
+    while True:
+        fitting = waiting.join(broadcast_if_small(state), same).where("turn > after and mix_size <= room")
+        sums = fitting.groupBy("of", "room", "band").agg(F.sum("mix_size").alias("words")).withColumn("reached", F.sum("words").over(Window.partitionBy("of").orderBy("band")))
+        edges = sums.where("reached > room").groupBy(F.col("of").alias("edge_of")).agg(F.min("band").alias("edge"), F.min_by(F.col("reached") - F.col("words"), "band").alias("before"))
+        edges = settle(edges)
+        inside = fitting.join(broadcast_if_small(edges), F.col("of").eqNullSafe(F.col("edge_of")) & (F.col("band") == F.col("edge")))
+        inside = inside.withColumn("reached", F.col("before") + F.sum("mix_size").over(Window.partitionBy("of").orderBy("turn")))
+        over = F.col("reached") > F.col("room")
+        ends = inside.groupBy(F.col("of").alias("ended")).agg(
+            F.min(F.when(over, F.col("turn"))).alias("until"), F.coalesce(F.max(F.when(~over, F.col("reached"))), F.min("before")).alias("taken")
+        )
+        step = settle(state.join(ends, F.col("of").eqNullSafe(F.col("ended")), "left").select("of", "after", F.coalesce("until", F.lit(float("inf"))).alias("until"), "room", "taken"))
+        steps = step if steps is None else steps.unionByName(step)
+        left = F.col("room") - F.col("taken")
+        state = step.where(left > FEW_WORDS).select("of", F.col("until").alias("after"), left.alias("room"))
+        if state.isEmpty():
+            few = settle(steps.where((left > 0) & (left <= FEW_WORDS)).select("of", F.col("until").alias("after"), left.alias("room")))
+            steps = steps.drop("taken").unionByName(_last_steps(waiting.join(broadcast_if_small(few), same)))
+            return settle(steps.groupBy("of").agg(F.collect_list(F.struct("after", "until", "room")).alias("steps")))
 
 
 def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> list[Column]:
@@ -139,8 +169,10 @@ def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> list
 
 
 def _copies() -> Column:
-    picked = F.coalesce(F.array_contains("picks", F.col("mix_id")), F.lit(False))
-    return F.col("whole") + (F.coalesce(F.col("turn") <= F.col("until"), F.lit(False)) | picked).cast("int")
+    """Whole copies and one more for documents taken in turn; those without words need no room and follow their rate."""
+    turn, size = F.col("turn"), F.col("mix_size")
+    taken = F.exists("steps", lambda s: (turn > s["after"]) & (turn < s["until"]) & (size <= s["room"]))
+    return F.col("whole") + F.coalesce(F.when(size > 0, taken).otherwise(turn <= 1), F.lit(False)).cast("int")
 
 
 def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", max_copies: int = 3, seed: int = 0) -> DataFrame:
@@ -149,7 +181,7 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
     ``taken`` is ``copies`` times the row's words.  Null and empty texts have
     no words; they never count towards a target.  A null source is a source
     like any other.  The same input gives the same mix; rows that repeat an id
-    are treated alike.
+    and a size are treated alike.
     """
     sized = settle(docs.select(*_sized(docs, id_col, text_col, source_col)))
     return _mixed(sized, sized, max_copies, seed).select(F.col("mix_id").alias("doc_id"), F.col("mix_size").alias("size"), "source_size", "target", "copies", (F.col("copies") * F.col("mix_size")).alias("taken"))

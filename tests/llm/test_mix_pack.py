@@ -44,6 +44,17 @@ def test_mixture_meets_capped_targets(table):
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in got)
 
 
+def test_a_document_that_does_not_fit_is_passed_over(table):
+    """Ten long texts lie among short ones; what no long one fits into is filled with short ones in turn."""
+    rng = random.Random(4)
+    short = [(i, "w " * rng.randint(10, 59), "a") for i in range(1000)]
+    words = sum(len(text.split()) for _, text, _ in short)
+    rows = [*short, *((2000 + k, "w " * (words * 9 // 10), "a") for k in range(10)), (3000, "w " * (words * 10), "b")]
+    got = mixing.mixture(table(rows)).where("doc_id < 3000").collect()
+    room = got[0]["target"] - sum(r["taken"] for r in got)
+    assert -1 <= room < min(r["size"] for r in got if r["copies"] == 0)
+
+
 def test_balanced_rates_reach_another_mean_length(spark):
     sizes = spark.createDataFrame([("a", k % 20 + 1) for k in range(2000)], "source string, size long")
     plan = mixing.balanced_rates(sizes, mixing.source_targets(sizes), length_factor=1.2).first()
