@@ -175,28 +175,29 @@ def _copies() -> Column:
     return F.col("whole") + F.coalesce(F.when(size > 0, taken).otherwise(turn <= 1), F.lit(False)).cast("int")
 
 
-def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", max_copies: int = 3, seed: int = 0) -> DataFrame:
+def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", max_copies: int = 3, seed: int = 0, length_factor: float = 1.0) -> DataFrame:
     """(doc_id, size, source_size, target, copies, taken): how often the mix takes each row, in whole copies.
 
     ``taken`` is ``copies`` times the row's words.  Null and empty texts have
     no words; they never count towards a target.  A null source is a source
     like any other.  The same input gives the same mix; rows that repeat an id
-    and a size are treated alike.
+    and a size are treated alike.  ``length_factor`` is the wanted mean document
+    length of each source over its own.
     """
     sized = settle(docs.select(*_sized(docs, id_col, text_col, source_col)))
-    return _mixed(sized, sized, max_copies, seed).select(F.col("mix_id").alias("doc_id"), F.col("mix_size").alias("size"), "source_size", "target", "copies", (F.col("copies") * F.col("mix_size")).alias("taken"))
+    return _mixed(sized, sized, max_copies, seed, length_factor).select(F.col("mix_id").alias("doc_id"), F.col("mix_size").alias("size"), "source_size", "target", "copies", (F.col("copies") * F.col("mix_size")).alias("taken"))
 
 
-def _mixed(sized: DataFrame, rows: DataFrame, max_copies: int, seed: int) -> DataFrame:
+def _mixed(sized: DataFrame, rows: DataFrame, max_copies: int, seed: int, length_factor: float) -> DataFrame:
     """``rows`` with ``copies``, decided over all rows of ``sized``."""
     sizes = sized.select(F.col("mix_source").alias("source"), F.col("mix_size").alias("size"))
-    plan = balanced_rates(sizes, source_targets(sizes, max_copies))
+    plan = balanced_rates(sizes, source_targets(sizes, max_copies), length_factor)
     extra = _extra_copies(_with_rates(sized, plan, max_copies, seed), plan)
     rated = _with_rates(rows, plan, max_copies, seed)
     return rated.join(broadcast_if_small(extra), F.col("mix_source").eqNullSafe(F.col("of"))).withColumn("copies", _copies())
 
 
-def take_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", max_copies: int = 3, seed: int = 0) -> DataFrame:
+def take_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", max_copies: int = 3, seed: int = 0, length_factor: float = 1.0) -> DataFrame:
     """The rows of ``docs`` as often as :func:`mixture` takes them, in their columns.
 
     The decisions are made from a narrow table and applied as the texts are
@@ -204,4 +205,4 @@ def take_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     sized = settle(docs.select(*_sized(docs, id_col, text_col, source_col)))
     whole = docs.select(F.struct(*docs.columns).alias("row"), *_sized(docs, id_col, text_col, source_col))
-    return _mixed(sized, whole, max_copies, seed).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).where("copies > 0").select("row.*")
+    return _mixed(sized, whole, max_copies, seed, length_factor).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).where("copies > 0").select("row.*")

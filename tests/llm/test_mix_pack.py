@@ -64,6 +64,12 @@ def test_balanced_rates_reach_another_mean_length(spark):
     assert (rate * size).sum() / rate.sum() == pytest.approx(1.2 * size.mean(), rel=1e-6)
 
 
+def test_mixture_can_prefer_longer_documents(table):
+    docs = table([(i, "w " * (i % 20 + 1), "a") for i in range(2000)])
+    got = mixing.take_mixture(docs, length_factor=1.2).selectExpr("avg(size(split(trim(text), ' ')))").first()[0]
+    assert got == pytest.approx(1.2 * 10.5, rel=0.05)
+
+
 def test_mixture_on_odd_rows(table, odd_rows):
     got = mixing.mixture(table(odd_rows)).collect()
     assert len(got) == len(odd_rows) and {r["size"] for r in got if r["doc_id"] in (1, 2, 3)} == {0}
