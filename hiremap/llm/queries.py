@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremap.llm import exact_dedup, fingerprints, language, line_dedup, mixing, near_dedup, packing, pii, quality, toxicity
+from hiremap.llm import exact_dedup, fingerprints, language, line_dedup, mixing, near_dedup, packing, pii, quality, search, toxicity, warc
 from hiremap.llm.frames import id_bucket, read_documents
+from hiremap.session import checkpoint_dir
 
 LABEL_FOLDS, LANGUAGE_FOLDS = 5, 3
 SAMPLE_PER_LABEL = 4000  # labelled texts that the toxicity model learns from, per label
@@ -94,3 +96,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     sample = language.learning_sample(docs, id_bucket("doc_id", LANGUAGE_FOLDS) != 1, SAMPLE_PER_LANGUAGE)
     found = language.identify_languages(docs, language.fit(sample["text"].tolist(), sample["lang"].tolist()))
     return found.select("doc_id", (id_bucket("doc_id", LANGUAGE_FOLDS) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each ``benchmark`` item best, from an index of all documents."""
+    index = search.build_index(read_documents(spark, tables_dir), f"{checkpoint_dir(spark)}/index-{uuid.uuid4().hex}")
+    found = search.search(spark, index, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload, and the earlier page it repeats."""
+    folder = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
+    captures = warc.capture_index(spark, folder)
+    ids = [F.col(c).cast("bigint").alias(c) for c in ("page_id", "refers_to")]
+    return captures.select(ids[0], "payload_bytes", "payload_digest", "record_type", ids[1], "url_key", "captured_at")
