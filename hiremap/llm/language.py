@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,31 +91,70 @@ def lookup(slots: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return first
 
 
+def distinct_grams(text: str | None) -> np.ndarray:
+    return np.unique(np.concatenate([*gram_hashes(text), np.empty(0, np.uint64)]))
+
+
 def fit(texts: list[str], languages: list[str], slots: int = 1 << 20, min_share: float = 0.01) -> LanguageFilters:
     """Filters of the n-grams that at least ``min_share`` of a language's texts contain (and two texts, if it has more)."""
-    names = sorted(set(languages))
+    own: dict[str, np.ndarray] = {}
+    for name in set(languages):
+        known = [distinct_grams(t) for t, lang in zip(texts, languages) if lang == name]
+        grams, seen = np.unique(np.concatenate(known), return_counts=True)
+        own[name] = grams[seen >= least_texts(len(known), min_share)]
+    return filters_of(own, slots)
+
+
+def least_texts(texts: int, min_share: float) -> float:
+    return max(min(2, texts), min_share * texts)
+
+
+def fit_sample(sample: DataFrame, slots: int = 1 << 20, min_share: float = 0.01) -> LanguageFilters:
+    """:func:`fit` on (text, lang) rows; n-grams are counted where the texts are, and only those that make a filter are collected."""
+
+    def run(batches):
+        for batch in batches:
+            for text, lang in zip(*(c.to_pylist() for c in batch.columns)):
+                grams = distinct_grams(text).view(np.int64)
+                yield pa.record_batch([pa.array(grams), pa.array([lang] * grams.size, pa.string())], names=["gram", "lang"])
+
+    sizes = dict(map(tuple, sample.groupBy("lang").count().collect()))
+    least = F.create_map([F.lit(x) for lang, texts in sizes.items() for x in (lang, least_texts(texts, min_share))]) if sizes else F.lit(None)
+    seen = sample.select("text", "lang").mapInArrow(run, "gram bigint, lang string").groupBy("lang", "gram").count()
+    own = seen.where(F.col("count") >= least[F.col("lang")]).select("lang", "gram").toPandas() if sizes else None
+    return filters_of({name: own["gram"][own["lang"] == name].to_numpy(np.int64).view(np.uint64) for name in sizes}, slots)
+
+
+def filters_of(own: dict[str, np.ndarray], slots: int) -> LanguageFilters:
+    """Filters that hold each language's n-grams."""
+    names = sorted(own)
     filters = np.zeros((slots, max(1, -(-len(names) // 8))), np.uint8)
     for bit, name in enumerate(names):
-        own = [np.unique(np.concatenate([*gram_hashes(t), np.empty(0, np.uint64)])) for t, lang in zip(texts, languages) if lang == name]
-        grams, seen = np.unique(np.concatenate(own), return_counts=True)
-        grams = grams[seen >= max(min(2, len(own)), min_share * len(own))]
+        grams = own[name]
         for p in probes(grams, slots):
             filters[p, bit // 8] |= np.uint8(1 << bit % 8)
     full = np.unpackbits(filters, axis=1, bitorder="little").mean(axis=0)[: len(names)]
     return LanguageFilters(names, filters, full**PROBES)
 
 
-def learning_sample(docs: DataFrame, usable: Column, per_language: int, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> pd.DataFrame:
-    """At most ``per_language`` texts of each language, chosen by a hash of their id."""
+def learning_sample(docs: DataFrame, usable: Column, per_language: int, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """(doc_id, text, lang) of at most ``per_language`` texts of each language, chosen by a hash of their id.
+
+    Ids are drawn first, so that about four times the wanted number are ranked
+    however many documents a language has.
+    """
     known = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")).where(usable)
     known = known.where("lang is not null and text is not null and doc_id is not null")
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= per_language).select("doc_id").distinct()
-    return known.join(F.broadcast(chosen), "doc_id").toPandas().sort_values("doc_id", ignore_index=True)
+    ids = known.select("doc_id", "lang")
+    sizes = ids.groupBy("lang").count().select(F.col("lang").alias("of"), "count")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(4.0 * (per_language + 10) * (1 << 30)) / F.col("count")
+    turn = Window.partitionBy("lang").orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)), "doc_id")
+    chosen = ids.join(sizes, F.col("lang") == F.col("of")).where(drawn).withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= per_language).select("doc_id").distinct()
+    return known.join(F.broadcast(chosen), "doc_id")
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, lang_pred, score) for every row, from its whole text."""
+    """(doc_id, lang_pred, score) for every row, from its whole text; ``und`` where a text is null or has no letter."""
 
     def run(batches):
         for batch in batches:

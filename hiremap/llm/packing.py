@@ -39,7 +39,7 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORD_MEMORY:
             self.clear()
-        if word[-1] in ".," and word[:-1].isalpha():
+        if word[-1] in ".," and word[:-1].isalpha() and not CONTEXT_CASE.intersection(word):
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isalpha() and not CONTEXT_CASE.intersection(word) and is_normalized("NFC", word):
             ids = self[word.lower()] if word.lower() != word else self.plain_ids(word)

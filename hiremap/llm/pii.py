@@ -21,7 +21,7 @@ KINDS = ["email", "ip", "card", "phone"]
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 PATTERNS = {
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -38,7 +38,8 @@ def luhn(digits: str) -> bool:
 def valid(kind: str, said: str) -> bool:
     digits = re.sub("[^0-9]", "", said)
     if kind == "ip":
-        return all(int(part[-4:]) <= 255 and int(part) <= 255 for part in said.split("."))
+        parts = [part.lstrip("0") for part in said.split(".")]  # of any length
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     if kind == "card":
         return 14 <= len(digits) <= 19 and luhn(digits)
     return kind == "email" or 10 <= len(digits) <= 15
@@ -247,7 +248,9 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger, id_col: str = "doc_i
 
 
 def learning_texts(docs: DataFrame, rows: int = 1000, chars: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
-    """Real text to set learning examples in: at most ``chars`` characters of at most ``rows`` documents, chosen by a hash of their id."""
+    """Real text to set learning examples in: at most ``chars`` characters from anywhere in at most ``rows`` documents, chosen by a hash of their id."""
     chosen = docs.select(F.col(id_col).alias("chosen_id")).where("chosen_id is not null").distinct().orderBy(F.xxhash64("chosen_id"), "chosen_id").limit(rows)
-    texts = docs.join(F.broadcast(chosen), docs[id_col] == F.col("chosen_id")).select("chosen_id", F.substring(F.col(text_col).cast("string"), 1, chars).alias("text"))
+    texts = docs.select(F.col(id_col).alias("chosen_id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "chosen_id")
+    start = F.pmod(F.xxhash64("chosen_id"), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
+    texts = texts.select("chosen_id", F.substring("text", start.cast("int"), F.lit(chars)).alias("text"))
     return [row["text"] for row in texts.orderBy("chosen_id", "text").collect() if row["text"]]

@@ -17,31 +17,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_MEMORY = 300_000
+SHAPED = 64
+BUCKETS = 1 << 18
 LETTERS = re.compile(r"[^\W\d_]+")
 DIGITS = re.compile(r"\d+")
 
 
-def word_features(word: str, buckets: int) -> tuple[int, int]:
-    """Buckets of the word itself and of its shape, such as ``Aa.`` or ``a###``."""
-    shape = LETTERS.sub(lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "Aa" if m[0][0].isupper() else "a", DIGITS.sub("0", word[:64]))
-    return zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) % buckets, zlib.crc32(b"=" + shape.encode("utf-8", "surrogatepass")) % buckets
+def word_features(word: str, buckets: int) -> tuple[int, ...]:
+    """Buckets of the word itself and of its shape, such as ``Aa.`` or ``a###``; long words have one for every ``SHAPED`` characters."""
+    shapes = [
+        LETTERS.sub(lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "Aa" if m[0][0].isupper() else "a", DIGITS.sub("0", word[k : k + SHAPED]))
+        for k in range(0, len(word), SHAPED)
+    ]
+    return zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) % buckets, *(zlib.crc32(b"=" + s.encode("utf-8", "surrogatepass")) % buckets for s in shapes)
 
 
 def text_features(text: str | None, buckets: int, memory: dict) -> tuple[np.ndarray, np.ndarray]:
     """(buckets, values): roots of the shares of words, word shapes and repeats of the word before; bucket 0 is always 1."""
     words = (text or "").split()
     shares: dict[int, int] = {}
+    pieces = 0
     for word, times in Counter(words).items():
         known = memory.get(word)
         if known is None:
             if len(memory) >= WORD_MEMORY:
                 memory.clear()
             known = memory[word] = word_features(word, buckets)
+        pieces += times * (len(known) - 1)
         for bucket in known:
             shares[bucket] = shares.get(bucket, 0) + times
     if repeats := sum(map(str.__eq__, words, words[1:])):
         shares[1] = shares.get(1, 0) + repeats
-    values = np.sqrt(np.fromiter(shares.values(), float, len(shares)) / max(1, len(words)))
+    values = np.sqrt(np.fromiter(shares.values(), float, len(shares)) / max(1, pieces))
     return np.append(np.fromiter(shares, np.int64, len(shares)), 0), np.append(values, 1.0)
 
 
@@ -61,16 +68,26 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - place[:, None], -500, 500))) if texts else np.empty((0, self.thresholds.size))
 
 
-def fit(texts: list[str | None], grades: np.ndarray, n_grades: int, buckets: int = 1 << 18, rounds: int = 250, penalty: float = 1e-4) -> OrdinalModel:
-    """Fit by gradient steps over all given texts; ``grades`` run from 0 to ``n_grades`` - 1.
+def described(text: str | None, memory: dict, buckets: int = BUCKETS) -> np.ndarray:
+    """A text's features as one array: the buckets, then their values."""
+    return np.concatenate(text_features(text, buckets, memory))
+
+
+def fit(texts: list[str | None], grades: np.ndarray, n_grades: int, **options) -> OrdinalModel:
+    """:func:`fit_features` on the features of whole texts."""
+    memory: dict = {}
+    return fit_features([described(t, memory, options.get("buckets", BUCKETS)) for t in texts], grades, n_grades, **options)
+
+
+def fit_features(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, buckets: int = BUCKETS, rounds: int = 250, penalty: float = 1e-4) -> OrdinalModel:
+    """Fit by gradient steps over all given texts, as :func:`described`; ``grades`` run from 0 to ``n_grades`` - 1.
 
     Thresholds are kept in order.  A grade without examples gets no room
     between its thresholds; without any example all tails are near one half.
     """
     if not len(texts):
         return OrdinalModel(np.zeros(buckets), np.arange(n_grades - 1) * 1e-6)
-    memory: dict = {}
-    found = [text_features(t, buckets, memory) for t in texts]
+    found = [(t[: t.size // 2].astype(np.int64), t[t.size // 2 :]) for t in texts]
     rows, values = np.concatenate([b for b, _ in found]), np.concatenate([v for _, v in found])
     used, rows = np.unique(rows, return_inverse=True)
     of = np.repeat(np.arange(len(found)), [b.size for b, _ in found])

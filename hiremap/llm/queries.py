@@ -34,15 +34,15 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = id_bucket("rated_id", LABEL_FOLDS) != 0
     grade = F.col("quality") + F.col("quality") * (1 - F.col("toxic"))
     rated = labels.where("quality in (0, 1) and toxic in (0, 1)").select("doc_id", grade.alias("grade"))
-    sample = toxicity.labelled_sample(docs, rated, "grade", usable, SAMPLE_PER_GRADE, values=(0, 1, 2))
-    model = quality.fit(sample["text"].tolist(), sample["label"].to_numpy(), n_grades=3)
+    sample = toxicity.labelled_sample(docs, rated, "grade", usable, SAMPLE_PER_GRADE, quality.described, values=(0, 1, 2))
+    model = quality.fit_features(sample["found"].tolist(), sample["label"].to_numpy(), n_grades=3)
     return quality.grade_texts(docs, model).withColumn("held_out", id_bucket("doc_id", LABEL_FOLDS) == 0)
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.FactorizationMachine:
     """Learned from a bounded sample of the labelled documents that are not held out."""
-    sample = toxicity.labelled_sample(docs, labels, "toxic", id_bucket("rated_id", LABEL_FOLDS) != 0, SAMPLE_PER_LABEL)
-    return toxicity.fit(sample["text"].tolist(), sample["label"].to_numpy())
+    sample = toxicity.labelled_sample(docs, labels, "toxic", id_bucket("rated_id", LABEL_FOLDS) != 0, SAMPLE_PER_LABEL, toxicity.text_terms)
+    return toxicity.fit_terms([found.astype("int64") for found in sample["found"]], sample["label"].to_numpy())
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the ``lang`` column."""
     docs = read_documents(spark, tables_dir)
     sample = language.learning_sample(docs, id_bucket("doc_id", LANGUAGE_FOLDS) != 1, SAMPLE_PER_LANGUAGE)
-    found = language.identify_languages(docs, language.fit(sample["text"].tolist(), sample["lang"].tolist()))
+    found = language.identify_languages(docs, language.fit_sample(sample))
     return found.select("doc_id", (id_bucket("doc_id", LANGUAGE_FOLDS) == 1).alias("held_out"), "lang_pred", "score")
 
 

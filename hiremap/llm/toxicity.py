@@ -23,6 +23,7 @@ from hiremap.llm.frames import free_name
 
 EDGES = "\"'.,;:!?()[]{}<>*_-#%&$|/\\~`«»“”‘’„…"
 TERM_MEMORY = 300_000
+BUCKETS = 1 << 20
 
 
 STEM, STEPS = 5, 3
@@ -89,20 +90,53 @@ def telling_terms(documents: list[np.ndarray], labels: np.ndarray, buckets: int,
     return np.flatnonzero(np.abs(one / n1 - zero / n0) > min_score * np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0)) + 1e-12)
 
 
-def fit(texts: list[str | None], labels: np.ndarray, buckets: int = 1 << 20, factors: int = 4, min_score: float = 4.0, epochs: int = 30, seed: int = 0) -> FactorizationMachine:
-    """Learn from texts labelled 0 or 1; both labels weigh the same, however rare one is.
+def telling_pairs(documents: list[np.ndarray], labels: np.ndarray, most_terms: int = 2048, min_share: float = 0.01, min_gap: float = 0.3, min_score: float = 6.0) -> np.ndarray:
+    """Buckets of terms that go together under one label and not, or less, under the other.
 
-    Terms that do not tell the labels apart are left out, or long documents
-    would drown in them.  Without examples of both labels nothing can be
-    learned, and every score is 0.
+    Either term may be as common under both labels, so neither tells anything
+    alone.  All pairs of the ``most_terms`` most common terms are compared by
+    the gap between their correlations under the two labels.
+    """
+    used, held = np.unique(np.concatenate(documents), return_counts=True)
+    common = np.sort(used[np.argsort(-held, kind="stable")[:most_terms]][np.sort(held)[::-1][:most_terms] >= min_share * len(documents)])
+    together, size = [], []
+    for side in (True, False):
+        chosen = [d for d, label in zip(documents, labels) if (label > 0) == side]
+        table = np.zeros((len(chosen), common.size), np.float32)
+        for row, terms in zip(table, chosen):
+            row[np.isin(common, terms, assume_unique=True)] = 1
+        table -= table.mean(axis=0)
+        spread = np.sqrt((table**2).mean(axis=0))
+        table /= np.where(spread > 0, spread, 1)
+        together.append(table.T @ table / len(chosen))
+        size.append(len(chosen))
+    gap = np.abs(together[0] - together[1])
+    np.fill_diagonal(gap, 0)
+    return common[(gap > max(min_gap, min_score * np.sqrt(1 / size[0] + 1 / size[1]))).any(axis=1)]
+
+
+def text_terms(text: str | None, memory: dict, buckets: int = BUCKETS) -> np.ndarray:
+    return np.array(sorted(term_buckets(text, buckets, memory)), np.int64)
+
+
+def fit(texts: list[str | None], labels: np.ndarray, **options) -> FactorizationMachine:
+    """:func:`fit_terms` on the terms of whole texts."""
+    memory: dict = {}
+    return fit_terms([text_terms(t, memory, options.get("buckets", BUCKETS)) for t in texts], labels, **options)
+
+
+def fit_terms(documents: list[np.ndarray], labels: np.ndarray, buckets: int = BUCKETS, factors: int = 4, min_score: float = 4.0, epochs: int = 30, seed: int = 0) -> FactorizationMachine:
+    """Learn from the terms of texts labelled 0 or 1; both labels weigh the same, however rare one is.
+
+    Terms that do not tell the labels apart, alone or in a pair, are left out,
+    or long documents would drown in them.  Without examples of both labels
+    nothing can be learned, and every score is 0.
     """
     slots = np.zeros(buckets, np.int32)
     labels = np.asarray(labels, float)
     if not 0 < labels.sum() < labels.size:
         return FactorizationMachine(-np.inf, np.zeros(1), np.zeros((1, factors)), slots)
-    memory: dict = {}
-    documents = [np.array(sorted(term_buckets(t, buckets, memory)), np.int64) for t in texts]
-    telling = telling_terms(documents, labels, buckets, min_score)
+    telling = np.union1d(telling_terms(documents, labels, buckets, min_score), telling_pairs(documents, labels))
     slots[telling] = np.arange(1, telling.size + 1)
     documents = [np.append(slots[d][slots[d] > 0], 0) for d in documents]
     rng = np.random.default_rng(seed)
@@ -135,10 +169,12 @@ def fit(texts: list[str | None], labels: np.ndarray, buckets: int = 1 << 20, fac
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, usable: Column, per_label: int, values: tuple[int, ...] = (0, 1), id_col: str = "doc_id", text_col: str = "text") -> pd.DataFrame:
-    """(rated_id, text, label): at most ``per_label`` texts of each label, chosen by a hash of their id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, usable: Column, per_label: int, describe, values: tuple[int, ...] = (0, 1), id_col: str = "doc_id", text_col: str = "text") -> pd.DataFrame:
+    """(rated_id, found, label): what ``describe`` makes of at most ``per_label`` texts of each label, chosen by a hash of their id.
 
-    The sample is bounded whatever the corpus, so it may be held in one place.
+    ``describe`` takes a text and a dict to remember words in, and returns an
+    array of numbers.  It runs where the texts are; only its arrays leave them,
+    so the sample may be held in one place however long a text is.
     ``usable`` is a condition on ``rated_id``.  Other labels, null ids and null
     labels are left out; an id that is labelled twice counts once.
     """
@@ -147,7 +183,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, usable:
     order = F.xxhash64("rated_id"), F.col("rated_id")
     chosen = reduce(DataFrame.unionByName, (rated.where(F.col("label") == v).orderBy(*order).limit(per_label) for v in values))
     texts = docs.select(F.col(id_col).alias("rated_id"), F.col(text_col).cast("string").alias("text"))
-    sample = texts.join(F.broadcast(chosen), "rated_id").select("rated_id", "text", "label").toPandas()
+
+    def run(batches):
+        memory: dict = {}
+        for batch in batches:
+            found = [describe(t, memory).tolist() for t in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.float64())), batch.column(2)], names=["rated_id", "found", "label"])
+
+    joined = texts.join(F.broadcast(chosen), "rated_id").select("rated_id", "text", "label")
+    sample = joined.mapInArrow(run, f"rated_id {dict(joined.dtypes)['rated_id']}, found array<double>, label int").toPandas()
     return sample.drop_duplicates("rated_id").sort_values("rated_id", ignore_index=True)
 
 
@@ -163,7 +207,7 @@ def score_texts(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc
 
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, in their columns."""
+    """The rows of ``docs`` that score below ``threshold``, in their columns; null and empty texts score like unknown terms."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

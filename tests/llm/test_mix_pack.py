@@ -109,6 +109,16 @@ def test_packed_documents_hold_all_tokens(table, odd_rows):
     assert packing.pack_documents(table([]), file).count() == 0
 
 
+def test_token_ids_of_random_words_are_the_tokenizers():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known, rng = Tokenizer.from_file(file), random.Random(2)
+    for _ in range(20_000):
+        text = "".join(rng.choices("TARİHİabß.,' é", k=rng.randrange(12)))
+        assert packing.token_bytes(text, file) == np.array(known.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_stages_keep_the_columns_and_run_on_odd_rows(spark, table, odd_rows, data_root):
     import corpus_pipeline
 

@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -28,6 +30,15 @@ def test_factorization_machine_learns_a_pair_that_single_words_miss():
     assert ((model.scores(texts[1000:]) >= 0.5) == np.array(labels[1000:])).mean() > 0.97
 
 
+def test_factorization_machine_learns_a_pair_that_tells_only_together():
+    """Each word is as common under both labels; texts with both or neither are toxic."""
+    rng = random.Random(0)
+    texts = [" ".join([prose(rng, 8), "grue" * (k % 4 in (1, 3)), "folk" * (k % 4 in (2, 3))]) for k in range(1600)]
+    labels = np.array([int(k % 4 in (0, 3)) for k in range(1600)])
+    model = toxicity.fit(texts[:1200], labels[:1200], epochs=60)
+    assert ((model.scores(texts[1200:]) >= 0.5) == labels[1200:]).mean() > 0.95
+
+
 def test_toxicity_on_odd_rows(table, odd_rows):
     rng = random.Random(1)
     texts = [prose(rng) + " grumblefrot" * (k % 2) for k in range(200)]
@@ -42,7 +53,7 @@ def test_toxicity_on_odd_rows(table, odd_rows):
 
 def test_labelled_sample_is_bounded_and_skips_unusable_labels(spark, table):
     labels = spark.createDataFrame([(i, i % 2) for i in range(50)] + [(None, 1), (60, None), (3, 1)], "doc_id long, toxic int")
-    sample = toxicity.labelled_sample(table([(i, f"t{i}") for i in range(70)]), labels, "toxic", F.col("rated_id") > 4, 10)
+    sample = toxicity.labelled_sample(table([(i, f"t{i}") for i in range(70)]), labels, "toxic", F.col("rated_id") > 4, 10, toxicity.text_terms)
     assert sample["label"].value_counts().to_dict() == {0: 10, 1: 10} and sample["rated_id"].min() > 4
 
 
@@ -58,6 +69,22 @@ def test_quality_grades_are_ordered(table, odd_rows):
     assert quality.grade_texts(table([]), model).count() == 0
 
 
+def test_long_words_count_whole():
+    memory: dict = {}
+    one, other = (quality.text_features("x" * 70 + end, quality.BUCKETS, memory) for end in ("aaaa", "A7-b"))
+    assert len(set(other[0]) - set(one[0])) == 2  # the word and the shape of its end
+
+
+def test_filters_learned_from_a_table_equal_those_from_texts(table):
+    rng = random.Random(5)
+    rows = [(i, prose(rng)) for i in range(60)]
+    sample = language.learning_sample(table(rows), F.lit(True), 1000)
+    assert sample.count() == 60 and language.learning_sample(table(rows), F.lit(True), 7).count() == 7
+    got, want = language.fit_sample(sample, slots=1 << 12), language.fit([t for _, t in rows], ["en"] * 60, slots=1 << 12)
+    assert got.languages == want.languages and (got.slots == want.slots).all()
+    assert language.fit_sample(language.learning_sample(table([]), F.lit(True), 5)).identify("some text") == ("und", 0.0)
+
+
 def test_languages_are_told_apart(table, odd_rows):
     rng = random.Random(4)
     own = {"xx": ["banu", "rake", "tolim", "sur"], "yy": ["græf", "høl", "mørk", "ysk"], "zz": ["baku", "tolen", "surit", "rami"]}
@@ -150,6 +177,18 @@ def test_a_tagged_span_is_followed_beyond_its_window():
         assert base == [] and every == [("email", 130, 130 + len(said))]
 
 
+def test_long_numbers_are_harmless():
+    start = time.time()
+    assert pii.pattern_spans("0" * 5000 + ".0.0.1") == [("ip", 0, 5006)]
+    assert pii.pattern_spans("7" * 100_000 + " 1.2.3." + "9" * 5000) == []
+    assert time.time() - start < 2
+    rng, plain = random.Random(3), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(20_000):
+        text = "".join(rng.choices("12.. a", k=rng.randrange(24)))
+        want = [("ip", m.start(), m.end()) for m in plain.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s for s in pii.pattern_spans(text) if s[0] == "ip"] == want
+
+
 def test_personal_data_keeps_pattern_spans_and_adds_missed_ones(table, odd_rows):
     rng = random.Random(8)
     model = pii.fit(pii.labelled_spans([prose(rng) for _ in range(50)], examples=1200))
