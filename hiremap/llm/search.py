@@ -29,13 +29,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from hiremap.llm.frames import broadcast_if_small
+from hiremap.llm.frames import broadcast_if_small, settle
 from hiremap.session import checkpoint_dir
 
 # ASCII letters in lower case, digits and every byte of a longer character stay; the rest parts terms
 TERM_BYTES = bytes(b if b >= 128 or 48 <= b < 58 or 97 <= b < 123 else b + 32 if 65 <= b < 91 else 32 for b in range(256))
 PIECE_POSTINGS = 200_000
 QUERIES_AT_ONCE = 256
+TEXTS_AT_ONCE = 250
+TASK_POSTINGS = 2_000_000
 EXACT = 2**53  # whole numbers up to here are exact in floating point
 
 
@@ -47,7 +49,7 @@ def count_terms(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, n, terms, tfs): how many terms each text has, its distinct terms and how often each occurs."""
 
     def run(batches):
-        for batch in batches:
+        for batch in (whole.slice(k, TEXTS_AT_ONCE) for whole in batches for k in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             counts = [term_counts(t) for t in batch.column(1).to_pylist()]
             columns = [
                 batch.column(0), pa.array([sum(c.values()) for c in counts], pa.int64()),
@@ -91,6 +93,22 @@ def _strata(batches):
             yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), lists(1), lists(2), *(column(k, pa.int32()) for k in (3, 4, 5))], names=names)
 
 
+def _dealt_by_length(docs: DataFrame) -> DataFrame:
+    """``docs`` by ascending m, in partitions of about ``TASK_POSTINGS`` postings.
+
+    Long documents are few to a partition, and an m that very many documents
+    share is spread over several.
+    """
+    postings = docs.groupBy(F.col("m").alias("of")).agg(F.sum(F.size("tfs")).alias("own"))
+    before = F.coalesce(F.sum("own").over(Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    postings = settle(postings.withColumn("before", before))
+    tasks = (postings.agg(F.sum("own")).first()[0] or 0) // TASK_POSTINGS + 1
+    within = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1 << 20)) / (1 << 20)
+    placed = docs.join(broadcast_if_small(postings), F.col("m") == F.col("of"))
+    placed = placed.withColumn("task", F.floor((F.col("before") + within * F.col("own")) / TASK_POSTINGS))
+    return placed.repartitionByRange(tasks, "task").sortWithinPartitions("m").select("id", "terms", "tfs", "m")
+
+
 @dataclass
 class Index:
     """A stored index: its folder, and how many documents and terms it covers."""
@@ -107,17 +125,15 @@ def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col:
     """Index every whole text of ``docs`` under a new ``folder``.
 
     Texts without terms, null ones included, can never be found and are left
-    out of the counts.  Documents are dealt by length in ranges of even size,
-    so a length that very many share is spread over several tasks; a stratum
-    row holds about ``PIECE_POSTINGS`` postings at most, or one document.
+    out of the counts.  A stratum row holds about ``PIECE_POSTINGS`` postings at
+    most, or one document.
     """
     spark = docs.sparkSession
     count_terms(docs, id_col, text_col).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts").where("n > 0")
     n_docs, n_terms = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     m = F.expr(f"25 + (75 * n * {n_docs}L) div {max(n_terms, 1)}L")
-    by_length = counts.select("id", "terms", "tfs", m.alias("m"))
-    by_length = by_length.repartitionByRange("m", F.xxhash64(F.col("id").cast("string"))).sortWithinPartitions("m")
+    by_length = _dealt_by_length(counts.select("id", "terms", "tfs", m.alias("m")))
     by_length.mapInArrow(_strata, f"m bigint, ids array<{dict(counts.dtypes)['id']}>, terms array<string>, tfs array<int>, docs array<int>, places array<int>").write.parquet(f"{folder}/strata")
     return Index(folder, n_docs, n_terms)
 
