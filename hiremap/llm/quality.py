@@ -87,7 +87,7 @@ def fit_features(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, buc
     """
     if not len(texts):
         return OrdinalModel(np.zeros(buckets), np.arange(n_grades - 1) * 1e-6)
-    found = [(t[: t.size // 2].astype(np.int64), t[t.size // 2 :]) for t in texts]
+    found = [(t[: t.size // 2].astype(np.int64), t[t.size // 2 :]) for t in map(np.asarray, texts)]
     rows, values = np.concatenate([b for b, _ in found]), np.concatenate([v for _, v in found])
     used, rows = np.unique(rows, return_inverse=True)
     of = np.repeat(np.arange(len(found)), [b.size for b, _ in found])

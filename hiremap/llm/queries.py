@@ -42,7 +42,7 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.FactorizationMachine:
     """Learned from a bounded sample of the labelled documents that are not held out."""
     sample = toxicity.labelled_sample(docs, labels, "toxic", id_bucket("rated_id", LABEL_FOLDS) != 0, SAMPLE_PER_LABEL, toxicity.text_terms)
-    return toxicity.fit_terms([found.astype("int64") for found in sample["found"]], sample["label"].to_numpy())
+    return toxicity.fit_terms(sample["found"].tolist(), sample["label"].to_numpy())
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def telling_terms(documents: list[np.ndarray], labels: np.ndarray, buckets: int,
     return np.flatnonzero(np.abs(one / n1 - zero / n0) > min_score * np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0)) + 1e-12)
 
 
-def telling_pairs(documents: list[np.ndarray], labels: np.ndarray, most_terms: int = 2048, min_share: float = 0.01, min_gap: float = 0.3, min_score: float = 6.0) -> np.ndarray:
+def telling_pairs(documents: list[np.ndarray], labels: np.ndarray, most_terms: int = 2048, min_share: float = 0.01, min_gap: float = 0.5, min_score: float = 6.0) -> np.ndarray:
     """Buckets of terms that go together under one label and not, or less, under the other.
 
     Either term may be as common under both labels, so neither tells anything
@@ -136,6 +136,7 @@ def fit_terms(documents: list[np.ndarray], labels: np.ndarray, buckets: int = BU
     labels = np.asarray(labels, float)
     if not 0 < labels.sum() < labels.size:
         return FactorizationMachine(-np.inf, np.zeros(1), np.zeros((1, factors)), slots)
+    documents = [np.asarray(terms, np.int64) for terms in documents]
     telling = np.union1d(telling_terms(documents, labels, buckets, min_score), telling_pairs(documents, labels))
     slots[telling] = np.arange(1, telling.size + 1)
     documents = [np.append(slots[d][slots[d] > 0], 0) for d in documents]
