@@ -14,6 +14,7 @@ of the same list or at its parent's end; void elements never open.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -27,6 +28,7 @@ VOID = frozenset(
 SKIPPED = frozenset(("script", "style", "template"))
 LIST_SCOPE = frozenset(("ul", "ol", "menu"))
 MAX_BLOCKS = 10
+LONG_REFERENCE = re.compile("&#([0-9]{8,})")
 
 LINK_TYPE = T.StructType([
     T.StructField("pos", T.IntegerType()),
@@ -202,10 +204,15 @@ class PageReader(HTMLParser):
         self._pop_to(0)
 
 
+def _plain_reference(match) -> str:
+    digits = match[1].lstrip("0")
+    return f"&#{digits or 0}" if len(digits) <= 7 else "&#65533"  # beyond any character
+
+
 def read_page(html, want_links=True, want_text=False, want_h1=False, want_blocks=False):
     """Parse one document; returns a dict with the requested outputs."""
     reader = PageReader(want_links, want_text, want_h1, want_blocks)
-    reader.feed(html)
+    reader.feed(LONG_REFERENCE.sub(_plain_reference, html))
     reader.finish()
     out = {}
     if want_links:

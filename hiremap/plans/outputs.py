@@ -6,8 +6,8 @@
 - The seven-posting and blank-location reports: a new ``run_ts`` snapshot
   partition per run.
 - The dated and staged reports: the roster itself is replaced by its
-  enriched version through a staged swap.  Rows beyond a head limit are
-  carried through unchanged, never dropped.
+  enriched version, of which only the changed partitions are written.  Rows
+  beyond a head limit are carried through unchanged, never dropped.
 - The roster intake: the validated roster and a quarantine of invalid rows.
 """
 
@@ -24,8 +24,9 @@ from hiremap.plans.detail import DetailRun
 from hiremap.plans.ranked import RankedRun, run_instant
 from hiremap.plans.roster import quarantine, roster_intake
 from hiremap.session import materialize
+from hiremap.sources import versions
 from hiremap.sources.roster import resolve_columns
-from hiremap.sources.sinks import staged_replace, write_sheets, write_snapshot
+from hiremap.sources.sinks import write_sheets, write_snapshot
 
 SIMPLE_METHOD_LINES = (
     "Each company's website was searched for a careers page: a careers link on the home page, else a standard path.",
@@ -41,10 +42,6 @@ def simple_methodology(spark) -> DataFrame:
     return spark.createDataFrame([(line,) for line in SIMPLE_METHOD_LINES], "Methodology string")
 
 
-def write_ranked(run: RankedRun, out_dir: str, fmt: str = "parquet") -> dict:
-    return write_sheets({"Job_List": run.report(), "Methodology": run.methodology()}, out_dir, fmt)
-
-
 def with_roster_columns(report: DataFrame, startups: DataFrame) -> DataFrame:
     """The report followed by the roster's own columns it does not already hold."""
     extra = [c for c in startups.columns if c not in report.columns]
@@ -76,13 +73,13 @@ def write_backfill(startups: DataFrame, web_pages: DataFrame, pins: DataFrame, r
         write_snapshot(report.select(at.alias("run_ts"), "*", F.unix_seconds(at).alias("run_second")), path, "run_second")
 
 
-def refresh_roster(report: DataFrame, roster: DataFrame, roster_path: str, fmt: str = "parquet") -> str:
-    """Replace the roster at ``roster_path`` with its enriched rows.
+def refresh_roster(report: DataFrame, roster: DataFrame, roster_path: str, partitions: int = 64) -> list[str]:
+    """Replace the roster at ``roster_path`` with its enriched rows; returns the partitions that changed.
 
     Every roster row is kept: rows the report covers take its columns, other
     rows (beyond a head limit, say) pass through with their old values.
-    The roster is read lazily from ``roster_path`` by ``roster``; the staged
-    swap writes the complete new version before touching the old one.
+    ``roster`` may read from ``roster_path``: the new version is complete before
+    readers are switched to it.
     """
     new_cols = [c for c in report.columns if c != "row_id"]
     old_cols = [c for c in roster.columns if c not in new_cols and c != "row_id"]
@@ -95,7 +92,7 @@ def refresh_roster(report: DataFrame, roster: DataFrame, roster_path: str, fmt:
         "row_id", *old_cols,
         *[F.when(covered, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c) for c in new_cols],
     )
-    return staged_replace(out, roster_path, fmt)
+    return versions.update(out, roster_path, partitions=partitions)
 
 
 def write_intake(startups: DataFrame, out_dir: str) -> dict:

@@ -1,37 +1,38 @@
-"""Report sinks: sheets as datasets, run snapshots and staged replacement.
-
-A report with several sheets is written as one dataset per sheet under an
-output folder.  Snapshot reports are partitioned by ``run_ts`` and written
-with dynamic partition overwrite, so rewriting a run replaces only its own
-partition.  A dataset that replaces its own input is written to a staging
-folder first and swapped in by renames, so the previous version stays
-readable until the new one is complete; the previous version is kept beside
-it, never deleted.
+"""Report sinks: the sheets of a report and run snapshots.
+
+A report with several sheets is written as one dataset per sheet, and all of
+them are switched at once (see :mod:`hiremap.sources.versions`), so nobody
+reads a new sheet beside an old one.  Snapshot reports are partitioned by
+``run_ts`` and written with dynamic partition overwrite, so rewriting a run
+replaces only its own partition.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 
+from hiremap.sources import versions
+
 
-def write_sheets(sheets: dict, out_dir: str, fmt: str = "parquet", mode: str = "overwrite") -> dict:
-    """Write each sheet DataFrame to ``out_dir/<sheet>``; returns the paths."""
-    paths = {}
+def write_sheets(sheets: dict, out_dir: str, fmt: str = "parquet") -> dict:
+    """Write all sheet DataFrames as the newest version of the report at ``out_dir``; returns their paths.
+
+    :func:`read_sheet` reads the newest complete version.
+    """
+    folder, paths = versions.new_folder(out_dir), {}
     for name, df in sheets.items():
-        path = os.path.join(out_dir, name)
-        writer = df.write.mode(mode)
-        if fmt == "csv":
-            writer.option("header", True).csv(path)
-        else:
-            writer.format(fmt).save(path)
-        paths[name] = path
+        paths[name] = f"{folder}/{name}"
+        df.write.format(fmt).options(**({"header": True} if fmt == "csv" else {})).save(paths[name])
+    versions.switch(next(iter(sheets.values())).sparkSession, out_dir, {name: {"path": path} for name, path in paths.items()})
     return paths
 
 
+def read_sheet(spark: SparkSession, out_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One sheet of the newest version of a report; sheets read from different versions are told apart by :func:`versions.manifest`."""
+    path = versions.manifest(spark, out_dir)[name]["path"]
+    return spark.read.format(fmt).options(**({"header": True} if fmt == "csv" else {})).load(path)
+
+
 def write_ranked_report(run, out_dir: str, fmt: str = "parquet") -> dict:
     """The hiring report (``Job_List``) and its ``Methodology`` sheet."""
     return write_sheets({"Job_List": run.report(), "Methodology": run.methodology()}, out_dir, fmt)
@@ -56,35 +57,3 @@ def _fs(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
-
-
-def staged_replace(df: DataFrame, target: str, fmt: str = "parquet") -> str:
-    """Replace the dataset at ``target`` with ``df``, which may read from it.
-
-    ``df`` is written completely to a staging folder beside the target; only
-    then is the target renamed aside and the staging folder renamed into its
-    place.  If the write fails, the target is untouched.  Returns the path
-    the previous version was moved to (kept, not deleted).
-    """
-    spark = df.sparkSession
-    tag = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    staging = f"{target.rstrip('/')}.staging-{tag}"
-    previous = f"{target.rstrip('/')}.previous-{tag}"
-    df.write.mode("errorifexists").format(fmt).save(staging)
-    fs, target_path = _fs(spark, target)
-    jvm = spark.sparkContext._jvm
-    staging_path = jvm.org.apache.hadoop.fs.Path(staging)
-    previous_path = jvm.org.apache.hadoop.fs.Path(previous)
-    had_target = fs.exists(target_path)
-    if had_target and not fs.rename(target_path, previous_path):
-        raise OSError(f"could not move {target} aside; staged data left at {staging}")
-    if not fs.rename(staging_path, target_path):
-        if had_target:
-            fs.rename(previous_path, target_path)
-        raise OSError(f"could not move {staging} into place; {target} restored")
-    return previous if had_target else ""
-
-
-def write_quarantine(bad_rows: DataFrame, path: str) -> None:
-    """Invalid input rows with their problem, kept for inspection."""
-    bad_rows.write.mode("overwrite").parquet(path)

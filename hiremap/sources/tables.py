@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hiremap.sources import versions
+
 STARTUPS = T.StructType([
     T.StructField("row_id", T.LongType(), False),
     T.StructField("startup", T.StringType()),
@@ -100,14 +102,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema.
+    """Read the newest version of one input table with its declared schema.
 
     Columns are checked against the file's own schema first, so a missing
     or retyped column fails loudly instead of reading as nulls.
     """
     schema = SCHEMAS[name]
     path = table_path(data_dir, name)
-    found = spark.read.parquet(path).schema
+    paths = versions.data_paths(spark, path)
+    found = spark.read.parquet(*paths).schema
     have = {f.name: f.dataType for f in found.fields}
     missing = [f.name for f in schema.fields if f.name not in have]
     if missing:
@@ -115,7 +118,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     wrong = [f.name for f in schema.fields if have[f.name] != f.dataType]
     if wrong:
         raise ValueError(f"{path}: unexpected types for {wrong}")
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    return spark.read.schema(schema).parquet(*paths).select(*[f.name for f in schema.fields])
 
 
 def startups(spark, data_dir):

@@ -96,3 +96,9 @@ def test_many_unclosed_elements_take_linear_time():
     began = time.process_time()
     assert len(read_page("<p>x" * 40_000, want_text=True)["text"]) == 79_999
     assert time.process_time() - began < 2
+
+
+def test_long_character_references_are_harmless():
+    for said, means in (("9" * 5000, "\ufffd"), ("0" * 5000 + "65", "A"), ("00000000", "\ufffd")):
+        got = read_page(f"<a href='/x&#{said};'>y&#{said};</a>")["links"][0]
+        assert (got["href"], got["text_tight"]) == ("/x" + means, "y" + means)

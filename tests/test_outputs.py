@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hiremap import jobs
 from hiremap.plans import outputs
-from hiremap.sources import tables
+from hiremap.sources import tables, versions
 from hiremap.sources.roster import conform_columns, head_companies, resolve_columns
 
 
@@ -47,9 +47,8 @@ def test_refresh_roster_keeps_every_row_and_the_old_version(spark, sf0001):
     roster = spark.read.parquet(roster_path)
     report = jobs.detail_report_dated(spark, sf0001).filter(F.col("row_id") % 2 == 0)
     n_report = report.count()
-    previous = outputs.refresh_roster(report, roster, roster_path)
-    new = spark.read.parquet(roster_path)
-    old = spark.read.parquet(previous)
+    assert outputs.refresh_roster(report, roster, roster_path)
+    new, old = versions.read(spark, roster_path), versions.read(spark, roster_path, version=0)
     assert new.count() == old.count()
     assert new.filter(F.col("scraping_status").isNotNull()).count() == n_report
     assert {"sector", "notes", "scraping_status", "job_post1_url"} <= set(new.columns)

@@ -11,28 +11,6 @@ from hiremap.sources.fetch import fetch_wave, pending_requests
 from hiremap.streaming.pages import read_current_pages, run_page_stream
 
 
-def test_staged_replace_keeps_previous_and_reads_own_input(spark):
-    root = tempfile.mkdtemp(prefix="sinks-")
-    target = os.path.join(root, "roster")
-    spark.range(5).write.parquet(target)
-    current = spark.read.parquet(target)
-    previous = sinks.staged_replace(current.withColumn("id", F.col("id") * 10), target)
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 10, 20, 30, 40]
-    assert sorted(r.id for r in spark.read.parquet(previous).collect()) == [0, 1, 2, 3, 4]
-
-
-def test_staged_replace_failure_leaves_target(spark):
-    root = tempfile.mkdtemp(prefix="sinks-")
-    target = os.path.join(root, "roster")
-    spark.range(3).write.parquet(target)
-    bad = spark.range(3).withColumn("x", F.raise_error(F.lit("boom")))
-    try:
-        sinks.staged_replace(bad, target)
-    except Exception:
-        pass
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 1, 2]
-
-
 def test_snapshot_rewrites_only_its_partition(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="snap-"), "report")
     a = spark.createDataFrame([(1, "2025-11-15 00:00:00"), (2, "2025-12-15 00:00:00")], "v int, run_ts string")
