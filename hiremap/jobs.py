@@ -23,11 +23,18 @@ from hiremap.profiles import (
     FINAL_NETWORK, LOOSE_NETWORK, PRESENCE_LISTING, RUN_TS_DEFAULT, TIERED_LISTING, WIDE_PREFIX_DISCOVERY,
 )
 from hiremap.session import checkpoint_dir, materialize
-from hiremap.sources import fetch, tables
+from hiremap.sources import fetch, parsed, tables
 
 
 def load_index(spark: SparkSession, data_dir: str, detail: bool = False, blocks: bool = False) -> DataFrame:
-    """Current pages as stored now, parsed once and checkpointed for the hops of one job."""
+    """Current pages as stored now, parsed once for the hops of one job.
+
+    If the session names a store of parsed pages, only fetches that it lacks
+    are parsed.
+    """
+    store = parsed.store_folder(spark, tables.table_path(data_dir, "web_pages"))
+    if store:
+        return parsed.stored_index(spark, store, tables.web_pages(spark, data_dir))
     return materialize(page_ops.page_index(tables.web_pages(spark, data_dir), detail=detail, blocks=blocks))
 
 
