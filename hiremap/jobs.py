@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremap.operators import pages as page_ops
-from hiremap.plans import crawl, detail, history, outputs, reach, roster, tiered, views, web
+from hiremap.plans import crawl, detail, history, outputs, page_uses, reach, roster, tiered, views, web
 from hiremap.plans.detail import DetailRun
 from hiremap.plans.long import LongRun
 from hiremap.plans.ranked import RankedRun, run_instant
@@ -512,6 +512,16 @@ def missing_page_requests(spark: SparkSession, data_dir: str, **options) -> Data
     return views.missing_page_requests(ranked_run(spark, data_dir, **options), tables.web_pages(spark, data_dir).select("url"))
 
 
+def report_page_uses(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The pages each company's report row rests on, so that new fetches show which rows to rebuild."""
+    return page_uses.report_page_uses(ranked_run(spark, data_dir, **options))
+
+
+def not_found_reasons(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Companies that list no jobs, told from those whose pages were never fetched or failed."""
+    return page_uses.not_found_reasons(ranked_run(spark, data_dir, **options))
+
+
 def site_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Own-site pages reachable from each live home page, with link depth up to four."""
     return reach.site_reachability(tables.startups(spark, data_dir), load_index(spark, data_dir))

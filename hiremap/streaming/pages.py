@@ -21,8 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremap.functions.urls import url_key
-from hiremap.operators.pages import current_parsed, latest_per_key, live_flag, parse_fetches
-from hiremap.session import materialize
+from hiremap.operators.pages import latest_per_key, live_flag
+from hiremap.plans.page_uses import companies_to_rebuild, latest_rows
+from hiremap.sources.parsed import stored_index
+from hiremap.sources.sinks import path_exists
+from hiremap.sources.tables import WEB_PAGES
 
 CHANGES = "changes"
 PARSED = "parsed"
@@ -68,30 +71,31 @@ def run_page_stream(fetches: DataFrame, table_dir: str, checkpoint: str, on_batc
     return query
 
 
-def report_refresher(table_dir: str, build_report, detail: bool = False, blocks: bool = False):
-    """An ``on_batch`` hook that keeps a report built on the page index current.
+def report_refresher(table_dir: str, startups: DataFrame, build_report):
+    """An ``on_batch`` hook that keeps a report up to date with the work each batch causes.
 
-    Each batch parses only its own new fetches and appends them to a parsed
-    change log (``parsed/batch_id=N``, overwritten on replay); the index is
-    the latest parsed row per url_key over that log, so nothing is parsed
-    twice.  ``build_report(index)`` returns the report, written as
-    ``version=N``; readers take the newest complete version.
+    ``build_report(startups, index)`` returns report rows for the given roster
+    rows, with ``page_keys`` as :func:`hiremap.plans.page_uses.with_page_keys`
+    adds them.  Each batch parses only its own fetches, into the kept table of
+    parsed pages, and builds only the companies whose rows depend on a page in
+    it.  Their rows are added to a log as ``version=N``; a batch that is
+    replayed overwrites its own.
     """
     report_dir = os.path.join(table_dir, REPORT)
 
     def refresh(spark: SparkSession, batch_id: int):
         batch = spark.read.parquet(os.path.join(table_dir, CHANGES, f"batch_id={batch_id}"))
-        parse_fetches(batch, detail=detail, blocks=blocks).write.mode("overwrite").parquet(
-            os.path.join(table_dir, PARSED, f"batch_id={batch_id}"))
-        parsed = spark.read.parquet(os.path.join(table_dir, PARSED)).drop("batch_id")
-        index = materialize(current_parsed(parsed))
-        build_report(index).write.mode("overwrite").parquet(os.path.join(report_dir, f"version={batch_id}"))
+        index = stored_index(spark, os.path.join(table_dir, PARSED), batch.select(*[f.name for f in WEB_PAGES.fields]), buckets=8)
+        due = startups
+        if path_exists(spark, report_dir):
+            earlier = spark.read.parquet(report_dir).where(F.col("version") < batch_id)
+            if not earlier.isEmpty():
+                due = companies_to_rebuild(startups, earlier, batch.select("url_key"))
+        build_report(due, index).write.mode("overwrite").parquet(os.path.join(report_dir, f"version={batch_id}"))
 
     return refresh
 
 
 def read_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest report version written by :func:`report_refresher`."""
-    versions = spark.read.parquet(os.path.join(table_dir, REPORT))
-    newest = versions.agg(F.max("version").alias("version"))
-    return versions.join(newest, "version", "left_semi").drop("version")
+    """The newest row of every company written by :func:`report_refresher`."""
+    return latest_rows(spark.read.parquet(os.path.join(table_dir, REPORT))).drop("version", "page_keys")
