@@ -90,29 +90,37 @@ def telling_terms(documents: list[np.ndarray], labels: np.ndarray, buckets: int,
     return np.flatnonzero(np.abs(one / n1 - zero / n0) > min_score * np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0)) + 1e-12)
 
 
-def telling_pairs(documents: list[np.ndarray], labels: np.ndarray, most_terms: int = 2048, min_share: float = 0.01, min_gap: float = 0.5, min_score: float = 6.0) -> np.ndarray:
+def telling_pairs(documents: list[np.ndarray], labels: np.ndarray, most_terms: int = 1024, min_share: float = 0.01, min_gap: float = 0.5, min_score: float = 6.0) -> np.ndarray:
     """Buckets of terms that go together under one label and not, or less, under the other.
 
     Either term may be as common under both labels, so neither tells anything
     alone.  All pairs of the ``most_terms`` most common terms are compared by
     the gap between their correlations under the two labels.
     """
-    used, held = np.unique(np.concatenate(documents), return_counts=True)
-    common = np.sort(used[np.argsort(-held, kind="stable")[:most_terms]][np.sort(held)[::-1][:most_terms] >= min_share * len(documents)])
-    together, size = [], []
+    held = np.bincount(np.concatenate(documents))
+    common = np.sort(np.argsort(-held, kind="stable")[:most_terms])
+    common = common[held[common] >= max(1, min_share * len(documents))]
+    column = np.full(held.size, -1, np.int32)
+    column[common] = np.arange(common.size)
+    correlations, sizes = [], []
     for side in (True, False):
         chosen = [d for d, label in zip(documents, labels) if (label > 0) == side]
-        table = np.zeros((len(chosen), common.size), np.float32)
-        for row, terms in zip(table, chosen):
-            row[np.isin(common, terms, assume_unique=True)] = 1
-        table -= table.mean(axis=0)
-        spread = np.sqrt((table**2).mean(axis=0))
-        table /= np.where(spread > 0, spread, 1)
-        together.append(table.T @ table / len(chosen))
-        size.append(len(chosen))
-    gap = np.abs(together[0] - together[1])
+        both = np.zeros((common.size, common.size), np.float32)  # documents that hold a pair
+        for terms in chosen:
+            known = column[terms]
+            known = known[known >= 0]
+            both[np.ix_(known, known)] += 1
+        share = both.diagonal() / len(chosen)
+        spread = np.sqrt(share * (1 - share))
+        spread[spread == 0] = 1
+        both /= len(chosen)
+        both -= np.outer(share, share)
+        both /= np.outer(spread, spread)
+        correlations.append(both)
+        sizes.append(len(chosen))
+    gap = np.abs(correlations[0] - correlations[1])
     np.fill_diagonal(gap, 0)
-    return common[(gap > max(min_gap, min_score * np.sqrt(1 / size[0] + 1 / size[1]))).any(axis=1)]
+    return common[(gap > max(min_gap, min_score * np.sqrt(1 / sizes[0] + 1 / sizes[1]))).any(axis=1)]
 
 
 def text_terms(text: str | None, memory: dict, buckets: int = BUCKETS) -> np.ndarray:
@@ -136,7 +144,7 @@ def fit_terms(documents: list[np.ndarray], labels: np.ndarray, buckets: int = BU
     labels = np.asarray(labels, float)
     if not 0 < labels.sum() < labels.size:
         return FactorizationMachine(-np.inf, np.zeros(1), np.zeros((1, factors)), slots)
-    documents = [np.asarray(terms, np.int64) for terms in documents]
+    documents = np.split(np.concatenate(documents).astype(np.int64), np.cumsum([len(terms) for terms in documents])[:-1])
     telling = np.union1d(telling_terms(documents, labels, buckets, min_score), telling_pairs(documents, labels))
     slots[telling] = np.arange(1, telling.size + 1)
     documents = [np.append(slots[d][slots[d] > 0], 0) for d in documents]
@@ -188,11 +196,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, usable:
     def run(batches):
         memory: dict = {}
         for batch in batches:
-            found = [describe(t, memory).tolist() for t in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.float64())), batch.column(2)], names=["rated_id", "found", "label"])
+            found = [describe(t, memory).astype(np.float32) for t in batch.column(1).to_pylist()]
+            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), np.concatenate([np.empty(0, np.float32), *found]))
+            yield pa.record_batch([batch.column(0), lists, batch.column(2)], names=["rated_id", "found", "label"])
 
     joined = texts.join(F.broadcast(chosen), "rated_id").select("rated_id", "text", "label")
-    sample = joined.mapInArrow(run, f"rated_id {dict(joined.dtypes)['rated_id']}, found array<double>, label int").toPandas()
+    # all arrays lie in one, whose memory is given back as a whole
+    found = joined.mapInArrow(run, f"rated_id {dict(joined.dtypes)['rated_id']}, found array<float>, label int").toArrow().combine_chunks()
+    lists = pa.concat_arrays(found["found"].chunks or [pa.array([], pa.list_(pa.float32()))])
+    sample = found.select(["rated_id", "label"]).to_pandas().assign(found=np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1]) if len(lists) else [])
     return sample.drop_duplicates("rated_id").sort_values("rated_id", ignore_index=True)
 
 
