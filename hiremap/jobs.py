@@ -9,6 +9,7 @@ be inspected, tested or written to any sink.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -309,17 +310,25 @@ def crawl_to_report(spark: SparkSession, data_dir: str, store: str | None = None
     """The ranked report after fetching every page it lacked from ``live_web``.
 
     Fetched pages are kept under ``store``, where a later crawl goes on from
-    them; by default that is a new folder beside the session's checkpoints.
+    them.  By default that is a folder in the shared checkpoint folder, one
+    for each table folder and run time, so a crawl that stopped is continued.
     """
     web = tables.live_web(spark, data_dir)
-    fetched_at = run_instant(options.get("run_ts", RUN_TS_DEFAULT))
+    run_ts = options.get("run_ts", RUN_TS_DEFAULT)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    fetched_at, crawl_id = run_instant(run_ts), hashlib.sha256(f"{data_dir}\n{run_ts}".encode()).hexdigest()[:16]
     return crawl.crawl_to_report(
         tables.startups(spark, data_dir), tables.web_pages(spark, data_dir), tables.pins(spark, data_dir),
         lambda requests: fetch.recorded_answers(requests, None, web, fetched_at),
-        store or f"{checkpoint_dir(spark)}/pages-{uuid.uuid4().hex}", **options,
+        store or f"{shared}/pages-{crawl_id}", **options,
     ).report()
 
 
+def crawl_schedule(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS_DEFAULT) -> DataFrame:
+    """When each outstanding request starts if every host gets one at a time, in ten-minute waves."""
+    return crawl.crawl_schedule(fetch_resume(spark, data_dir), run_instant(run_ts))
+
+
 def queue_backlog_by_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outstanding fetch backlog per hop."""
     return crawl.queue_backlog_by_hop(fetch_resume(spark, data_dir))
@@ -404,14 +413,14 @@ def detail_report_cap_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail.detail_report(detail_run(spark, data_dir, "cap_first"))
 
 
-def detail_report_seven(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_report_seven(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS_DEFAULT) -> DataFrame:
     """Wide report with up to seven detail postings, stamped with the run for snapshots."""
-    return detail.detail_report(detail_run(spark, data_dir, "seven"), extra_slots=4, run_ts=RUN_TS_DEFAULT)
+    return detail.detail_report(detail_run(spark, data_dir, "seven"), extra_slots=4, run_ts=run_ts)
 
 
-def detail_report_blank_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_report_blank_location(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS_DEFAULT) -> DataFrame:
     """Wide detail report leaving a missing location empty, stamped with the run."""
-    return detail.detail_report(detail_run(spark, data_dir, "blank_location"), run_ts=RUN_TS_DEFAULT)
+    return detail.detail_report(detail_run(spark, data_dir, "blank_location"), run_ts=run_ts)
 
 
 def detail_report_dated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,28 +449,28 @@ def status_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- tiered reports ------------------------------------------------------------
 
-def tiered_run(spark: SparkSession, data_dir: str, presence: bool, index: DataFrame | None = None) -> RankedRun:
+def tiered_run(spark: SparkSession, data_dir: str, presence: bool, index: DataFrame | None = None, **options) -> RankedRun:
     """A listing run with the tiered reports' rules, without pins (they apply later)."""
     return RankedRun(
         tables.startups(spark, data_dir), index if index is not None else load_index(spark, data_dir), None,
         discovery=WIDE_PREFIX_DISCOVERY, listing=PRESENCE_LISTING if presence else TIERED_LISTING,
-        network=FINAL_NETWORK if presence else LOOSE_NETWORK, fallback=not presence,
+        network=FINAL_NETWORK if presence else LOOSE_NETWORK, fallback=not presence, **options,
     )
 
 
-def tiered_report_network_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def tiered_report_network_postings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Wide report with network postings as fallback and a tiered rank."""
-    return tiered.tiered_report(tiered_run(spark, data_dir, False), tables.pins(spark, data_dir), presence=False)
+    return tiered.tiered_report(tiered_run(spark, data_dir, False, **options), tables.pins(spark, data_dir), presence=False)
 
 
-def tiered_report_network_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def tiered_report_network_presence(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Wide report marking companies whose network jobs page is live."""
-    return tiered.tiered_report(tiered_run(spark, data_dir, True), tables.pins(spark, data_dir), presence=True)
+    return tiered.tiered_report(tiered_run(spark, data_dir, True, **options), tables.pins(spark, data_dir), presence=True)
 
 
-def network_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_presence(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Companies with no own postings whose professional-network jobs page is live."""
-    return tiered.network_presence(tiered_run(spark, data_dir, True))
+    return tiered.network_presence(tiered_run(spark, data_dir, True, **options))
 
 
 def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremap.functions.urls import trim_ws
+from hiremap.session import materialize
 
 
 def name_key(c) -> F.Column:
@@ -55,3 +56,19 @@ def apply_pins(df: DataFrame, pins: DataFrame, rank_col: str, has_jobs, status_c
     if status_col is not None:
         cols[status_col] = F.coalesce(forced, F.col(status_col))
     return joined.withColumns(cols).drop("_pin_key", "_pin_rank", "_pin_status", "_pin_only")
+
+
+def place_in_group(df: DataFrame, group: str, *order: str) -> DataFrame:
+    """``df`` with ``position``, each row's place in its group from 1, however large a group is.
+
+    Rows are sorted over all tasks at once, numbered within each task's part of
+    a group, and moved on by the sizes of the parts before.  ``order`` must
+    tell the rows of a group apart.
+    """
+    parts = materialize(df.repartitionByRange(group, *order).withColumn("_part", F.spark_partition_id()))
+    here = parts.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_of")).agg(F.count("*").alias("_size"))
+    earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = here.select("_group", "_of", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order))
+    placed = parts.withColumn("_within", within).join(offsets, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of")))
+    return placed.withColumn("position", (F.col("_before") + F.col("_within")).cast("long")).select(*df.columns, "position")

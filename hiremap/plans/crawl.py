@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremap.functions.urls import url_key, url_key_sql
+from hiremap.functions.urls import url_host, url_host_sql, url_key, url_key_sql
 from hiremap.operators.pages import page_index
+from hiremap.operators.ranking import place_in_group
 from hiremap.plans.ranked import RankedRun
 from hiremap.plans.views import page_requests
 from hiremap.session import materialize
@@ -43,6 +44,18 @@ def fetch_resume(crawl_queue: DataFrame, web_pages: DataFrame) -> DataFrame:
     )
 
 
+def crawl_schedule(resume: DataFrame, start: Column, delay_s: float = 1.5, wave_s: int = 600) -> DataFrame:
+    """A start time for every outstanding request: hosts run side by side, each gets one request every ``delay_s``.
+
+    A host's requests go in the order they were queued.  ``wave`` counts slots
+    of ``wave_s`` from 1, so each wave takes as long however large a host is.
+    """
+    placed = place_in_group(resume.select("url_key", url_host("url_key").alias("host"), "queued_at"), "host", "queued_at", "url_key")
+    after = (F.col("position") - 1) * delay_s
+    starts_at = F.timestamp_micros(F.unix_micros(start) + (after * 1_000_000).cast("long"))
+    return placed.select("url_key", "host", "position", starts_at.alias("starts_at"), (F.floor(after / wave_s) + 1).cast("long").alias("wave"))
+
+
 def next_requests(run: RankedRun) -> DataFrame:
     """(row_id, url) of the first hop of each company that no stored page answers.
 
@@ -98,6 +111,15 @@ SELECT url_key, arg_min(hop, (queued_at, hop)) AS hop, min(queued_at) AS queued_
 FROM todo GROUP BY url_key
 """
 
+CRAWL_SCHEDULE_SQL = f"""
+WITH r AS ({FETCH_RESUME_SQL}),
+p AS (SELECT url_key, {url_host_sql('url_key')} AS host,
+             row_number() OVER (PARTITION BY {url_host_sql('url_key')} ORDER BY queued_at, url_key)::BIGINT AS position FROM r)
+SELECT url_key, host, position, TIMESTAMP '2025-12-15 00:00:00' + to_milliseconds(1500 * (position - 1)) AS starts_at,
+       (position - 1) // 400 + 1 AS wave
+FROM p
+"""
+
 QUEUE_BACKLOG_BY_HOP_SQL = f"""
 WITH r AS ({FETCH_RESUME_SQL})
 SELECT hop, count(*)::BIGINT AS n_urls, sum(n_requests)::BIGINT AS n_requests, min(queued_at) AS oldest_queued_at

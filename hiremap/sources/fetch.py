@@ -15,23 +15,27 @@ from __future__ import annotations
 import time
 import urllib.error
 import urllib.request
+import uuid
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiremap.functions.urls import url_host, url_key, trim_ws
+from hiremap.operators.ranking import place_in_group
+from hiremap.session import materialize
+from hiremap.sources.sinks import path_exists
 from hiremap.sources.tables import WEB_PAGES
 
-USER_AGENT = "Mozilla/5.0"
+USER_AGENT = "hiremap"
 
 
-def http_transport(timeout: float = 15.0):
-    """A transport doing one GET; any error gives (None, None, None)."""
+def http_transport(timeout: float = 15.0, user_agent: str = USER_AGENT):
+    """A transport doing one GET under the given name; any error gives (None, None, None)."""
     def get(url):
         start = time.monotonic()
-        req = urllib.request.Request(url, headers={"User-Agent": USER_AGENT})
+        req = urllib.request.Request(url, headers={"User-Agent": user_agent})
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 body = resp.read().decode("utf-8", errors="replace")
@@ -112,3 +116,22 @@ def fetch_wave(requests: DataFrame, stored: DataFrame | None, transport, per_hos
     schema = "url string, status int, html string, fetched_at timestamp, elapsed_ms int"
     fetched = todo.select("url", "host").mapInPandas(run, schema)
     return as_stored(fetched, first_page_id)
+
+
+def fetch_in_waves(spark: SparkSession, requests: DataFrame, store: str, transport, per_host_delay_s: float = 1.5, wave_s: float = 600.0) -> int:
+    """Fetch all of ``requests`` that ``store`` lacks, in waves that take about ``wave_s``; returns how many there were.
+
+    A wave takes no more requests of a host than fit into its time, and the
+    rest wait for the next, so a host with very many pages never holds up the
+    others.  Every wave is stored before the next begins: one that stops is
+    the most that has to be fetched again.
+    """
+    per_host, waves = max(1, int(wave_s / per_host_delay_s)) if per_host_delay_s else 1 << 40, 0
+    while True:
+        stored = spark.read.schema(WEB_PAGES).parquet(store) if path_exists(spark, store) else None
+        pending = pending_requests(requests, stored).withColumn("host", url_host("url"))
+        due = materialize(place_in_group(pending, "host", "url_key").where(F.col("position") <= per_host).select("url"))
+        if due.isEmpty():
+            return waves
+        fetch_wave(due, None, transport, per_host_delay_s).write.parquet(f"{store}/wave={uuid.uuid4().hex}")
+        waves += 1

@@ -9,7 +9,7 @@ import pytest
 
 from hiremap import jobs
 from hiremap.operators.pages import PAGE_SNAPSHOT_LATEST_SQL
-from hiremap.plans.crawl import FETCH_RESUME_SQL, QUEUE_BACKLOG_BY_HOP_SQL
+from hiremap.plans.crawl import CRAWL_SCHEDULE_SQL, FETCH_RESUME_SQL, QUEUE_BACKLOG_BY_HOP_SQL
 from hiremap.plans.history import PRIOR_REPORT_LATEST_SQL, REPORT_HISTORY_TREND_SQL
 from hiremap.plans.roster import COMPANY_SLUG_SQL, DUPLICATE_COMPANIES_SQL, NORMALIZE_WEBSITE_SQL, ROSTER_INTAKE_SQL
 from hiremap.plans.web import HOST_FETCH_HEALTH_SQL, PAGE_STATUS_CHANGES_SQL, STALE_PAGES_SQL
@@ -20,6 +20,7 @@ CASES = {
     "roster_intake": (jobs.roster_intake, ROSTER_INTAKE_SQL),
     "duplicate_companies": (jobs.duplicate_companies, DUPLICATE_COMPANIES_SQL),
     "fetch_resume": (jobs.fetch_resume, FETCH_RESUME_SQL),
+    "crawl_schedule": (jobs.crawl_schedule, CRAWL_SCHEDULE_SQL),
     "queue_backlog_by_hop": (jobs.queue_backlog_by_hop, QUEUE_BACKLOG_BY_HOP_SQL),
     "host_fetch_health": (jobs.host_fetch_health, HOST_FETCH_HEALTH_SQL),
     "page_status_changes": (jobs.page_status_changes, PAGE_STATUS_CHANGES_SQL),

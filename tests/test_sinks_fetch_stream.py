@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from hiremap.sources import sinks, tables
-from hiremap.sources.fetch import fetch_wave, pending_requests
+from hiremap.sources.fetch import fetch_in_waves, fetch_wave, pending_requests
 from hiremap.streaming.pages import read_current_pages, run_page_stream
 
 
@@ -93,3 +93,24 @@ def test_cli_lists_jobs():
     names = job_names()
     assert "ranked_report" in names and "fetch_resume" in names
     assert "load_index" not in names and "long_run" not in names
+
+
+def test_waves_share_time_between_hosts_and_go_on_after_a_stop(spark, tmp_path):
+    """Made-up instant responses; one host has seven pages and a wave takes three of each host."""
+    store = str(tmp_path / "pages")
+    requests = spark.createDataFrame([(f"https://big.example/{i}",) for i in range(7)] + [("https://small.example/",)], "url string")
+    assert fetch_in_waves(spark, requests.limit(0), store, None) == 0
+
+    def broken(url):
+        if url.endswith("/4"):
+            raise RuntimeError("stopped")
+        return 200, "ok", 1
+
+    try:
+        fetch_in_waves(spark, requests, store, broken, per_host_delay_s=0.01, wave_s=0.03)
+    except Exception:
+        pass
+    first = [r.url for r in spark.read.parquet(store).collect()]
+    assert sorted(first) == [*(f"https://big.example/{i}" for i in range(3)), "https://small.example/"]
+    assert fetch_in_waves(spark, requests, store, lambda url: (200, "ok", 1), per_host_delay_s=0.01, wave_s=0.03) == 2
+    assert spark.read.parquet(store).count() == 8
