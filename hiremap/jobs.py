@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremap.operators import pages as page_ops
-from hiremap.plans import crawl, detail, history, outputs, page_uses, reach, roster, tiered, views, web
+from hiremap.operators import spans
+from hiremap.plans import crawl, detail, history, outputs, page_uses, reach, roster, rule_sets, tiered, views, web
 from hiremap.plans.detail import DetailRun
 from hiremap.plans.long import LongRun
 from hiremap.plans.ranked import RankedRun, run_instant
@@ -306,6 +307,12 @@ def page_fetch(spark: SparkSession, data_dir: str, fetched_at: str = RUN_TS_DEFA
     )
 
 
+def answers_folder(spark: SparkSession, kind: str, data_dir: str, run_ts: str) -> str:
+    """Where a crawl of this table folder and run time keeps its answers if the caller names no folder."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{shared}/{kind}-{hashlib.sha256(f'{data_dir}\n{run_ts}'.encode()).hexdigest()[:16]}"
+
+
 def crawl_to_report(spark: SparkSession, data_dir: str, store: str | None = None, **options) -> DataFrame:
     """The ranked report after fetching every page it lacked from ``live_web``.
 
@@ -315,15 +322,45 @@ def crawl_to_report(spark: SparkSession, data_dir: str, store: str | None = None
     """
     web = tables.live_web(spark, data_dir)
     run_ts = options.get("run_ts", RUN_TS_DEFAULT)
-    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    fetched_at, crawl_id = run_instant(run_ts), hashlib.sha256(f"{data_dir}\n{run_ts}".encode()).hexdigest()[:16]
+    fetched_at = run_instant(run_ts)
     return crawl.crawl_to_report(
         tables.startups(spark, data_dir), tables.web_pages(spark, data_dir), tables.pins(spark, data_dir),
         lambda requests: fetch.recorded_answers(requests, None, web, fetched_at),
-        store or f"{shared}/pages-{crawl_id}", **options,
+        store or answers_folder(spark, "pages", data_dir, run_ts), **options,
     ).report()
 
 
+def recrawl_news(spark: SparkSession, data_dir: str, store: str | None = None, **options) -> DataFrame:
+    """Postings that appeared or went since the stored pages, from a new visit to every site in ``live_web``.
+
+    Answers are kept under ``store``, apart from the old pages; by default in a
+    folder of this table folder and run time, where a stopped visit goes on.
+    """
+    startups, web = tables.startups(spark, data_dir), tables.live_web(spark, data_dir)
+    run_ts = options.get("run_ts", RUN_TS_DEFAULT)
+    new = crawl.crawl_to_report(
+        startups, tables.web_pages(spark, data_dir).where("false"), None,
+        lambda requests: fetch.recorded_answers(requests, None, web, run_instant(run_ts), newest=True),
+        store or answers_folder(spark, "recrawl", data_dir, run_ts), network=None, **options,
+    )
+    return history.posting_news(RankedRun(startups, load_index(spark, data_dir), None, network=None, **options), new)
+
+
+def recheck_positions(spark: SparkSession, data_dir: str, store: str | None = None, **options) -> DataFrame:
+    """Every open position asked for again in ``live_web``: still open, closed, or unknown.
+
+    Answers are kept as :func:`recrawl_news` keeps them.
+    """
+    web, run_ts = tables.live_web(spark, data_dir), options.get("run_ts", RUN_TS_DEFAULT)
+    positions = materialize(open_positions(spark, data_dir, **options))
+    answers = crawl.ask_again(
+        positions.select("url"),
+        lambda requests, stored: fetch.recorded_answers(requests, stored, web, run_instant(run_ts), newest=True),
+        store or answers_folder(spark, "recheck", data_dir, run_ts),
+    )
+    return crawl.recheck_positions(positions, answers)
+
+
 def crawl_schedule(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS_DEFAULT) -> DataFrame:
     """When each outstanding request starts if every host gets one at a time, in ten-minute waves."""
     return crawl.crawl_schedule(fetch_resume(spark, data_dir), run_instant(run_ts))
@@ -371,6 +408,12 @@ def posting_lifetimes(spark: SparkSession, data_dir: str, **options) -> DataFram
     return history.posting_lifetimes(ranked_run(spark, data_dir, **options), tables.prior_reports(spark, data_dir))
 
 
+def report_change_feed(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Day by day, the ranked report rows that new fetches changed, with the rank before."""
+    index = materialize(spans.index_by_day(page_ops.parse_fetches(tables.web_pages(spark, data_dir))))
+    return history.report_change_feed(RankedRun(tables.startups(spark, data_dir), index, tables.pins(spark, data_dir), **options))
+
+
 BACKFILL_TIMES = ("2025-11-15 00:00:00", "2025-12-01 00:00:00", "2025-12-15 00:00:00")
 
 
@@ -514,6 +557,16 @@ def indeed_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_run(spark, data_dir).placeholders()
 
 
+def rule_set_comparison(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Hiring companies and postings that each of the ten reports finds or misses over the same pages."""
+    startups, index = tables.startups(spark, data_dir), load_index(spark, data_dir, detail=True, blocks=True)
+    return rule_sets.rule_set_comparison({
+        "ranked_report": RankedRun(startups, index, None, **options),
+        "tiered_report_network_postings": tiered_run(spark, data_dir, False, index, **options),
+        "tiered_report_network_presence": tiered_run(spark, data_dir, True, index, **options),
+    }, startups, index)
+
+
 # -- crawl planning ------------------------------------------------------------
 
 def missing_page_requests(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -534,3 +587,8 @@ def not_found_reasons(spark: SparkSession, data_dir: str, **options) -> DataFram
 def site_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Own-site pages reachable from each live home page, with link depth up to four."""
     return reach.site_reachability(tables.startups(spark, data_dir), load_index(spark, data_dir))
+
+
+def overlooked_postings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Postings on the sites and linked job boards of companies for which the report found none."""
+    return reach.overlooked_postings(ranked_run(spark, data_dir, **options))

@@ -6,6 +6,9 @@ many roster rows share is looked up and read once.  The anchor work of a hop
 (keyword filter, resolution, first match) runs on the page's link array
 inside the row, without another shuffle.  A request without a key joins on
 a unique key that cannot match, so null keys never pile up in one partition.
+
+If the index and the requests have spans of days (:mod:`hiremap.operators.spans`),
+every hop gives its result for each span.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hiremap.functions.text import contains_any
 from hiremap.functions.urls import resolve_urls, strip_trailing_slashes, url_key
+from hiremap.operators.spans import has_spans, left_join_in_time, on_all_days
 from hiremap.profiles import Discovery
 
 
@@ -40,10 +44,11 @@ def with_page(df: DataFrame, url_col, index: DataFrame, prefix: str, links_filte
     if links_filter is not None:
         page_cols.append(F.filter("links", links_filter).alias(f"{prefix}_links"))
     page_cols += [F.col(c).alias(f"{prefix}_{c}") for c in extra]
+    page_cols += [c for c in ("since", "until") if has_spans(index)]
     # only asked-for pages go on, so a small set of requests is sent to the index and not the index to them
     asked = keyed.select(F.col(key).alias("url_key")).where("url_key is not null").distinct()
     pages = index.join(asked, "url_key", "left_semi").select(*page_cols)
-    joined = keyed.join(pages, jk, "left")
+    joined = left_join_in_time(keyed, pages, jk)
     rest = [c for c in joined.columns if c not in (jk, f"_{live}")]
     return joined.select(*rest, F.coalesce(F.col(f"_{live}"), F.lit(False)).alias(live))
 
@@ -65,7 +70,7 @@ def left_join_spread(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """Left join on one string column; rows without a key are spread by their content."""
     jk = "_spread_jk"
     keyed = left.withColumn(jk, F.coalesce(F.col(on), F.concat(F.lit("\u0001"), F.xxhash64(*left.columns).cast("string"))))
-    return keyed.join(right.withColumnRenamed(on, jk), jk, "left").drop(jk)
+    return left_join_in_time(keyed, right.withColumnRenamed(on, jk), jk).drop(jk)
 
 
 def per_request(df: DataFrame, url_col: str, compute, defaults: dict | None = None) -> DataFrame:
@@ -78,7 +83,7 @@ def per_request(df: DataFrame, url_col: str, compute, defaults: dict | None = No
     columns of rows that requested nothing.
     """
     keys = df.select(url_col).filter(F.col(url_col).isNotNull()).distinct()
-    done = compute(keys)
+    done = compute(on_all_days(keys) if has_spans(df) else keys)
     out = left_join_spread(df, done, url_col)
     if defaults:
         out = out.withColumns({c: F.coalesce(F.col(c), v) for c, v in defaults.items()})
@@ -104,8 +109,16 @@ def probe_paths(sites: DataFrame, index: DataFrame, paths, site_col: str = "site
     """First live conventional careers path per site: (site, probe_url).
 
     Candidates are exploded with their order, looked up on the index, and
-    the earliest live one kept with ``min_by`` (a partial aggregate).
+    the earliest live one kept with ``min_by`` (a partial aggregate).  Over an
+    index with spans the paths are looked up one after the other.
     """
+    if has_spans(index):
+        tried = on_all_days(sites.select(site_col))
+        for i, path in enumerate(paths):
+            tried = tried.withColumn(f"path{i}", F.concat(strip_trailing_slashes(site_col), F.lit(path)))
+            tried = with_page(tried, f"path{i}", index, f"path{i}", row_col=site_col)
+        first_live = F.coalesce(*[F.when(F.col(f"path{i}_live"), F.col(f"path{i}")) for i in range(len(paths))])
+        return tried.select(site_col, "since", "until", first_live.alias("probe_url"))
     cands = sites.select(
         site_col,
         F.posexplode(F.array(*[F.concat(strip_trailing_slashes(site_col), F.lit(p)) for p in paths])).alias("i", "cand"),
@@ -133,7 +146,7 @@ def discover_careers(sites: DataFrame, index: DataFrame, disc: Discovery) -> Dat
     # than for the rows the home hop left without a link: the plan stays a
     # single pass over the home hop instead of computing it twice.
     probes = probe_paths(sites.select("site"), index, disc.probe_paths)
-    out = home.join(probes.withColumnRenamed("probe_url", "_probe"), "site", "left")
+    out = left_join_in_time(home, probes.withColumnRenamed("probe_url", "_probe"), "site")
     probe = F.when(F.col("home_live") & F.col("careers_link").isNull(), F.col("_probe"))
     return out.select(
         *[c for c in out.columns if c != "_probe"],

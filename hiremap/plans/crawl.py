@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremap.functions.urls import url_host, url_host_sql, url_key, url_key_sql
-from hiremap.operators.pages import page_index
+from hiremap.operators.pages import page_index, parse_fetches
 from hiremap.operators.ranking import place_in_group
 from hiremap.plans.ranked import RankedRun
 from hiremap.plans.views import page_requests
+from hiremap.profiles import GONE
 from hiremap.session import materialize
 from hiremap.sources.sinks import path_exists
 from hiremap.sources.tables import WEB_PAGES
@@ -93,6 +94,33 @@ def crawl_to_report(startups: DataFrame, web_pages: DataFrame, pins: DataFrame,
         waiting = startups.join(missing.select("row_id").distinct(), "row_id", "left_semi")
 
 
+def ask_again(requests: DataFrame, fetch, store: str) -> DataFrame:
+    """Today's answers to ``requests`` (url), kept under ``store``; only what it lacks is asked for.
+
+    ``fetch`` takes the requests and the stored answers, and returns the
+    missing ones as rows of the page store, failures included.
+    """
+    spark = requests.sparkSession
+    stored = spark.read.schema(WEB_PAGES).parquet(store) if path_exists(spark, store) else None
+    fetch(requests, stored).write.parquet(f"{store}/wave={uuid.uuid4().hex}")
+    return spark.read.schema(WEB_PAGES).parquet(store)
+
+
+def recheck_positions(positions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Whether each position is still open, by the answer its URL gives now.
+
+    Only "not found" and "gone" prove a position closed; a failed request, a
+    block or a server error leaves its state unknown.
+    """
+    pages = parse_fetches(answers, detail=True).select("url_key", "status", "fetched_at", "posted_days_ago")
+    state = F.when(F.col("status") < 400, "open").when(F.col("status").isin(*GONE), "closed").otherwise("unknown")
+    asked_on = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    return positions.select("url_key", "url", "title").join(pages, "url_key", "left").select(
+        "url_key", "url", "title", "status", state.alias("state"),
+        F.when(F.col("status") < 400, F.date_sub(asked_on, F.col("posted_days_ago"))).alias("posted_on"),
+    )
+
+
 def queue_backlog_by_hop(resume: DataFrame) -> DataFrame:
     """Outstanding URLs, requests and the oldest request per hop."""
     return resume.groupBy("hop").agg(

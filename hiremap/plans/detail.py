@@ -156,6 +156,13 @@ class DetailRun:
             c = apply_pins(c, self.pins, "rank", F.col("n_jobs") > 0, status_col="scraping_status")
         return c
 
+    def sibling(self, variant: DetailVariant) -> DetailRun:
+        """A run of another variant; pages found by the same rules are not looked for again."""
+        run = DetailRun(self.startups, self.index, variant)
+        if variant.discovery == self.v.discovery:
+            run.sites = self.sites
+        return run
+
     def report_columns(self, slots: int, with_date: bool):
         """Wide slot cells with this variant's labels for missing values."""
         v = self.v

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiremap.functions.text import split_title_location
+from hiremap.functions.urls import url_key
+from hiremap.operators.spans import FIRST_DAY
 from hiremap.plans.ranked import NOT_MENTIONED, REPORT_SLOTS, RankedRun, run_instant, slot_columns
+from hiremap.plans.views import site_posting_links
 
 PRIOR_COLUMNS = [
     "row_id", "run_ts", "careers_page_url", "job_listings_page_url",
@@ -143,6 +147,49 @@ def posting_lifetimes(run: RankedRun, prior: DataFrame) -> DataFrame:
     )
 
 
+CHANGE_COLUMNS = (
+    "careers_page_url", "job_listings_page_url",
+    *[c for i in range(1, REPORT_SLOTS + 1) for c in slot_columns(i, with_date=False)], "job_status",
+)
+
+
+def report_change_feed(run: RankedRun) -> DataFrame:
+    """Report rows that changed, with the UTC day of the fetches that changed them and the rank before.
+
+    The run's index must have spans (:func:`~hiremap.operators.spans.index_by_day`):
+    one pass gives each company's row for all days.  A company that no fetch
+    ever changed has no rows.
+    """
+    rows = run.report_unsorted("since").select("row_id", F.coalesce("since", F.lit(FIRST_DAY)).alias("since"), *CHANGE_COLUMNS, "rank")
+    before = F.lag(F.struct(*CHANGE_COLUMNS, "rank")).over(Window.partitionBy("row_id").orderBy("since"))
+    changed = ~F.struct(*CHANGE_COLUMNS, "rank").eqNullSafe(F.col("before"))
+    return rows.withColumn("before", before).where(F.col("before").isNotNull() & changed).select(
+        F.date_from_unix_date("since").alias("day"), "row_id", *CHANGE_COLUMNS, F.col("before.rank").alias("old_rank"), "rank",
+    )
+
+
+def posting_news(old: RankedRun, new: RankedRun) -> DataFrame:
+    """Postings that only one of two runs over the same roster lists, as ``new`` or ``gone``.
+
+    Companies whose walk in the new run ends at no live listing page are left
+    out: nothing is proven gone there.
+    """
+    def listed(run):
+        links = site_posting_links(run).withColumn("url_key", url_key("url")).where("url_key is not null")
+        return links.groupBy("site", "url_key").agg(F.min_by(F.struct("url", "text"), "pos").alias("posting"))
+
+    seen = new.sites.where("listing_live").select("site")
+    both = listed(old).withColumnRenamed("posting", "before").join(listed(new), ["site", "url_key"], "full")
+    news = both.where("before is null or posting is null").join(seen, "site", "left_semi").select(
+        "site", "url_key", F.when(F.col("before").isNull(), "new").otherwise("gone").alias("change"),
+        F.coalesce("posting", "before").alias("posting"),
+    )
+    title, location = split_title_location(F.col("posting.text"), new.listing.locations)
+    return new.roster.select("row_id", "site").join(news, "site").select(
+        "row_id", "url_key", "change", "posting.url", title.alias("title"), location.alias("location"),
+    )
+
+
 REFRESH_PAGE_COLUMNS = ("careers_page_url", "job_listings_page_url")
 
 

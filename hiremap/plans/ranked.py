@@ -18,6 +18,7 @@ from hiremap.functions.urls import normalize_website
 from hiremap.operators.discovery import discover_careers, discover_listing, join_on_site
 from hiremap.operators.postings import listing_postings, network_postings
 from hiremap.operators.ranking import apply_pins, completeness_rank, name_key
+from hiremap.operators.spans import has_spans, on_all_days
 from hiremap.session import materialize
 from hiremap.profiles import (
     DEFAULT_NETWORK_BASE, FINAL_DISCOVERY, FINAL_LISTING, FINAL_NETWORK, RUN_TS_DEFAULT,
@@ -102,7 +103,7 @@ class RankedRun:
     def careers_sites(self) -> DataFrame:
         """Distinct sites with their home page and careers page."""
         distinct = self.roster.filter(F.col("site").isNotNull()).select("site").distinct()
-        return materialize(discover_careers(distinct, self.index, self.discovery))
+        return materialize(discover_careers(on_all_days(distinct) if has_spans(self.index) else distinct, self.index, self.discovery))
 
     @cached_property
     def sites(self) -> DataFrame:

@@ -209,13 +209,16 @@ def page_requests(run: RankedRun) -> DataFrame:
                  F.when(need_probe, F.concat(strip_trailing_slashes("site"), F.lit(p))).alias("url"))
         for p in run.discovery.probe_paths
     ]
+    network = [] if run.network is None else [
+        F.struct(F.lit(4).alias("hop_no"), F.lit("network").alias("hop"),
+                 F.when(F.col("site").isNotNull() & (F.size("postings") == 0), F.col("network_url")).alias("url")),
+    ]
     reqs = F.array(
         F.struct(F.lit(0).alias("hop_no"), F.lit("home").alias("hop"), F.col("site").alias("url")),
         *probes,
         F.struct(F.lit(2).alias("hop_no"), F.lit("careers").alias("hop"), F.col("careers_url").alias("url")),
         F.struct(F.lit(3).alias("hop_no"), F.lit("listing").alias("hop"), F.col("listing_url").alias("url")),
-        F.struct(F.lit(4).alias("hop_no"), F.lit("network").alias("hop"),
-                 F.when(F.col("site").isNotNull() & (F.size("postings") == 0), F.col("network_url")).alias("url")),
+        *network,
     )
     return c.select("row_id", F.inline(reqs)).filter(F.col("url").isNotNull())
 

@@ -28,6 +28,9 @@ PROBE_PATHS = ("/careers", "/jobs", "/join-us")
 # Call-to-action phrases that lead from a careers page to its job listing.
 CTA_PHRASES = ("open positions", "view jobs", "see openings")
 
+# Statuses that answer a request: there is no such page.
+GONE = (404, 410)
+
 # Href words that mark a posting link.
 JOB_HREF_WORDS = ("job", "opening", "position")
 

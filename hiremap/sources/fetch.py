@@ -72,16 +72,18 @@ def as_stored(fetched: DataFrame, first_page_id: int = 0) -> DataFrame:
     return fetched.withColumn("page_id", F.lit(first_page_id) + F.abs(ids)).select(*[f.name for f in WEB_PAGES.fields])
 
 
-def recorded_answers(requests: DataFrame, stored: DataFrame | None, web: DataFrame, fetched_at: Column) -> DataFrame:
+def recorded_answers(requests: DataFrame, stored: DataFrame | None, web: DataFrame, fetched_at: Column,
+                     newest: bool = False) -> DataFrame:
     """One wave of pending requests answered from a record of the web instead of the network.
 
     ``web`` holds (answer_id, url, status, html, elapsed_ms); the first answer
-    to a URL counts.  A URL it lacks is a failed request: a row without a
+    to a URL counts, or with ``newest`` the last.  A URL it lacks is a failed request: a row without a
     status.  No host is contacted, so there is no pause between requests.
     """
     todo = pending_requests(requests, stored)
     asked = web.withColumn("url_key", url_key("url")).drop("url").join(todo.select("url_key"), "url_key", "left_semi")
-    first = asked.withColumn("_rn", F.row_number().over(Window.partitionBy("url_key").orderBy("answer_id"))).filter("_rn = 1")
+    order = F.desc("answer_id") if newest else F.asc("answer_id")
+    first = asked.withColumn("_rn", F.row_number().over(Window.partitionBy("url_key").orderBy(order))).filter("_rn = 1")
     return as_stored(todo.join(first, "url_key", "left").withColumn("fetched_at", fetched_at))
 
 
