@@ -47,8 +47,9 @@ def clean(w):
     return w if w.startswith("http") else "https://" + w.strip()
 
 
-def brute_force_report(data_dir):
-    pages = pq.read_table(os.path.join(data_dir, "web_pages.parquet")).to_pylist()
+def brute_force_report(data_dir, pages=None):
+    if pages is None:
+        pages = pq.read_table(os.path.join(data_dir, "web_pages.parquet")).to_pylist()
     snap = {}
     for p in pages:
         k = url_key(p["url"])
