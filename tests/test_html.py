@@ -2,10 +2,12 @@
 Spark pass with a direct per-document call."""
 
 import os
+import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from hiremap.functions.html import parse_pages, read_page
+from hiremap.functions.html import PageReader, page_slices, parse_pages, read_page
 
 
 def links(html):
@@ -102,3 +104,27 @@ def test_long_character_references_are_harmless():
     for said, means in (("9" * 5000, "\ufffd"), ("0" * 5000 + "65", "A"), ("00000000", "\ufffd")):
         got = read_page(f"<a href='/x&#{said};'>y&#{said};</a>")["links"][0]
         assert (got["href"], got["text_tight"]) == ("/x" + means, "y" + means)
+
+
+def test_plain_tags_read_as_the_general_parser_reads_them():
+    pieces = ('<a href="/x">', "<A HREF='/y'>", "</a>", "text & more", "a < b", "&amp;", "<!-- c -->", '<script>"<a href=/z>"</script>',
+              "<style>", "</STYLE>", "<li>", "</li >", '<div class="q">', "<h1>", "</h1>", "<br/>", '<a href="/p?a=1&amp;b=2">', "<!x>", "</>")
+    rnd = random.Random(7)
+    for _ in range(500):
+        html = "".join(rnd.choices(pieces, k=9))  # made up for the test
+        seen = []
+        for read in (PageReader.read, PageReader.feed):
+            reader = PageReader(True, True, True, True)
+            read(reader, html)
+            reader.finish()
+            seen.append(([(h, c.pieces) for h, c in reader.links], reader.texts, reader.h1, [c.pieces for c in reader.blocks]))
+        assert seen[0] == seen[1], html
+
+
+def test_large_batches_are_parsed_in_small_parts():
+    docs = ["<p>x</p>"] * 1200 + [None] * 300 + ["y" * 900_000] * 5
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(len(docs))), "html": docs})
+    parts = list(page_slices(batch, "html"))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert max(part.num_rows for part in parts) <= 500
+    assert max(sum(len(d or "") for d in part.column("html").to_pylist()) for part in parts) <= 2_000_000
