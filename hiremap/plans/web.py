@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremap.functions.html import parse_pages
-from hiremap.functions.text import contains_any, find_location, posted_date, split_title_location
+from hiremap.functions.text import contains_any, posted_date, split_title_location, with_location_variants
 from hiremap.functions.urls import is_http, resolve_url, url_host, url_host_sql, url_key, url_key_sql
 from hiremap.operators.pages import explode_links, extract_links, extract_page_text, page_index, page_snapshot_latest
 from hiremap.plans.ranked import run_instant
 from hiremap.profiles import (
-    APPROX_LG_K, ATS_MARKERS, BASE_LOCATIONS, CAREERS_WORDS, CTA_PHRASES, DENIED_HREF_WORDS, DENIED_TITLES,
+    APPROX_LG_K, ATS_MARKERS, CAREERS_WORDS, CTA_PHRASES, DENIED_HREF_WORDS, DENIED_TITLES,
     JOB_HREF_WORDS, RANKED_LOCATIONS,
 )
 
@@ -40,13 +40,8 @@ def split_titles(web_pages: DataFrame) -> DataFrame:
 
 
 def detail_locations(web_pages: DataFrame) -> DataFrame:
-    t = extract_page_text(web_pages)
-    return t.select(
-        "page_id",
-        find_location("text", BASE_LOCATIONS).alias("base"),
-        find_location("text", BASE_LOCATIONS + ("Sydney",)).alias("with_sydney"),
-        find_location("text", BASE_LOCATIONS + ("Sydney", "Melbourne")).alias("with_both"),
-    )
+    located = with_location_variants(extract_page_text(web_pages), "text", "base", "with_sydney", "with_both")
+    return located.select("page_id", "base", "with_sydney", "with_both")
 
 
 def posted_dates(web_pages: DataFrame) -> DataFrame:

@@ -115,3 +115,19 @@ def test_url_key(spark):
 def test_normalize_title(spark):
     df = spark.createDataFrame([("  Senior  Data\tANALYST ",), ("   ",)], "t string")
     assert _rows(df.select(text.normalize_title("t"))) == [("senior data analyst",), ("",)]
+
+
+def test_location_variants_equal_separate_searches(spark):
+    texts = ["Sydney or Remote", "Melbourne, then SYDNEY, then uk", "melbourne", "on site in Sydney", "Hybrid Melbourne", "ſydney india", "none", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = {"base": BASE_LOCATIONS, "sydney": BASE_LOCATIONS + ("Sydney",), "both": BASE_LOCATIONS + ("Sydney", "Melbourne")}
+    got = text.with_location_variants(df, "text", *words).select("text", *words)
+    want = df.select("text", *[text.find_location("text", w).alias(name) for name, w in words.items()])
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_posted_date_looks_at_whole_words(spark):
+    said = {"re-posted 3 days ago": "posted 3", "POSTED today": "POSTED today", "in 2025.": "2025", "x2025 12024 2024é 2026": None,
+            "2024 posted today": "2024", "posted!": None}
+    rows = spark.createDataFrame([(t,) for t in said], "text string").select("text", text.posted_date("text").alias("d")).collect()
+    assert {r["text"]: r["d"] for r in rows} == said
