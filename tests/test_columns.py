@@ -1,5 +1,8 @@
 """Worked examples of the column functions."""
 
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hiremap.functions import text, urls
@@ -131,3 +134,23 @@ def test_posted_date_looks_at_whole_words(spark):
             "2024 posted today": "2024", "posted!": None}
     rows = spark.createDataFrame([(t,) for t in said], "text string").select("text", text.posted_date("text").alias("d")).collect()
     assert {r["text"]: r["d"] for r in rows} == said
+
+
+def test_filter_on_keys_agrees_with_the_keys(spark):
+    cases = ["HTTPS://a", " http://#x", "http:/a", "http:#//a", "ftp://a", "https:// ", " http://b?c/d#e", "http", "", None]
+    df = spark.createDataFrame([(c,) for c in cases], "u string")
+    keys = dict(_rows(df.select("u", urls.url_key("u"))))
+    assert {r.u for r in df.where(urls.has_url_key("u")).collect()} == {u for u, key in keys.items() if key is not None}
+    assert keys[" http://b?c/d#e"] == "http://b/?c/d" and keys[" http://#x"] == "http:///"
+
+
+def test_links_of_a_large_batch_are_resolved_in_parts():
+    n, each = 2_000, 50
+    base = pa.array(["https://a.io/c"] * n)
+    hrefs = pa.array([None if i % 7 == 0 else [f"/jobs/{i}-{k}" for k in range(each)] for i in range(n)], pa.list_(pa.string()))
+    tracemalloc.start()
+    done = urls.resolve_urls.func(base, hrefs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert done.to_pylist()[:2] == [None, [f"https://a.io/jobs/1-{k}" for k in range(each)]] and len(done) == n
+    assert peak < 4_000_000  # all links as strings take over 10 MB
