@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hiremap.functions import text, urls
-from hiremap.profiles import BASE_LOCATIONS, RANKED_LOCATIONS
+from hiremap.profiles import BASE_LOCATIONS, RANKED_LOCATIONS, location_pattern
 
 
 def _rows(df):
@@ -136,6 +136,16 @@ def test_posted_date_looks_at_whole_words(spark):
     assert {r["text"]: r["d"] for r in rows} == said
 
 
+def test_location_words_are_found_in_every_case_form(spark):
+    # made up for the test: letters whose other case is no ASCII letter
+    texts = ["uſa", "ındia", "İNDIA", "uK", "ON-SITE", "on site", "xremote", "remot", "Re", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    plain = "(?iu)(" + "|".join(RANKED_LOCATIONS) + ")"
+    got = df.select("t", text.find_location("t", RANKED_LOCATIONS), F.nullif(F.regexp_extract("t", plain, 1), F.lit("")))
+    assert all(found == want for _, found, want in _rows(got))
+    assert location_pattern(("A|B",)) == "(?iu)(A|B)" and location_pattern(("UK?",)) == "(?iu)(UK?)"
+
+
 def test_filter_on_keys_agrees_with_the_keys(spark):
     cases = ["HTTPS://a", " http://#x", "http:/a", "http:#//a", "ftp://a", "https:// ", " http://b?c/d#e", "http", "", None]
     df = spark.createDataFrame([(c,) for c in cases], "u string")
