@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremap.functions.urls import url_host, url_host_sql, url_key, url_key_sql
+from hiremap.functions.urls import url_host, url_host_sql, url_key_sql, with_url_key
 from hiremap.operators.pages import page_index, parse_fetches
 from hiremap.operators.ranking import place_in_group
 from hiremap.plans.ranked import RankedRun
@@ -26,10 +26,8 @@ def fetch_resume(crawl_queue: DataFrame, web_pages: DataFrame) -> DataFrame:
     Request rows are first reduced per (url_key, row_id) so the per-key
     aggregate sees each company once even when one key is queued by many.
     """
-    q = crawl_queue.select(url_key("url").alias("url_key"), "row_id", "hop", "queued_at").filter(
-        F.col("url_key").isNotNull()
-    )
-    done = web_pages.select(url_key("url").alias("url_key")).filter(F.col("url_key").isNotNull())
+    q = with_url_key(crawl_queue).select("url_key", "row_id", "hop", "queued_at")
+    done = with_url_key(web_pages).select("url_key")
     todo = q.join(done, "url_key", "left_anti")
     per_row = todo.groupBy("url_key", "row_id").agg(
         F.min(F.struct("queued_at", "hop")).alias("first"), F.count(F.lit(1)).alias("n")
@@ -62,7 +60,7 @@ def next_requests(run: RankedRun) -> DataFrame:
 
     Later hops wait: what they ask for depends on the pages of this one.
     """
-    asked = page_requests(run).withColumn("url_key", url_key("url")).filter(F.col("url_key").isNotNull())
+    asked = with_url_key(page_requests(run))
     missing = asked.join(run.index.select("url_key"), "url_key", "left_anti")
     first = F.min("hop_no").over(Window.partitionBy("row_id"))
     return missing.withColumn("first", first).filter("hop_no = first").select("row_id", "url")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hiremap.functions.html import parse_pages
 from hiremap.functions.text import contains_any, posted_date, split_title_location, with_location_variants
-from hiremap.functions.urls import is_http, resolve_url, url_host, url_host_sql, url_key, url_key_sql
+from hiremap.functions.urls import is_http, resolve_url, url_host, url_host_sql, url_key, url_key_sql, with_url_key
 from hiremap.operators.pages import explode_links, extract_links, extract_page_text, page_index, page_snapshot_latest
 from hiremap.plans.ranked import run_instant
 from hiremap.profiles import (
@@ -68,9 +68,7 @@ def host_fetch_health(web_pages: DataFrame) -> DataFrame:
 
 def page_status_changes(web_pages: DataFrame) -> DataFrame:
     """URLs fetched more than once with their first and last outcome."""
-    k = web_pages.select(url_key("url").alias("url_key"), "status", "fetched_at", "page_id").filter(
-        F.col("url_key").isNotNull()
-    )
+    k = with_url_key(web_pages).select("url_key", "status", "fetched_at", "page_id")
     order = F.struct("fetched_at", "page_id")
     g = k.groupBy("url_key").agg(
         F.count(F.lit(1)).alias("n_fetches"),

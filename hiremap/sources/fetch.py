@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hiremap.functions.urls import url_host, url_key, trim_ws
+from hiremap.functions.urls import trim_ws, url_host, url_key, with_url_key
 from hiremap.operators.ranking import place_in_group
 from hiremap.session import materialize
 from hiremap.sources.sinks import path_exists
@@ -50,13 +50,11 @@ def http_transport(timeout: float = 15.0, user_agent: str = USER_AGENT):
 
 def pending_requests(requests: DataFrame, stored: DataFrame | None, stale_before: datetime | None = None) -> DataFrame:
     """Distinct requested URLs (one per url_key) with no stored fetch, or none since ``stale_before``."""
-    r = requests.select(trim_ws("url").alias("url")).withColumn("url_key", url_key("url")).filter(
-        F.col("url_key").isNotNull()
-    )
+    r = with_url_key(requests.select(trim_ws("url").alias("url")))
     if stored is not None:
         if stale_before is not None:
             stored = stored.where(F.col("fetched_at") >= F.lit(stale_before))
-        done = stored.select(url_key("url").alias("url_key")).filter(F.col("url_key").isNotNull())
+        done = with_url_key(stored).select("url_key")
         r = r.join(done, "url_key", "left_anti")
     return r.groupBy("url_key").agg(F.min("url").alias("url"))
 
@@ -81,7 +79,7 @@ def recorded_answers(requests: DataFrame, stored: DataFrame | None, web: DataFra
     status.  No host is contacted, so there is no pause between requests.
     """
     todo = pending_requests(requests, stored)
-    asked = web.withColumn("url_key", url_key("url")).drop("url").join(todo.select("url_key"), "url_key", "left_semi")
+    asked = with_url_key(web).drop("url").join(todo.select("url_key"), "url_key", "left_semi")
     order = F.desc("answer_id") if newest else F.asc("answer_id")
     first = asked.withColumn("_rn", F.row_number().over(Window.partitionBy("url_key").orderBy(order))).filter("_rn = 1")
     return as_stored(todo.join(first, "url_key", "left").withColumn("fetched_at", fetched_at))

@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremap.functions.urls import url_key
+from hiremap.functions.urls import with_url_key
 from hiremap.operators.pages import latest_per_key, live_flag
 from hiremap.plans.page_uses import companies_to_rebuild, latest_rows
 from hiremap.sources.parsed import stored_index
@@ -33,8 +33,7 @@ REPORT = "report"
 
 
 def _batch_latest(batch: DataFrame) -> DataFrame:
-    keyed = batch.withColumn("url_key", url_key("url")).filter(F.col("url_key").isNotNull())
-    return latest_per_key(keyed)
+    return latest_per_key(with_url_key(batch))
 
 
 def read_current_pages(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from hiremap import jobs
+from hiremap.sources import tables
+from hiremap.sources.fetch import recorded_answers
 
 
 def _formatted(df):
@@ -43,3 +47,9 @@ def test_detail_and_long_plans(spark, sf001):
     for df in (jobs.detail_report_dated(spark, sf001), jobs.long_report(spark, sf001)):
         plan = _formatted(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_keys_are_not_made_again_to_test_them_for_null(spark, sf0001):
+    requests, web = tables.crawl_queue(spark, sf0001), tables.live_web(spark, sf0001)
+    answers = recorded_answers(requests, None, web, F.lit("2025-12-15").cast("timestamp"))
+    assert "isnotnull(concat" not in answers._jdf.queryExecution().optimizedPlan().toString()
