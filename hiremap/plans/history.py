@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremap.functions.text import split_title_location
-from hiremap.functions.urls import url_key
+from hiremap.functions.urls import with_url_key
 from hiremap.operators.spans import FIRST_DAY
 from hiremap.plans.ranked import NOT_MENTIONED, REPORT_SLOTS, RankedRun, run_instant, slot_columns
 from hiremap.plans.views import site_posting_links
@@ -175,7 +175,7 @@ def posting_news(old: RankedRun, new: RankedRun) -> DataFrame:
     out: nothing is proven gone there.
     """
     def listed(run):
-        links = site_posting_links(run).withColumn("url_key", url_key("url")).where("url_key is not null")
+        links = with_url_key(site_posting_links(run))
         return links.groupBy("site", "url_key").agg(F.min_by(F.struct("url", "text"), "pos").alias("posting"))
 
     seen = new.sites.where("listing_live").select("site")
